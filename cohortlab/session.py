@@ -89,3 +89,16 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="cohortlab")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, "true")
+
+
+def job_table(spark: SparkSession, table_dir: str, name: str) -> str:
+    """Path of a job's output table for the input tables at ``table_dir``.
+
+    Outputs of different inputs never mix: each input folder gets its own
+    subfolder, named by its base name and a short hash of its full path.
+    """
+    import hashlib
+
+    full = os.path.abspath(table_dir).rstrip("/")
+    tag = os.path.basename(full) + "-" + hashlib.sha1(full.encode()).hexdigest()[:10]
+    return os.path.join(output_dir(spark), tag, name)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -105,6 +106,9 @@ def read_table(
     declared = SCHEMAS.get(name)
     if declared is not None and validate:
         check_schema(df.schema, declared, name)
+    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    if ntz:
+        df = df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
     if where is not None:
         df = df.where(where)
     if columns is not None:
