@@ -34,8 +34,9 @@ def prepared_current_claims(spark: SparkSession, table_dir: str) -> DataFrame:
     return cl.prepared_claims(current_claim_rows(spark, table_dir))
 
 
-def clean_records(lines: DataFrame) -> DataFrame:
-    """Claim lines inside a study period with a usable diagnosis, codes normalized.
+def clean_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Claim lines inside a study period with a usable diagnosis, codes normalized;
+    ``keep`` columns are carried along unchanged.
 
     Input must already hold one row per line_id.
     """
@@ -43,7 +44,7 @@ def clean_records(lines: DataFrame) -> DataFrame:
     out = lines.select(
         "line_id", F.trim("cdp_emp_id").alias("cdp_emp_id"), diag.alias("diagnosis_code"),
         F.upper(F.trim("member_sex")).alias("member_sex"), "customer_age", "paid_date",
-        period_of(F.col("paid_date")).alias("period"))
+        period_of(F.col("paid_date")).alias("period"), *(keep or []))
     return out.where(F.col("period").isNotNull() & F.col("diagnosis_code").isNotNull()
                      & (F.col("diagnosis_code") != "") & (F.col("diagnosis_code") != "0"))
 
