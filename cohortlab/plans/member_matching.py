@@ -478,3 +478,128 @@ def optimal_match_study(spark: SparkSession, table_dir: str) -> DataFrame:
     write_table(assign.where(~F.col("feasible")).select(*BLOCK, "cases", "pairs"),
                 job_table(spark, table_dir, "optimal_match/infeasible_blocks"))
     return block_costs(assign)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain-SQL statements of the matching jobs that SQL can state, for testing.
+
+MEMBERS_EXACT_STRATA_SQL = """
+WITH m AS (SELECT member_id, treatment_group, role, upper(trim(sex)) AS sx, occupation_cd FROM members
+           WHERE treatment_group IN (0, 1)),
+q AS (SELECT *, least(count(*) FILTER (WHERE treatment_group = 0) OVER w,
+                      count(*) FILTER (WHERE treatment_group = 1) OVER w) AS q
+      FROM m WINDOW w AS (PARTITION BY role, sx, occupation_cd))
+SELECT member_id, treatment_group, CAST(q AS BIGINT) AS n_kept FROM q WHERE q > 0
+QUALIFY row_number() OVER (PARTITION BY role, sx, occupation_cd, treatment_group ORDER BY member_id) <= q
+"""
+
+
+def _caliper_pairs_sql(caliper: float, same_location: bool = False) -> str:
+    loc = "AND c.work_location = k.work_location" if same_location else ""
+    return f"""
+SELECT c.member_id AS case_id, k.member_id AS control_id, c.employee_id AS case_emp,
+       k.employee_id AS control_emp,
+       CASE WHEN c.work_location IS NOT DISTINCT FROM k.work_location THEN 1 ELSE 0 END AS prefer,
+       coalesce(abs(c.role_tenure_yrs - k.role_tenure_yrs), 0) + coalesce(abs(c.band_tenure_yrs - k.band_tenure_yrs), 0)
+         + coalesce(abs(c.dept_tenure_yrs - k.dept_tenure_yrs), 0) AS distance
+FROM members c JOIN members k
+  ON c.treatment_group = 1 AND k.treatment_group = 0 AND c.role = k.role
+ AND c.manager_hierarchy_5 = k.manager_hierarchy_5 {loc}
+ AND abs(c.role_tenure_yrs - k.role_tenure_yrs) <= {caliper}
+ AND abs(c.band_tenure_yrs - k.band_tenure_yrs) <= {caliper}
+"""
+
+
+CALIPER_CANDIDATE_PAIRS_SQL = f"""
+SELECT case_id, control_id, CAST(prefer AS INTEGER) AS prefer, distance,
+       CAST(count(*) OVER (PARTITION BY case_id) AS BIGINT) AS num_controls
+FROM ({_caliper_pairs_sql(0.5)})
+"""
+
+NEAREST_CONTROL_PER_CASE_SQL = f"""
+SELECT case_id, control_id, distance FROM ({_caliper_pairs_sql(0.3, True)})
+QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY distance, control_id) = 1
+"""
+
+OVERRIDDEN_PAIRS_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (override_id) override_id, case_employee_id, control_employee_id,
+                  lower(trim(action)) AS action FROM match_overrides),
+ex AS (SELECT DISTINCT control_employee_id AS emp FROM o
+       WHERE action = 'exclude' AND control_employee_id IS NOT NULL),
+cal AS (SELECT p.*, 'caliper' AS source FROM ({_caliper_pairs_sql(0.5)}) p
+        WHERE p.control_emp NOT IN (SELECT emp FROM ex)),
+inc AS (SELECT DISTINCT c.member_id AS case_id, k.member_id AS control_id, c.employee_id AS case_emp,
+               k.employee_id AS control_emp,
+               CASE WHEN c.work_location IS NOT DISTINCT FROM k.work_location THEN 1 ELSE 0 END AS prefer,
+               coalesce(abs(c.role_tenure_yrs - k.role_tenure_yrs), 0)
+                 + coalesce(abs(c.band_tenure_yrs - k.band_tenure_yrs), 0)
+                 + coalesce(abs(c.dept_tenure_yrs - k.dept_tenure_yrs), 0) AS distance,
+               'include' AS source
+        FROM o JOIN members c ON o.case_employee_id = c.employee_id AND c.treatment_group = 1
+               JOIN members k ON o.control_employee_id = k.employee_id AND k.treatment_group = 0
+        WHERE o.action = 'include' AND k.employee_id NOT IN (SELECT emp FROM ex)
+          AND NOT EXISTS (SELECT 1 FROM cal WHERE cal.case_emp = c.employee_id
+                                              AND cal.control_emp = k.employee_id))
+SELECT * FROM cal UNION ALL SELECT * FROM inc
+"""
+
+OVERRIDE_MATCHES_SQL = f"""
+SELECT case_emp AS case_employee_id, control_emp AS control_employee_id, source
+FROM ({OVERRIDDEN_PAIRS_SQL})
+"""
+
+CALIPER_TOP3_PAIRS_SQL = f"""
+SELECT case_emp AS case_employee_id, control_emp AS control_employee_id,
+       CAST(row_number() OVER (PARTITION BY case_emp ORDER BY prefer DESC, distance, control_emp) AS INTEGER)
+         AS rank, CAST(prefer AS INTEGER) AS prefer, distance
+FROM ({OVERRIDDEN_PAIRS_SQL}) QUALIFY rank <= 3
+"""
+
+MATCH_ROSTER_SQL = f"""
+WITH p AS ({CALIPER_TOP3_PAIRS_SQL}),
+g AS (SELECT case_employee_id, CAST(dense_rank() OVER (ORDER BY case_employee_id) AS INTEGER) AS match_grp
+      FROM (SELECT DISTINCT case_employee_id FROM p))
+SELECT case_employee_id AS employee_id, match_grp, 0 AS match_seq FROM g
+UNION ALL
+SELECT p.control_employee_id, g.match_grp, p.rank FROM p JOIN g USING (case_employee_id)
+"""
+
+MATCH_AUDIT_SQL = f"""
+WITH p AS ({CALIPER_TOP3_PAIRS_SQL})
+SELECT CAST((SELECT count(*) FROM p) AS BIGINT) AS pairs,
+       CAST((SELECT count(DISTINCT case_employee_id) FROM p) AS BIGINT) AS cases,
+       CAST((SELECT count(DISTINCT control_employee_id) FROM p) AS BIGINT) AS controls,
+       CAST((SELECT count(*) FROM (SELECT control_employee_id FROM p GROUP BY 1 HAVING count(*) > 1))
+            AS BIGINT) AS reused_controls,
+       CAST((SELECT count(DISTINCT e) FROM (SELECT case_employee_id AS e FROM p
+                                            UNION ALL SELECT control_employee_id FROM p)) AS BIGINT) AS cohort,
+       CAST((SELECT count(*) FROM members WHERE treatment_group = 1
+             AND employee_id NOT IN (SELECT case_employee_id FROM p)) AS BIGINT) AS unmatched_cases
+"""
+
+DISTANCE_SUBJECTS_SQL = """
+SELECT member_id, treatment_group, upper(trim(sex)) AS sx, role, department_id, band_tenure_yrs, enroll_dt,
+       year(enroll_dt) - year(birth_dt)
+         - CASE WHEN month(enroll_dt) < month(birth_dt)
+                  OR (month(enroll_dt) = month(birth_dt) AND day(enroll_dt) < day(birth_dt))
+                THEN 1 ELSE 0 END AS age
+FROM members
+WHERE treatment_group IN (0, 1) AND upper(trim(sex)) IN ('M', 'F') AND birth_dt IS NOT NULL
+  AND band_tenure_yrs IS NOT NULL
+"""
+
+DISTANCE_PAIRS_SQL = f"""
+WITH s AS ({DISTANCE_SUBJECTS_SQL})
+SELECT c.member_id AS case_id, k.member_id AS control_id,
+       2 * abs(c.age - k.age) + 1 * abs(c.band_tenure_yrs - k.band_tenure_yrs) AS distance,
+       CAST(c.age - k.age AS INTEGER) AS age_gap, c.band_tenure_yrs - k.band_tenure_yrs AS band_gap,
+       CAST(date_diff('day', c.enroll_dt, k.enroll_dt) AS INTEGER) AS time_gap
+FROM s c JOIN s k ON c.treatment_group = 1 AND k.treatment_group = 0 AND c.sx = k.sx
+ AND c.role = k.role AND c.department_id = k.department_id AND abs(c.age - k.age) <= 3
+ AND abs(c.band_tenure_yrs - k.band_tenure_yrs) <= 0.5
+"""
+
+PAIR_DISTANCES_SQL = f"SELECT case_id, control_id, distance, age_gap, band_gap FROM ({DISTANCE_PAIRS_SQL})"
+
+RISK_SET_PAIRS_SQL = (f"SELECT case_id, control_id, distance, time_gap FROM ({DISTANCE_PAIRS_SQL}) "
+                      "WHERE time_gap > 0")
