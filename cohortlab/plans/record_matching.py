@@ -174,3 +174,88 @@ def matched_cohort_claim_outcomes(spark: SparkSession, table_dir: str) -> DataFr
         F.try_divide(F.col("_approved").cast("double"), F.col("claims").cast("double")).alias(
             "approved_rate"),
         F.try_divide(F.col("_pay"), F.col("claims").cast("double")).alias("mean_annual_pay"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain-SQL statements of the record jobs that SQL can state, for testing.
+
+def _sql_parts():
+    from cohortlab.plans.claim_studies import ANNUAL_PAY_AND_AGE_SQL, CLAIM_METRICS_SQL
+    from cohortlab.plans.member_matching import CALIPER_TOP3_PAIRS_SQL, MATCH_ROSTER_SQL
+    from cohortlab.plans.profiling import STUDY_PERIOD_SQL
+    return (ANNUAL_PAY_AND_AGE_SQL, CLAIM_METRICS_SQL, CALIPER_TOP3_PAIRS_SQL, MATCH_ROSTER_SQL,
+            STUDY_PERIOD_SQL)
+
+
+_PAY, _METRICS, _PAIRS, _ROSTER, _PERIOD = _sql_parts()
+
+ROSTER_RECORDS_SQL = f"""
+WITH ros AS ({_ROSTER}),
+l AS (SELECT DISTINCT ON (line_id) * FROM claim_lines),
+r AS (SELECT line_id, trim(cdp_emp_id) AS emp, upper(trim(diagnosis_code)) AS diag,
+             upper(trim(member_sex)) AS sex, customer_age AS age, paid_date, {_PERIOD} AS period,
+             paid_amt, paid_denied FROM l)
+SELECT r.*, ros.match_grp, ros.match_seq FROM r JOIN ros ON r.emp = ros.employee_id
+WHERE period IS NOT NULL AND diag IS NOT NULL AND diag <> '' AND diag <> '0'
+"""
+
+RECORD_CANDIDATES_SQL = f"""
+WITH rec AS ({ROSTER_RECORDS_SQL})
+SELECT c.match_grp, c.line_id AS case_line_id, k.line_id AS control_line_id,
+       CAST(k.match_seq AS INTEGER) AS arm, c.period,
+       abs(date_diff('day', c.paid_date, k.paid_date)) / 5.0 + abs(c.age - k.age) AS distance
+FROM rec c JOIN rec k ON c.match_seq = 0 AND k.match_seq BETWEEN 1 AND 3 AND c.match_grp = k.match_grp
+ AND c.diag = k.diag AND c.sex = k.sex AND abs(c.age - k.age) <= 5
+ AND abs(date_diff('day', c.paid_date, k.paid_date)) <= 10
+"""
+
+RECORD_ARM_QUOTA_SQL = f"""
+WITH cand AS ({RECORD_CANDIDATES_SQL}),
+q AS (SELECT match_grp, case_line_id,
+             least(count(*) FILTER (WHERE arm = 1), count(*) FILTER (WHERE arm = 2),
+                   count(*) FILTER (WHERE arm = 3)) AS quota
+      FROM cand GROUP BY 1, 2
+      HAVING count(*) FILTER (WHERE arm = 1) > 0 AND count(*) FILTER (WHERE arm = 2) > 0
+         AND count(*) FILTER (WHERE arm = 3) > 0),
+r AS (SELECT c.match_grp, c.case_line_id, c.control_line_id, c.arm, c.distance,
+             CAST(q.quota AS BIGINT) AS quota,
+             CAST(row_number() OVER (PARTITION BY c.match_grp, c.case_line_id, c.arm
+                                     ORDER BY c.distance, c.control_line_id) AS INTEGER) AS rank
+      FROM cand c JOIN q USING (match_grp, case_line_id))
+SELECT *, rank > quota AS surplus FROM r
+"""
+
+RECORD_MATCH_REPORT_SQL = f"""
+WITH cand AS ({RECORD_CANDIDATES_SQL}),
+pp AS (SELECT period, count(DISTINCT case_line_id) AS period_case_records FROM cand GROUP BY 1)
+SELECT period, match_grp, arm, CAST(count(*) AS BIGINT) AS pairs,
+       CAST(count(DISTINCT case_line_id) AS BIGINT) AS case_records,
+       CAST(count(DISTINCT control_line_id) AS BIGINT) AS control_records,
+       CAST(any_value(pp.period_case_records) AS BIGINT) AS period_case_records
+FROM cand JOIN pp USING (period) GROUP BY period, match_grp, arm
+"""
+
+SET_PAID_AMOUNTS_SQL = f"""
+SELECT CAST(match_grp AS INTEGER) AS match_grp, CAST(match_seq AS INTEGER) AS match_seq, period,
+       CAST(count(*) AS BIGINT) AS lines, sum(paid_amt) AS paid,
+       CAST(count(*) FILTER (WHERE paid_denied = 'D') AS BIGINT) AS denied_lines
+FROM ({ROSTER_RECORDS_SQL}) GROUP BY 1, 2, 3
+"""
+
+COHORT_CLAIM_OUTCOMES_SQL = f"""
+WITH p AS ({_PAIRS}),
+ids AS (SELECT case_employee_id AS e FROM p UNION SELECT control_employee_id FROM p),
+coh AS (SELECT member_id, treatment_group FROM members WHERE employee_id IN (SELECT e FROM ids)),
+cl AS (SELECT m.member_id, m.claim_number, m.approved, pay.annual_pay
+       FROM ({_METRICS}) m JOIN ({_PAY}) pay USING (claim_number)),
+j AS (SELECT coh.member_id, coh.treatment_group, cl.claim_number, cl.approved, cl.annual_pay
+      FROM coh LEFT JOIN cl USING (member_id))
+SELECT treatment_group, CAST(count(DISTINCT member_id) AS BIGINT) AS members,
+       CAST(count(DISTINCT member_id) FILTER (WHERE claim_number IS NOT NULL) AS BIGINT) AS members_with_claims,
+       CAST(count(claim_number) AS BIGINT) AS claims,
+       count(claim_number) / count(DISTINCT member_id) AS claims_per_member,
+       CASE WHEN count(claim_number) > 0
+            THEN count(*) FILTER (WHERE approved = 1) / count(claim_number) END AS approved_rate,
+       avg(annual_pay) AS mean_annual_pay
+FROM j GROUP BY treatment_group
+"""

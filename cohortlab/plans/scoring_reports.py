@@ -201,3 +201,84 @@ def approx_gain_lift_deciles(spark: SparkSession, table_dir: str) -> DataFrame:
     scored = load_scored(spark, table_dir)
     return ev.approx_deciles(scored, ["model"]).select("model", "decile", "n", "events",
                                                        "pct_response")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain-SQL statements of the evaluation jobs that SQL can state, for testing.
+
+SCORED_ROWS_SQL = """
+SELECT item_id, model, segment, p_1, CASE WHEN engaged = 1 THEN 1 ELSE 0 END AS ev
+FROM (SELECT DISTINCT ON (item_id, model) * FROM scores) WHERE p_1 IS NOT NULL
+"""
+
+GAIN_LIFT_TABLE_SQL = f"""
+WITH s AS (SELECT * FROM ({SCORED_ROWS_SQL}) WHERE model = 'resp_logit_v3'),
+r AS (SELECT *, rank() OVER (ORDER BY p_1) + (count(*) OVER (PARTITION BY p_1) - 1) / 2.0 AS mr,
+             count(*) OVER () AS nn, sum(ev) OVER () AS ee FROM s),
+g AS (SELECT CAST(20 - floor(mr * 20 / (nn + 1)) AS INTEGER) AS grp, count(*) AS n, sum(ev) AS events
+      FROM r GROUP BY 1),
+t AS (SELECT count(*) AS nn, sum(ev) AS ee FROM s),
+f AS (SELECT grp, coalesce(n, 0) AS n, coalesce(events, 0) AS events FROM range(1, 21) x(grp)
+      LEFT JOIN g USING (grp)),
+c AS (SELECT f.*, sum(n) OVER (ORDER BY grp) AS cum_n, sum(events) OVER (ORDER BY grp) AS cum_events,
+             t.nn, t.ee FROM f, t)
+SELECT grp, CAST(n AS BIGINT) AS n, CAST(events AS BIGINT) AS events, CAST(cum_n AS BIGINT) AS cum_n,
+       CAST(cum_events AS BIGINT) AS cum_events,
+       CASE WHEN n > 0 THEN 100.0 * events / n ELSE 0.0 END AS pct_response,
+       CASE WHEN cum_n > 0 THEN 100.0 * cum_events / cum_n ELSE 0.0 END AS cum_pct_response,
+       CASE WHEN ee > 0 THEN 100.0 * cum_events / ee END AS cum_pct_captured,
+       CASE WHEN ee > 0 THEN (CASE WHEN cum_n > 0 THEN 100.0 * cum_events / cum_n ELSE 0.0 END)
+                             / (100.0 * ee / nn) END AS cum_lift,
+       CASE WHEN ee > 0 THEN 100.0 * abs((CASE WHEN cum_n > 0 THEN 100.0 * cum_events / cum_n ELSE 0.0 END)
+                                         / (100.0 * ee / nn) - 1) END AS gain,
+       100.0 * cum_n / nn AS base_cum_captured,
+       CAST(least(cum_n, ee) AS BIGINT) AS best_cum_events,
+       CASE WHEN cum_n > 0 AND ee > 0 THEN (100.0 * least(cum_n, ee) / cum_n) / (100.0 * ee / nn) END
+         AS best_cum_lift
+FROM c
+"""
+
+ROC_TABLE_SQL = f"""
+WITH s AS (SELECT * FROM ({SCORED_ROWS_SQL}) WHERE model = 'resp_logit_v3'),
+t AS (SELECT count(*) AS nn, sum(ev) AS ee FROM s),
+v AS (SELECT p_1, count(*) AS n, sum(ev) AS e FROM s GROUP BY p_1),
+c AS (SELECT p_1, sum(e) OVER (ORDER BY p_1 DESC) AS tp, sum(n - e) OVER (ORDER BY p_1 DESC) AS fp FROM v)
+SELECT CAST(p_1 AS DOUBLE) AS cutpoint, false AS origin, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CAST(nn - ee - fp AS BIGINT) AS tn, CAST(ee - tp AS BIGINT) AS fn,
+       CASE WHEN ee > 0 THEN tp / ee END AS sensitivity,
+       CASE WHEN nn - ee > 0 THEN fp / (nn - ee) END AS one_minus_spec
+FROM c, t
+UNION ALL
+SELECT 1.0, true, 0, 0, CAST(nn - ee AS BIGINT), CAST(ee AS BIGINT), 0.0, 0.0 FROM t
+"""
+
+CLASSIFICATION_ACCURACY_SQL = """
+WITH s AS (SELECT model, engaged AS y, CASE WHEN p_1 >= 0.5 THEN 1 ELSE 0 END AS p
+           FROM (SELECT DISTINCT ON (item_id, model) * FROM scores)
+           WHERE p_1 IS NOT NULL AND engaged IS NOT NULL)
+SELECT model, CAST(count(*) AS BIGINT) AS n, 100.0 * avg(CASE WHEN y = p THEN 1.0 ELSE 0.0 END) AS accuracy,
+       CAST(count(*) FILTER (WHERE y = 1 AND p = 1) AS BIGINT) AS tp,
+       CAST(count(*) FILTER (WHERE y = 0 AND p = 1) AS BIGINT) AS fp,
+       CAST(count(*) FILTER (WHERE y = 0 AND p = 0) AS BIGINT) AS tn,
+       CAST(count(*) FILTER (WHERE y = 1 AND p = 0) AS BIGINT) AS fn
+FROM s GROUP BY model
+"""
+
+COMPARE_MODEL_SCORES_SQL = """
+WITH s AS (SELECT DISTINCT ON (item_id, model) * FROM scores)
+SELECT a.item_id, a.engaged AS label, a.p_1 AS p_logit, b.p_1 AS p_gbm
+FROM s a LEFT JOIN s b ON a.item_id = b.item_id AND b.model = 'resp_gbm_v1'
+WHERE a.model = 'resp_logit_v3'
+"""
+
+ROC_AUC_SQL = f"""
+WITH s AS ({SCORED_ROWS_SQL}),
+x AS (SELECT model, segment, p_1, ev FROM s UNION ALL SELECT model, 'ALL', p_1, ev FROM s),
+r AS (SELECT model, segment, ev, rank() OVER w + (count(*) OVER (PARTITION BY model, segment, p_1) - 1) / 2.0 AS mr
+      FROM x WINDOW w AS (PARTITION BY model, segment ORDER BY p_1))
+SELECT model, segment, CAST(sum(ev) AS BIGINT) AS n_events, CAST(count(*) - sum(ev) AS BIGINT) AS n_nonevents,
+       CASE WHEN sum(ev) > 0 AND count(*) - sum(ev) > 0
+            THEN (sum(mr) FILTER (WHERE ev = 1) - sum(ev) * (sum(ev) + 1) / 2.0)
+                 / (sum(ev) * (count(*) - sum(ev))) END AS auc
+FROM r GROUP BY model, segment
+"""
