@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.operators.ranking import bucket_boundaries, group_key, prefix_sums
+from cohortlab.operators.ranking import group_key, prefix_sums
 from cohortlab.session import ship_package
 
 ORIGIN_CUTPOINT = 1.0
@@ -69,10 +69,6 @@ def _join_groups(left: DataFrame, right: DataFrame, by: list[str], how: str = "i
     return lk.join(rk, "_jg", how).drop("_jg")
 
 
-def _score_cuts(scored: DataFrame, score: str) -> list[float]:
-    return bucket_boundaries(scored.select(score), score)
-
-
 def gain_lift(scored: DataFrame, by: list[str], groups: int = 20, score: str = "p_1"
               ) -> DataFrame:
     """Gain and lift per score group, group 1 holding the highest scores.
@@ -85,8 +81,7 @@ def gain_lift(scored: DataFrame, by: list[str], groups: int = 20, score: str = "
     if groups < 2:
         raise ValueError("groups must be at least 2")
     counts = score_counts(scored, by, score)
-    cuts = _score_cuts(scored, score)
-    ps = prefix_sums(counts, by, [score], ["n"], cuts=cuts)
+    ps = prefix_sums(counts, by, [score], ["n"])
     tot = _totals(counts, by)
     ranked = _join_groups(ps, tot, by)
     g = groups
@@ -168,8 +163,7 @@ def roc_table(scored: DataFrame, by: list[str], score: str = "p_1",
     The origin point (cutpoint 1, nothing predicted) is added with ``origin`` true.
     """
     counts = score_counts(scored, by, score)
-    cuts = [-c for c in reversed(_score_cuts(scored, score))]
-    ps = prefix_sums(counts, by, [score], ["n", "e"], descending=True, cuts=cuts)
+    ps = prefix_sums(counts, by, [score], ["n", "e"], descending=True)
     tot = _totals(counts, by)
     j = _join_groups(ps, tot, by)
     tp = F.col("cum_e")

@@ -92,14 +92,24 @@ def prefix_sums(
     Pass ``cuts`` to reuse boundaries computed once from a cheap scan.
     """
     lead = order[0]
-    if cuts is None:
-        cuts = bucket_boundaries(df, lead, n_buckets, descending)
-    key = _numeric_key(df, lead)
+    raw = _numeric_key(df, lead)
     if descending:
-        key = F.coalesce(-key, F.lit(float("inf")))
+        raw = -raw
+    key = F.coalesce(raw, F.lit(float("inf") if descending else float("-inf")))
+    d0 = df.withColumn("_g", group_key(by))
+    if cuts is None:
+        # Boundaries come from a one-row aggregate joined into the same plan, so no
+        # separate pass is started from the driver.
+        nb = n_buckets or _default_buckets(df)
+        probs = [i / nb for i in range(1, nb)]
+        cut_row = d0.select(raw.alias("_rk")).agg(
+            F.percentile_approx("_rk", probs, 4 * nb * 25).alias("_cuts"))
+        d0 = d0.crossJoin(F.broadcast(cut_row))
+        cut_arr = F.coalesce(F.col("_cuts"), F.array().cast("array<double>"))
+        bucket = F.size(F.filter(cut_arr, lambda c: key >= c))
+        d1 = d0.withColumn("_b", bucket).drop("_cuts")
     else:
-        key = F.coalesce(key, F.lit(float("-inf")))
-    d1 = df.withColumn("_g", group_key(by)).withColumn("_b", _bucket_expr(key, cuts))
+        d1 = d0.withColumn("_b", _bucket_expr(key, cuts))
     if descending:
         ordering = [F.col(c).desc_nulls_last() for c in order]
     else:

@@ -99,3 +99,41 @@ def caliper_balance_report(spark: SparkSession, table_dir: str) -> DataFrame:
         "variable", F.col("n_treated").cast("long"), F.col("n_control").cast("long"),
         "mean_treated", "mean_control", "sd_treated", "sd_control", "std_diff",
         F.col("p_two").alias("p_rank_sum"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+def _univariate_sql() -> str:
+    from cohortlab.plans.member_matching import CALIPER_TOP3_PAIRS_SQL
+    from cohortlab.plans.profiling import _percentile_sql
+    union = " UNION ALL ".join(
+        f"SELECT member_id, treatment_group, '{t}' AS variable, {t} AS v FROM coh" for t in TENURES)
+    return f"""
+WITH p AS ({CALIPER_TOP3_PAIRS_SQL}),
+ids AS (SELECT case_employee_id AS e FROM p UNION SELECT control_employee_id FROM p),
+coh AS (SELECT * FROM members WHERE employee_id IN (SELECT e FROM ids)),
+nn AS (SELECT * FROM ({union}) WHERE v IS NOT NULL),
+st AS (SELECT treatment_group, variable, count(*) AS n, avg(v) AS mean, stddev_samp(v) AS sd,
+              var_samp(v) AS variance, min(v) AS mn, max(v) AS mx FROM nn GROUP BY 1, 2),
+z AS (SELECT treatment_group, variable, sum(((v - mean) / sd) ^ 3) AS s3, sum(((v - mean) / sd) ^ 4) AS s4
+      FROM nn JOIN st USING (treatment_group, variable) WHERE sd > 0 GROUP BY 1, 2),
+md AS (SELECT treatment_group, variable, v AS mode FROM
+         (SELECT treatment_group, variable, v, count(*) AS c FROM nn GROUP BY 1, 2, 3)
+       QUALIFY row_number() OVER (PARTITION BY treatment_group, variable ORDER BY c DESC, v) = 1),
+r AS (SELECT treatment_group, variable, v,
+             row_number() OVER (PARTITION BY treatment_group, variable ORDER BY v) AS pos,
+             count(*) OVER (PARTITION BY treatment_group, variable) AS n FROM nn),
+q AS (SELECT treatment_group, variable, {_percentile_sql(1, 4)} AS q1, {_percentile_sql(1, 2)} AS median,
+             {_percentile_sql(3, 4)} AS q3 FROM r GROUP BY treatment_group, variable, n)
+SELECT treatment_group, variable, CAST(n AS BIGINT) AS n, mean, sd, variance,
+       sd / sqrt(n) AS stderr, CASE WHEN mean <> 0 THEN 100 * sd / mean END AS cv,
+       CASE WHEN n >= 3 AND sd > 0 THEN n / ((n - 1) * (n - 2)) * s3 END AS skewness,
+       CASE WHEN n >= 4 AND sd > 0 THEN n * (n + 1) / ((n - 1) * (n - 2) * (n - 3)) * s4
+                                        - 3 * (n - 1) ^ 2 / ((n - 2) * (n - 3)) END AS kurtosis,
+       mode, mn AS min, mx AS max, mx - mn AS range, q1, median, q3, q3 - q1 AS iqr
+FROM st LEFT JOIN z USING (treatment_group, variable) LEFT JOIN md USING (treatment_group, variable)
+        LEFT JOIN q USING (treatment_group, variable)
+"""
+
+
+COHORT_TENURE_PROFILE_SQL = _univariate_sql()

@@ -256,3 +256,35 @@ def network_fit_score_export(spark: SparkSession, table_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         (100.0 * F.avg(F.when(F.col("predicted") == F.col("label"), 1.0).otherwise(0.0)))
         .alias("accuracy"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+PARSED_MATRIX_SQL = """
+WITH l AS (SELECT DISTINCT ON (line_id) line_id, dataset, split, line FROM matrix_lines),
+f AS (SELECT *, list_transform(string_split(line, ','), lambda x: trim(x)) AS raw FROM l),
+g AS (SELECT *, CASE WHEN raw[-1] = '' THEN raw[1:len(raw) - 1] ELSE raw END AS fields FROM f),
+h AS (SELECT *, list_transform(fields, lambda x: TRY_CAST(x AS DOUBLE)) AS nums,
+             CASE dataset WHEN 'lr97' THEN 97 WHEN 'nn194' THEN 194 END AS w FROM g),
+v AS (SELECT *, coalesce(len(nums) = w + 2
+                         AND list_bool_and(list_transform(nums, lambda x: x IS NOT NULL AND isfinite(x)))
+                         AND nums[2] IN (0.0, 1.0), false) AS valid FROM h)
+SELECT line_id, dataset, split, CASE WHEN valid THEN CAST(nums[1] AS BIGINT) END AS item_id,
+       CASE WHEN valid THEN CAST(nums[2] AS INTEGER) END AS label,
+       CASE WHEN valid THEN nums[3:] END AS features, valid
+FROM v
+"""
+
+LOGISTIC_LOSS_AT_START_SQL = f"""
+WITH t AS (SELECT * FROM ({PARSED_MATRIX_SQL}) WHERE valid AND dataset = 'lr97' AND split = 'train'),
+z AS (SELECT line_id, label, features, 0.01 * list_sum(features) AS z FROM t),
+h AS (SELECT *, 1 / (1 + exp(-z)) AS h FROM z),
+m AS (SELECT count(*) AS m, sum(greatest(z, 0) + ln(1 + exp(-abs(z))) - label * z) AS ll,
+             sum(h - label) AS g0 FROM h),
+g AS (SELECT j, sum((h - label) * x) AS g FROM
+        (SELECT h, label, unnest(features) AS x, generate_subscripts(features, 1) AS j FROM h) GROUP BY j),
+loss AS (SELECT ll / m + 1.0 / (2 * m) * 97 * 0.0001 AS loss, m, g0 FROM m)
+SELECT 0 AS j, g0 / m AS grad, loss FROM loss
+UNION ALL
+SELECT CAST(g.j AS INTEGER), g.g / loss.m + 0.01 / loss.m, loss.loss FROM g, loss
+"""

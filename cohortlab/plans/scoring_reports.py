@@ -282,3 +282,134 @@ SELECT model, segment, CAST(sum(ev) AS BIGINT) AS n_events, CAST(count(*) - sum(
                  / (sum(ev) * (count(*) - sum(ev))) END AS auc
 FROM r GROUP BY model, segment
 """
+
+ROC_CRITERIA_SQL = f"""
+WITH r AS (SELECT * FROM ({ROC_TABLE_SQL}) WHERE NOT origin),
+m AS (SELECT *, sensitivity AS se, 1 - one_minus_spec AS sp, tp + fp + tn + fn AS nn,
+             CASE WHEN fp + tp > 0 THEN fp / (fp + tp) ELSE 0.0 END AS fdr_,
+             CASE WHEN fn + tn > 0 THEN fn / (fn + tn) ELSE 0.0 END AS fomr_ FROM r)
+SELECT cutpoint, sp AS specificity, fdr_ AS fdr, fomr_ AS fomr, 1 - fdr_ AS ppv, 1 - fomr_ AS npv,
+       (tp + tn) / nn AS correct, sqrt((1 - se) ^ 2 + (1 - sp) ^ 2) AS distance, se + sp - 1 AS youden,
+       abs(se - sp) AS sens_spec_gap
+FROM m
+"""
+
+ROC_SCENARIO_GRID_SQL = f"""
+WITH r AS (SELECT cutpoint, sensitivity AS se, 1 - one_minus_spec AS sp FROM ({ROC_TABLE_SQL}) WHERE NOT origin),
+g AS (SELECT p, c FROM (VALUES (0.1), (0.25), (0.5)) a(p), (VALUES (0.5), (1.0), (2.0)) b(c))
+SELECT cutpoint, p AS prevalence, c AS cost_ratio, p * se + (1 - p) * sp AS efficiency,
+       se - (1 - sp) * c * (1 - p) / p AS cost, p * (1 - se) / c + (1 - p) * (1 - sp) AS mct
+FROM r, g
+"""
+
+_LONG_CRITERIA = """
+SELECT cutpoint, 'correct' AS criterion, correct AS value, 1 AS hi FROM x
+UNION ALL SELECT cutpoint, 'distance', distance, 0 FROM x
+UNION ALL SELECT cutpoint, 'youden', youden, 1 FROM x
+UNION ALL SELECT cutpoint, 'sens_spec_gap', sens_spec_gap, 0 FROM x
+UNION ALL SELECT cutpoint, 'efficiency', efficiency, 1 FROM x
+UNION ALL SELECT cutpoint, 'cost', cost, 1 FROM x
+UNION ALL SELECT cutpoint, 'mct', mct, 0 FROM x
+"""
+
+OPTIMAL_CUTPOINTS_SQL = f"""
+WITH r AS (SELECT * FROM ({ROC_TABLE_SQL}) WHERE NOT origin),
+c AS ({ROC_CRITERIA_SQL}),
+x AS (SELECT c.*, pr.p * r.sensitivity + (1 - pr.p) * c.specificity AS efficiency,
+             r.sensitivity - (1 - c.specificity) * (1 - pr.p) / pr.p AS cost,
+             pr.p * (1 - r.sensitivity) + (1 - pr.p) * (1 - c.specificity) AS mct
+      FROM c JOIN r USING (cutpoint),
+           (SELECT (tp + fn) / (tp + fp + tn + fn) AS p FROM r LIMIT 1) pr),
+l AS ({_LONG_CRITERIA}),
+b AS (SELECT criterion, max(value) AS mx, min(value) AS mn FROM l GROUP BY 1)
+SELECT l.criterion, l.cutpoint, l.value FROM l JOIN b USING (criterion)
+WHERE (l.hi = 1 AND l.value >= b.mx - 1e-12) OR (l.hi = 0 AND l.value <= b.mn + 1e-12)
+"""
+
+SCENARIO_CUTPOINTS_SQL = f"""
+WITH s AS ({ROC_SCENARIO_GRID_SQL}),
+l AS (SELECT prevalence, cost_ratio, cutpoint, 'efficiency' AS criterion, efficiency AS value, 1 AS hi FROM s
+      UNION ALL SELECT prevalence, cost_ratio, cutpoint, 'cost', cost, 1 FROM s
+      UNION ALL SELECT prevalence, cost_ratio, cutpoint, 'mct', mct, 0 FROM s),
+b AS (SELECT prevalence, cost_ratio, criterion, max(value) AS mx, min(value) AS mn FROM l GROUP BY 1, 2, 3)
+SELECT l.prevalence, l.cost_ratio, l.criterion, l.cutpoint, l.value
+FROM l JOIN b USING (prevalence, cost_ratio, criterion)
+WHERE (l.hi = 1 AND l.value >= b.mx - 1e-12) OR (l.hi = 0 AND l.value <= b.mn + 1e-12)
+"""
+
+
+def _gain_lift_groups_sql(groups: int, by: str) -> str:
+    """Rows per group (empty groups kept) within each ``by`` population, with running sums."""
+    return f"""
+WITH s AS ({SCORED_ROWS_SQL}),
+r AS (SELECT {by}, ev, rank() OVER (PARTITION BY {by} ORDER BY p_1)
+             + (count(*) OVER (PARTITION BY {by}, p_1) - 1) / 2.0 AS mr,
+             count(*) OVER (PARTITION BY {by}) AS nn FROM s),
+g AS (SELECT {by}, CAST({groups} - floor(mr * {groups} / (nn + 1)) AS INTEGER) AS grp, count(*) AS n,
+             sum(ev) AS events FROM r GROUP BY ALL),
+t AS (SELECT {by}, count(*) AS nn, sum(ev) AS ee FROM s GROUP BY ALL),
+f AS (SELECT t.*, x.grp, coalesce(g.n, 0) AS n, coalesce(g.events, 0) AS events
+      FROM t CROSS JOIN range(1, {groups + 1}) x(grp) LEFT JOIN g
+        ON {" AND ".join(f"g.{c.strip()} IS NOT DISTINCT FROM t.{c.strip()}" for c in by.split(","))}
+       AND g.grp = x.grp)
+SELECT *, sum(n) OVER (PARTITION BY {by} ORDER BY grp) AS cum_n,
+       sum(events) OVER (PARTITION BY {by} ORDER BY grp) AS cum_events FROM f
+"""
+
+
+GAIN_LIFT_BY_SEGMENT_SQL = f"""
+SELECT model, segment, grp, CAST(n AS BIGINT) AS n, CAST(events AS BIGINT) AS events,
+       CASE WHEN ee > 0 THEN (CASE WHEN cum_n > 0 THEN 100.0 * cum_events / cum_n ELSE 0.0 END)
+                             / (100.0 * ee / nn) END AS cum_lift
+FROM ({_gain_lift_groups_sql(10, "model, segment")})
+"""
+
+GAIN_LIFT_REPORT_SQL = f"""
+SELECT model, grp, CAST(n AS BIGINT) AS n, CAST(events AS BIGINT) AS events, CAST(cum_n AS BIGINT) AS cum_n,
+       CAST(cum_events AS BIGINT) AS cum_events,
+       CASE WHEN cum_n > 0 THEN 100.0 * cum_events / cum_n ELSE 0.0 END AS cum_pct_response,
+       CASE WHEN ee > 0 THEN 100.0 * cum_events / ee END AS cum_pct_captured,
+       CASE WHEN ee > 0 THEN (CASE WHEN cum_n > 0 THEN 100.0 * cum_events / cum_n ELSE 0.0 END)
+                             / (100.0 * ee / nn) END AS cum_lift,
+       CASE WHEN ee > 0 THEN 100.0 * abs((CASE WHEN cum_n > 0 THEN 100.0 * cum_events / cum_n ELSE 0.0 END)
+                                         / (100.0 * ee / nn) - 1) END AS gain,
+       CASE WHEN cum_n > 0 AND ee > 0 THEN (100.0 * least(cum_n, ee) / cum_n) / (100.0 * ee / nn) END
+         AS best_cum_lift
+FROM ({_gain_lift_groups_sql(20, "model")})
+"""
+
+GAIN_LIFT_CURVES_SQL = f"""
+WITH t AS ({GAIN_LIFT_TABLE_SQL}),
+b AS (SELECT *, coalesce(lag(best_cum_events) OVER (ORDER BY grp), 0) AS best_prev,
+             (SELECT count(*) FROM ({SCORED_ROWS_SQL}) WHERE model = 'resp_logit_v3') AS nn,
+             (SELECT sum(ev) FROM ({SCORED_ROWS_SQL}) WHERE model = 'resp_logit_v3') AS ee FROM t)
+SELECT 'pct_response' AS metric, 100.0 * grp / 20 AS x, pct_response AS model,
+       CASE WHEN nn > 0 THEN 100.0 * ee / nn END AS baseline,
+       CASE WHEN n > 0 THEN 100.0 * (best_cum_events - best_prev) / n END AS best FROM b
+UNION ALL SELECT 'cum_pct_response', 100.0 * grp / 20, cum_pct_response,
+       CASE WHEN nn > 0 THEN 100.0 * ee / nn END,
+       CASE WHEN cum_n > 0 THEN 100.0 * best_cum_events / cum_n END FROM b
+UNION ALL SELECT 'cum_pct_captured', 100.0 * grp / 20, cum_pct_captured, base_cum_captured,
+       CASE WHEN ee > 0 THEN 100.0 * best_cum_events / ee END FROM b
+UNION ALL SELECT 'cum_lift', 100.0 * grp / 20, cum_lift, 1.0, best_cum_lift FROM b
+UNION ALL SELECT 'gain', 100.0 * grp / 20, gain, 0.0, 100.0 * abs(best_cum_lift - 1) FROM b
+"""
+
+CRITERIA_BY_SEGMENT_SQL = f"""
+WITH c AS ({ROC_CRITERIA_SQL}),
+x AS (SELECT p_1 AS cutpoint, substr(min(segment), 1, 5) AS x
+      FROM ({SCORED_ROWS_SQL}) WHERE model = 'resp_logit_v3' GROUP BY p_1)
+SELECT x.x, CAST(count(*) AS BIGINT) AS cutpoints, max(correct) AS max_correct, min(distance) AS min_distance,
+       max(youden) AS max_youden, min(sens_spec_gap) AS min_sens_spec_gap
+FROM c LEFT JOIN x USING (cutpoint) GROUP BY x.x
+"""
+
+CUTPOINT_LABELS_SQL = f"""
+WITH s AS (SELECT * FROM ({SCORED_ROWS_SQL}) WHERE model = 'resp_logit_v3'),
+m AS (SELECT p_1 AS cutpoint, CAST(median(item_id) AS DOUBLE) AS item_med,
+             substr(min(segment), 1, 5) AS seg FROM s GROUP BY p_1)
+SELECT cutpoint, item_med, seg,
+       CASE WHEN item_med = floor(item_med) THEN CAST(CAST(item_med AS BIGINT) AS VARCHAR)
+            ELSE printf('%.1f', item_med) END || '/' || coalesce(seg, '') AS label
+FROM m
+"""
