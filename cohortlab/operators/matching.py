@@ -85,6 +85,31 @@ def band_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]
     return L.join(R, cond, how).drop(L["_bk"]).drop(R["_bk"])
 
 
+def transform_covariates(df: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Replaces ``cols`` by pooled z-scores (sample SD; 0 for a constant column) or by
+    pooled mid-ranks; nulls stay null."""
+    from cohortlab.operators.ranking import value_counts, with_midranks
+    if how == "standardize":
+        stats = df.agg(*[F.avg(c).alias(f"_mu_{c}") for c in cols],
+                       *[F.stddev_samp(c).alias(f"_sd_{c}") for c in cols])
+        j = df.crossJoin(F.broadcast(stats))
+        out = {}
+        for c in cols:
+            sd = F.col(f"_sd_{c}")
+            out[c] = F.when(F.col(c).isNull(), None).when(sd.isNull() | (sd == 0), 0.0).otherwise(
+                (F.col(c) - F.col(f"_mu_{c}")) / sd)
+        return j.withColumns(out).drop(*[f"_mu_{c}" for c in cols], *[f"_sd_{c}" for c in cols])
+    if how == "rank":
+        out = df
+        for c in cols:
+            ranks = with_midranks(value_counts(df, [], c), [], c).select(
+                F.col(c).alias("_v"), F.col("midrank").alias("_mr"))
+            out = (out.join(ranks, out[c] == ranks["_v"], "left")
+                      .withColumn(c, F.col("_mr")).drop("_v", "_mr"))
+        return out
+    raise ValueError("transform must be standardize or rank")
+
+
 # --------------------------------------------------------------------------- exact strata
 
 def exact_match(df: DataFrame, id_col: str, arm_col: str, keys: list[str],

@@ -245,13 +245,28 @@ def match_roster(spark: SparkSession, table_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DistanceSpec:
-    """Variables, weights and calipers of a weighted Manhattan distance."""
+    """Variables, weights and calipers of a weighted distance.
+
+    ``metric`` is ``manhattan`` (sum of w |d|) or ``euclidean`` (square root of the
+    sum of w d^2, the weight not squared). ``transform`` replaces the variables,
+    pooled over cases and controls, by z-scores (``standardize``) or mid-ranks
+    (``rank``) before pairing, so calipers apply to transformed values. A caliper
+    list shorter than the variables covers the leading ones.
+    """
     variables: tuple[str, ...] = ("age", "band_tenure_yrs")
     weights: tuple[float, ...] = (2.0, 1.0)
     calipers: tuple[float, ...] = (3.0, 0.5)
     exact: tuple[str, ...] = ("sex_norm", "role", "department_id")
+    metric: str = "manhattan"
+    transform: str | None = None
 
     def validate(self, columns: list[str]) -> None:
+        if self.metric not in ("manhattan", "euclidean"):
+            raise ValueError("metric must be manhattan or euclidean")
+        if self.transform not in (None, "standardize", "rank"):
+            raise ValueError("transform must be standardize or rank")
+        if not self.calipers and not self.exact:
+            raise ValueError("give calipers or exact keys; an unrestricted pairing is quadratic")
         if len(self.weights) != len(self.variables):
             raise ValueError("give one weight per matching variable")
         if any(w < 0 for w in self.weights):
@@ -285,13 +300,23 @@ def distance_pairs(subjects: DataFrame, spec: DistanceSpec = GREEDY_SPEC,
     """Weighted Manhattan pairs within the exact keys and calipers; gaps are case minus
     control. With ``later_control`` only controls enrolled strictly after the case."""
     spec.validate(subjects.columns)
+    if spec.transform:
+        subjects = mt.transform_covariates(subjects, list(spec.variables), spec.transform)
     cases, ctrls = _sides(subjects)
     bands = [(f"c_{v}", f"k_{v}", c) for v, c in zip(spec.variables, spec.calipers)]
-    pairs = mt.band_join(cases, ctrls, [(f"c_{k}", f"k_{k}") for k in spec.exact], bands)
+    keys = [(f"c_{k}", f"k_{k}") for k in spec.exact]
+    if bands:
+        pairs = mt.band_join(cases, ctrls, keys, bands)
+    else:
+        cond = [cases[a] == ctrls[b] for a, b in keys]
+        pairs = cases.join(ctrls, cond, "inner")
     dist = None
     for v, w in zip(spec.variables, spec.weights):
-        term = F.lit(float(w)) * F.abs(F.col(f"c_{v}") - F.col(f"k_{v}"))
+        d = F.col(f"c_{v}") - F.col(f"k_{v}")
+        term = F.lit(float(w)) * (F.abs(d) if spec.metric == "manhattan" else d * d)
         dist = term if dist is None else dist + term
+    if spec.metric == "euclidean":
+        dist = F.sqrt(dist)
     pairs = pairs.withColumn("distance", dist.cast("double"))
     pairs = pairs.withColumn("time_gap", F.datediff("k_enroll_dt", "c_enroll_dt"))
     if later_control:
@@ -330,13 +355,22 @@ def check_control_supply(subjects: DataFrame, k: int) -> None:
 
 
 def greedy_matches(subjects: DataFrame, k: int = 2, spec: DistanceSpec = GREEDY_SPEC,
-                   max_block_edges: int = mt.DEFAULT_MAX_BLOCK_EDGES) -> DataFrame:
+                   max_block_edges: int = mt.DEFAULT_MAX_BLOCK_EDGES,
+                   case_seed: int | None = None, control_seed: int | None = None) -> DataFrame:
     """Greedy k:1 matches: cases in ascending ID take their nearest untaken control,
-    ties to the smaller control ID, one round at a time."""
+    ties to the smaller control ID, one round at a time. With a seed, cases (or the
+    tied controls) are ordered by a seeded hash of their ID first, then by ID."""
+    from cohortlab.operators.tables import priority
     check_control_supply(subjects, k)
     edges = _pair_rows(distance_pairs(subjects, spec))
-    return mt.greedy_assign(edges, "case_id", "control_id", k, F.col("case_id"),
-                            [F.col("distance"), F.col("control_id")],
+    case_order = F.col("case_id")
+    if case_seed is not None:
+        case_order = F.concat(priority("case_id", case_seed),
+                              F.lpad(F.col("case_id").cast("string"), 20, "0"))
+    pref = [F.col("distance"), F.col("control_id")]
+    if control_seed is not None:
+        pref = [F.col("distance"), priority("control_id", control_seed), F.col("control_id")]
+    return mt.greedy_assign(edges, "case_id", "control_id", k, case_order, pref,
                             ["sex", "role", "department_id"], max_block_edges=max_block_edges)
 
 
