@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.operators.ranking import group_key, prefix_sums
-from cohortlab.session import ship_package
+from cohortlab.session import materialize, ship_package
 
 ORIGIN_CUTPOINT = 1.0
 
@@ -50,9 +50,14 @@ def check_two_levels(df: DataFrame, label: str) -> None:
 
 
 def score_counts(scored: DataFrame, by: list[str], score: str = "p_1") -> DataFrame:
-    """Rows ``n`` and events ``e`` per curve and distinct score."""
-    return scored.groupBy(*by, score).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_event").cast("long").alias("e"))
+    """Rows ``n`` and events ``e`` per curve and distinct score.
+
+    The counts feed several branches (running sums, totals, boundaries), so they
+    are computed once and stored; they are as small as the number of distinct
+    scores per curve.
+    """
+    return materialize(scored.groupBy(*by, score).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_event").cast("long").alias("e")))
 
 
 def _totals(counts: DataFrame, by: list[str]) -> DataFrame:
@@ -69,18 +74,41 @@ def _join_groups(left: DataFrame, right: DataFrame, by: list[str], how: str = "i
     return lk.join(rk, "_jg", how).drop("_jg")
 
 
-def gain_lift(scored: DataFrame, by: list[str], groups: int = 20, score: str = "p_1"
-              ) -> DataFrame:
+def label_score_counts(df: DataFrame, by: list[str], label: str, score: str = "p_1") -> DataFrame:
+    """Rows per curve, score and label value (nulls included), stored once: enough to
+    check the label's levels and to derive :func:`score_counts` without another pass."""
+    return materialize(df.groupBy(*by, score, label).agg(F.count(F.lit(1)).alias("_rows")))
+
+
+def check_label_levels(counts: DataFrame, label: str) -> None:
+    """Raise ValueError unless ``label`` has exactly two non-null levels in the counts."""
+    levels = counts.where(F.col(label).isNotNull()).select(label).distinct().limit(3).count()
+    if levels != 2:
+        raise ValueError(f"response {label} must have exactly two non-missing levels, found {levels}")
+
+
+def counts_from_labels(counts: DataFrame, by: list[str], label: str, score: str = "p_1",
+                       event: int = 1) -> DataFrame:
+    """:func:`score_counts` from label-by-score counts: rows with a score; a missing
+    label counts as a non-event."""
+    return counts.where(F.col(score).isNotNull()).groupBy(*by, score).agg(
+        F.sum("_rows").cast("long").alias("n"),
+        F.sum(F.when(F.col(label) == event, F.col("_rows")).otherwise(0)).cast("long").alias("e"))
+
+
+def gain_lift(scored: DataFrame, by: list[str], groups: int = 20, score: str = "p_1",
+              counts: DataFrame | None = None) -> DataFrame:
     """Gain and lift per score group, group 1 holding the highest scores.
 
     A row's group is ``G - floor(midrank * G / (N + 1))`` with ``midrank`` its
     ascending mid-rank within the curve, so ties share a group; groups emptied
     by ties are kept with zero counts. Best-possible columns assume the events
-    are the top-scored rows.
+    are the top-scored rows. ``counts`` (from :func:`score_counts`) may be given
+    instead of recomputing them from ``scored``.
     """
     if groups < 2:
         raise ValueError("groups must be at least 2")
-    counts = score_counts(scored, by, score)
+    counts = counts if counts is not None else score_counts(scored, by, score)
     ps = prefix_sums(counts, by, [score], ["n"])
     tot = _totals(counts, by)
     ranked = _join_groups(ps, tot, by)

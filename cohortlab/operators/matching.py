@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.operators.ranking import group_key, row_positions
-from cohortlab.session import checkpoint_dir, ship_package
+from cohortlab.session import checkpoint_dir, materialize, ship_package
 
 DEFAULT_MAX_BLOCK_EDGES = 2_000_000
 DEFAULT_MAX_PROPOSAL_ITERATIONS = 10_000
@@ -234,7 +234,7 @@ def greedy_assign(edges: DataFrame, case_col: str, control_col: str, k: int,
         "_pref": F.struct(*[p.alias(f"p{i}") for i, p in enumerate(preference)]),
         "_blk": group_key(block)})
     sizes = e.groupBy("_blk").agg(F.count(F.lit(1)).alias("_blk_edges"))
-    tagged = e.join(sizes, "_blk", "inner")
+    tagged = materialize(e.join(sizes, "_blk", "inner"))
     small = tagged.where(F.col("_blk_edges") <= max_block_edges).drop("_blk_edges")
     large = tagged.where(F.col("_blk_edges") > max_block_edges).drop("_blk_edges")
 

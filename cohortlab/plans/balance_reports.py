@@ -12,6 +12,7 @@ from cohortlab.functions.columns import upper_trim
 from cohortlab.operators import balance as bt
 from cohortlab.operators.profile import to_long
 from cohortlab.plans.member_matching import caliper_match_pairs, matched_cohort
+from cohortlab.session import materialize
 
 TENURES = ["role_tenure_yrs", "band_tenure_yrs", "dept_tenure_yrs"]
 
@@ -21,7 +22,7 @@ def cohort_long(spark: SparkSession, table_dir: str, extra: list[str] | None = N
     """Matched members' tenures as (member_id, treatment_group, extra..., variable, value)."""
     c = matched_cohort(spark, table_dir)
     ids = ["member_id", "treatment_group", *(extra or [])]
-    return to_long(c.select(*ids, *TENURES), ids, TENURES)
+    return materialize(to_long(c.select(*ids, *TENURES), ids, TENURES))
 
 
 def univariate_profile(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def pair_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     p = caliper_match_pairs(spark, table_dir)
     gaps = p.select("c_employee_id", "k_employee_id",
                     *[(F.col(f"c_{t}") - F.col(f"k_{t}")).alias(t) for t in TENURES])
-    return gaps.unpivot(["c_employee_id", "k_employee_id"], TENURES, "variable", "value").where(
-        F.col("value").isNotNull())
+    return materialize(gaps.unpivot(["c_employee_id", "k_employee_id"], TENURES, "variable",
+                                    "value").where(F.col("value").isNotNull()))
 
 
 def location_tests(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cohortlab.functions.columns import sum_present, upper_trim, whole_years
 from cohortlab.operators import matching as mt
 from cohortlab.operators import profile
 from cohortlab.operators.ranking import dense_number
-from cohortlab.session import job_table
+from cohortlab.session import job_table, materialize
 from cohortlab.sources.tables import read_table, write_table
 
 TENURES = ["role_tenure_yrs", "band_tenure_yrs", "dept_tenure_yrs"]
@@ -155,7 +155,8 @@ def caliper_match_pairs(spark: SparkSession, table_dir: str, k: int = 3) -> Data
     pairs = apply_overrides(caliper_pairs(members), members, clean_overrides(spark, table_dir))
     w = Window.partitionBy("c_employee_id").orderBy(
         F.col("prefer").desc(), F.col("distance").asc(), F.col("k_employee_id").asc())
-    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return materialize(
+        pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k))
 
 
 def caliper_match_study(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -188,7 +189,7 @@ def matched_cohort(spark: SparkSession, table_dir: str, pairs: DataFrame | None
     ids = pairs.select(F.col("case_employee_id").alias("employee_id")).unionByName(
         pairs.select(F.col("control_employee_id").alias("employee_id"))).distinct()
     members = read_table(spark, table_dir, "members")
-    return members.join(ids, "employee_id", "left_semi")
+    return materialize(members.join(ids, "employee_id", "left_semi"))
 
 
 def audit(spark: SparkSession, table_dir: str, pairs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import models as md
 from cohortlab.operators.ranking import row_positions
-from cohortlab.session import job_table
+from cohortlab.session import job_table, materialize
 from cohortlab.sources.matrix import MATRIX_WIDTHS, parsed_matrix, quarantine_invalid
 from cohortlab.sources.tables import export_text, read_distinct, write_table
 
@@ -36,11 +36,12 @@ def design_matrix_parse(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def matrix_rows(spark: SparkSession, table_dir: str, dataset: str, splits: list[str] | None = None
                 ) -> DataFrame:
-    """Valid parsed rows of one dataset, optionally of some splits."""
+    """Valid parsed rows of one dataset, optionally of some splits, stored once so that
+    fitting and every evaluation branch read them without parsing again."""
     p = parsed_matrix(spark, table_dir, dataset).where(F.col("valid"))
     if splits:
         p = p.where(F.col("split").isin(*splits))
-    return p.select("line_id", "split", "item_id", "label", "features")
+    return materialize(p.select("line_id", "split", "item_id", "label", "features"))
 
 
 # --------------------------------------------------------------------------- logistic

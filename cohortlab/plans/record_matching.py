@@ -17,7 +17,7 @@ from cohortlab.plans.common import (
     RECORD_SOURCE_COLUMNS, clean_records, prepared_current_claims,
 )
 from cohortlab.plans.member_matching import caliper_match_pairs, roster
-from cohortlab.session import job_table
+from cohortlab.session import job_table, materialize
 from cohortlab.sources.tables import read_distinct, read_table, write_table
 
 AGE_LIMIT = 5
@@ -39,8 +39,8 @@ def roster_records(spark: SparkSession, table_dir: str, extra: list[str] | None
     lines = read_distinct(spark, table_dir, "claim_lines",
                           ["line_id", *RECORD_SOURCE_COLUMNS, *extra])
     recs = clean_records(lines, extra)
-    ros = study_roster(spark, table_dir)
-    return recs.join(ros, recs["cdp_emp_id"] == ros["employee_id"]).drop("employee_id")
+    ros = materialize(study_roster(spark, table_dir))
+    return materialize(recs.join(ros, recs["cdp_emp_id"] == ros["employee_id"]).drop("employee_id"))
 
 
 def candidates_from(records: DataFrame) -> DataFrame:

@@ -61,8 +61,10 @@ def gain_lift_report(spark: SparkSession, table_dir: str, groups: int = 20) -> D
     and the series; returns the table.
     """
     raw = read_distinct(spark, table_dir, "scores", ["item_id", "model", "engaged", "p_1"])
-    ev.check_two_levels(raw, "engaged")
-    table = ev.gain_lift(ev.scored_rows(raw), ["model"], groups)
+    labelled = ev.label_score_counts(raw, ["model"], "engaged")
+    ev.check_label_levels(labelled, "engaged")
+    counts = ev.counts_from_labels(labelled, ["model"], "engaged")
+    table = ev.gain_lift(None, ["model"], groups, counts=counts)
     write_table(table, table_path(spark, "gain_lift/table"))
     stored = spark.read.parquet(table_path(spark, "gain_lift/table"))
     write_table(ev.gain_lift_curves(stored, ["model"], groups), table_path(spark, "gain_lift/series"))

@@ -102,3 +102,15 @@ def job_table(spark: SparkSession, table_dir: str, name: str) -> str:
     full = os.path.abspath(table_dir).rstrip("/")
     tag = os.path.basename(full) + "-" + hashlib.sha1(full.encode()).hexdigest()[:10]
     return os.path.join(output_dir(spark), tag, name)
+
+
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage.
+
+    Used where one intermediate result feeds several branches of a job: the
+    branches then read the stored result instead of each recomputing its whole
+    plan. The data goes to the session's shared checkpoint folder, so it also
+    survives the loss of the executors that computed it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
