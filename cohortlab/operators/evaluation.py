@@ -457,3 +457,21 @@ def thin_roc_by_cutpoint(roc: DataFrame, by: list[str], min_gap: float = 0.05) -
 
     res = pts.groupBy(*key_cols).applyInPandas(run, schema)
     return res.drop("_curve") if not by else res
+
+
+def quantile_groups(df: DataFrame, by: list[str], score: str, groups: int,
+                    name: str = "grp") -> DataFrame:
+    """Adds each row's score group ``G - floor(midrank * G / (N + 1))`` within ``by``:
+    group 1 holds the highest scores and tied scores share a group. Ranks come from
+    counts per distinct score, joined back to the rows on (``by``, score)."""
+    counts = materialize(df.where(F.col(score).isNotNull()).groupBy(*by, score).agg(
+        F.count(F.lit(1)).alias("n")))
+    ps = prefix_sums(counts, by, [score], ["n"])
+    tot = counts.groupBy(*by).agg(F.sum("n").alias("tot_n"))
+    ranked = _join_groups(ps, tot, by)
+    g = groups
+    grp = F.expr(f"{g} - ((2 * (cum_n - n) + n + 1) * {g}) div (2 * (tot_n + 1))").cast("int")
+    per_score = ranked.select(*[F.col(b).alias(f"_k_{b}") for b in by], F.col(score).alias("_s"),
+                              grp.alias(name))
+    cond = [F.col(b).eqNullSafe(F.col(f"_k_{b}")) for b in by] + [F.col(score) == F.col("_s")]
+    return df.join(per_score, cond, "left").drop(*[f"_k_{b}" for b in by], "_s")

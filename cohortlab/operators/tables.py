@@ -231,3 +231,18 @@ def read_matrix_text(spark: SparkSession, path: str, width: int, sep: str = ",")
     lines = lines.withColumn("dataset", F.lit("text"))
     return parse_lines(lines, {"text": width}).drop("dataset")
 
+
+
+def theta_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
+               condition: Column, how: str = "inner") -> DataFrame:
+    """Pairs with equal ``keys`` that also meet an inequality ``condition``.
+
+    At least one key is required: without one the join would pair every row with
+    every row. Use :func:`cohortlab.operators.matching.band_join` for numeric limits.
+    """
+    if not keys:
+        raise ValueError("theta_join needs at least one equality key")
+    cond = condition
+    for a, b in keys:
+        cond = cond & (left[a] == right[b])
+    return left.join(right, cond, how)

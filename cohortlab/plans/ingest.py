@@ -35,7 +35,7 @@ def members_ingest_validated(spark: SparkSession, table_dir: str) -> DataFrame:
     clean subjects table and the rest, with their reason, to a quarantine table."""
     checked = validate_members(read_table(spark, table_dir, "members"))
     path = job_table(spark, table_dir, "members/validated")
-    write_table(checked, path, partition_by=["valid"])
+    write_table(checked, path)
     stored = spark.read.parquet(path)
     write_table(stored.where(F.col("valid")).drop("reason"), job_table(spark, table_dir, "members/subjects"))
     write_table(stored.where(~F.col("valid")), job_table(spark, table_dir, "members/quarantine"))

@@ -70,3 +70,17 @@ def test_greedy_options(spark, sf001):
     assert m["control_id"].is_unique and (m["distance"] >= 0).all()
     with pytest.raises(ValueError):
         mm.DistanceSpec(weights=(1.0, -1.0)).validate(subjects.columns)
+
+
+def test_quantile_groups_and_theta_join(spark):
+    from cohortlab.operators.evaluation import quantile_groups
+    scores = [0.9, 0.8, 0.8, 0.7, 0.6, 0.5, 0.4, 0.4, 0.2, 0.1]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "id long, p double")
+    got = [r["grp"] for r in quantile_groups(df, [], "p", 10).orderBy("id").collect()]
+    assert got == [1, 3, 3, 4, 5, 6, 7, 7, 9, 10]
+    a = spark.createDataFrame([(1, "x", 5), (2, "x", 1)], "i int, k string, t int")
+    b = spark.createDataFrame([(7, "x", 3)], "j int, k2 string, u int")
+    out = tb.theta_join(a, b, [("k", "k2")], a["t"] > b["u"]).collect()
+    assert [(r["i"], r["j"]) for r in out] == [(1, 7)]
+    with pytest.raises(ValueError):
+        tb.theta_join(a, b, [], a["t"] > b["u"])
