@@ -338,15 +338,29 @@ def random_network(n_in: int, n_hidden: int, n_out: int, seed: int) -> NetworkMo
                         rng.uniform(-e2, e2, (n_out, n_hidden + 1)))
 
 
+def network_accuracy(df: DataFrame, model: NetworkModel) -> float | None:
+    """Share of rows whose predicted class (larger output, class 0 on ties) is the label."""
+    scored = score_network(df.select("features", "label"), model, ["label"])
+    r = scored.agg(F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("a")).first()
+    return None if r is None or r["a"] is None else float(r["a"])
+
+
 def fit_network(df: DataFrame, n_in: int, n_hidden: int, n_out: int, l2: float,
-                max_iter: int = 400, seed: int = 0, tol: float = 1e-9, history: int = 10
+                max_iter: int = 400, seed: int = 0, tol: float = 1e-9, history: int = 10,
+                valid: DataFrame | None = None, eval_every: int = 5, patience: int = 10
                 ) -> tuple[NetworkModel, float, int]:
     """L-BFGS with a backtracking line search on :func:`network_objective`.
 
     The training rows are cached for the run; every objective evaluation is one
-    Spark job. Returns the model, its objective and the iterations used.
+    Spark job. With ``valid`` rows, training stops early: every ``eval_every``
+    iterations the validation accuracy is measured, the best iterate (highest
+    accuracy, then lowest objective) among those whose objective is below the
+    all-zero weights' objective is kept, and training ends after ``patience``
+    measurements without improvement. Returns the model, its objective and the
+    iterations used.
     """
     data = df.select("features", "label").persist()
+    vdata = valid.select("features", "label").persist() if valid is not None else None
     try:
         model = random_network(n_in, n_hidden, n_out, seed)
         x = model.flat()
@@ -355,6 +369,12 @@ def fit_network(df: DataFrame, n_in: int, n_hidden: int, n_out: int, l2: float,
             f, g, _ = network_objective(data, NetworkModel.unflat(v, n_in, n_hidden, n_out), l2)
             return f, g
 
+        zero_obj = None
+        best = None
+        stale = 0
+        if vdata is not None:
+            zero = NetworkModel(np.zeros_like(model.w1), np.zeros_like(model.w2))
+            zero_obj = network_objective(data, zero, l2, with_grad=False)[0]
         f, g = fg(x)
         s_hist, y_hist = [], []
         it = 0
@@ -391,11 +411,25 @@ def fit_network(df: DataFrame, n_in: int, n_hidden: int, n_out: int, l2: float,
                     y_hist.pop(0)
             done = abs(f - fn) <= tol * max(1.0, abs(f))
             x, f, g = xn, fn, gn
+            if vdata is not None and (it % eval_every == 0 or done or it == max_iter) \
+                    and f < zero_obj:
+                acc = network_accuracy(vdata, NetworkModel.unflat(x, n_in, n_hidden, n_out))
+                score = (-1.0 if acc is None else acc, -f)
+                if best is None or score > best[0]:
+                    best, stale = (score, x.copy(), f, it), 0
+                else:
+                    stale += 1
+                if stale >= patience:
+                    break
             if done or float(np.max(np.abs(g))) < 1e-8:
                 break
+        if best is not None:
+            _, x, f, it = best
         return NetworkModel.unflat(x, n_in, n_hidden, n_out), float(f), it
     finally:
         data.unpersist()
+        if vdata is not None:
+            vdata.unpersist()
 
 
 _SCORE_COLS = [T.StructField("out1", T.DoubleType()), T.StructField("out2", T.DoubleType()),

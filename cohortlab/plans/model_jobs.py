@@ -223,8 +223,9 @@ def score_network(spark: SparkSession, table_dir: str) -> DataFrame:
 def trained_network(spark: SparkSession, table_dir: str, max_iter: int = 400
                     ) -> md.NetworkModel:
     train = matrix_rows(spark, table_dir, NETWORK, ["train"])
+    valid = matrix_rows(spark, table_dir, NETWORK, ["valid"])
     model, _, _ = md.fit_network(train, MATRIX_WIDTHS[NETWORK], NETWORK_HIDDEN, NETWORK_OUTPUTS,
-                                 NETWORK_L2, max_iter=max_iter, seed=NETWORK_SEED)
+                                 NETWORK_L2, max_iter=max_iter, seed=NETWORK_SEED, valid=valid)
     return model
 
 

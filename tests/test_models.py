@@ -104,3 +104,16 @@ def test_stored_model_checks_width(spark, tmp_path):
     assert md.load_logistic(spark, str(tmp_path / "m"), 2).weights == [0.0, 1.0, 2.0]
     with pytest.raises(ValueError):
         md.load_logistic(spark, str(tmp_path / "m"), 3)
+
+
+def test_trained_network_beats_zero_weights_and_majority(spark, sf001):
+    model = mj.trained_network(spark, sf001)
+    assert model.w1.shape == (98, 195) and model.w2.shape == (2, 99)
+    train = mj.matrix_rows(spark, sf001, "nn194", ["train"])
+    zero = md.NetworkModel(np.zeros((98, 195)), np.zeros((2, 99)))
+    assert (md.network_objective(train, model, 0.9, False)[0]
+            < md.network_objective(train, zero, 0.9, False)[0])
+    valid = mj.matrix_rows(spark, sf001, "nn194", ["valid"]).toPandas()
+    share = valid.label.mean()
+    acc = md.network_accuracy(mj.matrix_rows(spark, sf001, "nn194", ["valid"]), model)
+    assert acc >= max(share, 1 - share)
