@@ -375,6 +375,18 @@ def greedy_matches(subjects: DataFrame, k: int = 2, spec: DistanceSpec = GREEDY_
                             ["sex", "role", "department_id"], max_block_edges=max_block_edges)
 
 
+def risk_set_greedy_match(spark: SparkSession, table_dir: str, k: int = 2) -> DataFrame:
+    """Greedy 2:1 risk-set matching: each case takes its nearest untaken control among
+    those enrolled strictly after it, with the enrolment gap of every match."""
+    subjects = greedy_subjects(spark, table_dir)
+    check_control_supply(subjects, k)
+    edges = _pair_rows(distance_pairs(subjects, later_control=True))
+    chosen = mt.greedy_assign(edges, "case_id", "control_id", k, F.col("case_id"),
+                              [F.col("distance"), F.col("control_id")],
+                              ["sex", "role", "department_id"])
+    return chosen.select("case_id", "control_id", "round", "distance", "time_gap")
+
+
 def greedy_match(spark: SparkSession, table_dir: str) -> DataFrame:
     """Greedy 2:1 matching of treated to untreated members."""
     return greedy_matches(greedy_subjects(spark, table_dir)).select(

@@ -137,6 +137,19 @@ def model_comparison_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def logistic_test_gain_lift(spark: SparkSession, table_dir: str, groups: int = 10) -> DataFrame:
+    """Decile gain and lift of the fitted logistic model on the test rows: the fitted
+    probabilities are evaluated like any stored score list."""
+    from cohortlab.operators import evaluation as ev
+    model = fitted_logistic(spark, table_dir)
+    test = matrix_rows(spark, table_dir, LOGISTIC, ["test"])
+    scored = test.select("line_id", F.lit("logistic").alias("model"),
+                         F.col("label").alias("engaged"), model.score().alias("p_1"))
+    table = ev.gain_lift(ev.scored_rows(scored), ["model"], groups)
+    return table.select("grp", "n", "events", "cum_n", "cum_events", "cum_pct_response",
+                        "cum_pct_captured", "cum_lift", "gain", "best_cum_lift")
+
+
 def curve_models(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame, dict]:
     """Training prefixes tagged by size, validation rows, and the fitted model per size."""
     train = matrix_rows(spark, table_dir, LOGISTIC, ["train"])

@@ -171,3 +171,19 @@ def test_optimal_blocks_meet_limits(spark, sf001):
     total = cost[cost.sex.isna()].iloc[0]
     assert total.total_distance == pytest.approx(pairs.distance.sum())
     assert total.pairs == len(pairs)
+
+
+def test_risk_set_greedy_equals_loop(spark, sf001):
+    edges = run_sql(sf001, mm.RISK_SET_PAIRS_SQL)
+    want = sequential(edges, 2, lambda e: (e.distance, e.control_id))
+    got = mm.risk_set_greedy_match(spark, sf001).toPandas()
+    assert {(r.case_id, r.control_id, r.round) for r in got.itertuples()} == want
+    assert (got.time_gap > 0).all()
+
+
+def test_logistic_test_gain_lift_counts(spark, sf001):
+    from cohortlab.plans import model_jobs as mj
+    t = mj.logistic_test_gain_lift(spark, sf001).toPandas().sort_values("grp")
+    test = mj.matrix_rows(spark, sf001, "lr97", ["test"]).toPandas()
+    assert t.n.sum() == len(test) and t.events.sum() == test.label.sum()
+    assert t.cum_pct_captured.iloc[-1] == pytest.approx(100.0)
