@@ -275,7 +275,7 @@ def exact_rank_sum_test(long: DataFrame, keys: list[str], group_col: str, small_
         T.StructField("n", T.LongType()), T.StructField("w", T.DoubleType()),
         T.StructField("p_one", T.DoubleType()), T.StructField("p_two", T.DoubleType())])
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         r, flag = [], []
         for mr, c, cs in zip(pdf["midrank"], pdf["_c"], pdf["_cs"]):
             r += [float(mr)] * int(c)

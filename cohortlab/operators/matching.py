@@ -247,7 +247,7 @@ def greedy_assign(edges: DataFrame, case_col: str, control_col: str, k: int,
     out_schema = T.StructType(small_flat.schema.fields + [T.StructField("round", T.IntegerType())])
     pnames = [f"_p{i}" for i in range(len(preference))]
 
-    def run_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run_block(pdf):
         pdf = pdf.copy()
         pdf["_pref"] = list(zip(*[pdf[c] for c in pnames])) if pnames else 0
         res = _sequential_greedy(pdf, k).drop(columns=["_pref"])
@@ -386,7 +386,7 @@ def optimal_match(edges: DataFrame, case_col: str, control_col: str, dist_col: s
         T.StructField("total_distance", T.DoubleType())])
     ratio, fixed = total_ratio, total
 
-    def solve(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def solve(key, pdf):
         case_ids = sorted(pdf["_case"].unique().tolist())
         ctrl_ids = sorted(pdf["_ctrl"].unique().tolist())
         ci = {c: i for i, c in enumerate(case_ids)}
