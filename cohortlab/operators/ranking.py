@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.columns import string_sort_key
 
-_MAX_BUCKETS = 128
+# Upper bound on range buckets per prefix sum; the default follows the shuffle partitions,
+# so a group of any size is cut into pieces of roughly one partition each.
+_MAX_BUCKETS = 1024
 
 
 def _default_buckets(df: DataFrame) -> int:
