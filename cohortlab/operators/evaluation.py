@@ -159,11 +159,21 @@ def gain_lift(scored: DataFrame, by: list[str], groups: int = 20, score: str = "
     return out
 
 
-def gain_lift_curves(table: DataFrame, by: list[str], groups: int) -> DataFrame:
+def gain_lift_curves(table: DataFrame, by: list[str], groups: int, x_axis: str = "depth"
+                     ) -> DataFrame:
     """Chart series: one row per metric and group with model, random and best values.
 
-    ``x`` is the depth ``100 * grp / G``.
+    ``x`` is the depth ``100 * grp / G`` (default), the group number (``group``) or
+    the upper percentile ``100 - 100 * (grp - 1) / G`` (``percentile``).
     """
+    if x_axis == "depth":
+        x = 100.0 * F.col("grp") / F.lit(groups)
+    elif x_axis == "group":
+        x = F.col("grp").cast("double")
+    elif x_axis == "percentile":
+        x = 100.0 - 100.0 * (F.col("grp") - 1) / F.lit(groups)
+    else:
+        raise ValueError("x_axis must be depth, group or percentile")
     series = [
         ("pct_response", F.col("pct_response"), F.col("base_pct_response"), F.col("best_pct_response")),
         ("cum_pct_response", F.col("cum_pct_response"), F.col("base_pct_response"),
@@ -180,7 +190,7 @@ def gain_lift_curves(table: DataFrame, by: list[str], groups: int) -> DataFrame:
     keys = [F.col(b).alias(f"{b}_name" if b in reserved else b) for b in by]
     names = [f"{b}_name" if b in reserved else b for b in by]
     return table.select(
-        *keys, (100.0 * F.col("grp") / F.lit(groups)).alias("x"),
+        *keys, x.alias("x"),
         F.inline(F.array(*structs))).select(*names, "metric", "x", "model", "baseline", "best")
 
 
