@@ -208,7 +208,7 @@ def logistic_diagnosis_curves(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def fixed_network(n_in: int = 194, n_hidden: int = NETWORK_HIDDEN, n_out: int = NETWORK_OUTPUTS
                   ) -> md.NetworkModel:
-    """Deterministic reference weights: W1[u][i] = 0.01((u + 2i) mod 7 - 3) and
+    """Deterministic fixed weights: W1[u][i] = 0.01((u + 2i) mod 7 - 3) and
     W2[k][u] = 0.1((k + u) mod 5 - 2), column 0 the bias."""
     u, i = np.meshgrid(np.arange(n_hidden), np.arange(n_in + 1), indexing="ij")
     w1 = 0.01 * (((u + 2 * i) % 7) - 3)
@@ -225,8 +225,8 @@ def network_loss(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def score_network(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All valid rows scored by the stored reference network: both outputs and class."""
-    path = job_table(spark, table_dir, "models/network_reference")
+    """All valid rows scored by the stored fixed-weight network: both outputs and class."""
+    path = job_table(spark, table_dir, "models/network_fixed")
     md.save_network(spark, fixed_network(), path)
     model = md.load_network(spark, path)
     rows = matrix_rows(spark, table_dir, NETWORK)
