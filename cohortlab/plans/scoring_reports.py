@@ -415,3 +415,29 @@ SELECT cutpoint, item_med, seg,
             ELSE printf('%.1f', item_med) END || '/' || coalesce(seg, '') AS label
 FROM m
 """
+
+ROC_CUTPOINT_REPORT_SQL = f"""
+WITH s AS ({SCORED_ROWS_SQL}),
+t AS (SELECT model, count(*) AS nn, sum(ev) AS ee FROM s GROUP BY model),
+v AS (SELECT model, p_1, count(*) AS n, sum(ev) AS e FROM s GROUP BY model, p_1),
+c AS (SELECT model, p_1 AS cutpoint, sum(e) OVER w AS tp, sum(n - e) OVER w AS fp FROM v
+      WINDOW w AS (PARTITION BY model ORDER BY p_1 DESC)),
+m AS (SELECT c.model, cutpoint, tp / ee AS se, 1 - fp / (nn - ee) AS sp, (tp + (nn - ee - fp)) / nn AS correct,
+             ee / nn AS p FROM c JOIN t USING (model)),
+x AS (SELECT model, cutpoint, se, sp, correct, sqrt((1 - se) ^ 2 + (1 - sp) ^ 2) AS distance,
+             se + sp - 1 AS youden, abs(se - sp) AS sens_spec_gap, p * se + (1 - p) * sp AS efficiency,
+             se - (1 - sp) * (1 - p) / p AS cost, p * (1 - se) + (1 - p) * (1 - sp) AS mct FROM m),
+l AS (SELECT model, cutpoint, se, sp, 'correct' AS criterion, correct AS value, 1 AS hi FROM x
+      UNION ALL SELECT model, cutpoint, se, sp, 'distance', distance, 0 FROM x
+      UNION ALL SELECT model, cutpoint, se, sp, 'youden', youden, 1 FROM x
+      UNION ALL SELECT model, cutpoint, se, sp, 'sens_spec_gap', sens_spec_gap, 0 FROM x
+      UNION ALL SELECT model, cutpoint, se, sp, 'efficiency', efficiency, 1 FROM x
+      UNION ALL SELECT model, cutpoint, se, sp, 'cost', cost, 1 FROM x
+      UNION ALL SELECT model, cutpoint, se, sp, 'mct', mct, 0 FROM x),
+b AS (SELECT model, criterion, max(value) AS mx, min(value) AS mn FROM l WHERE value IS NOT NULL
+      AND NOT isnan(value) GROUP BY 1, 2)
+SELECT l.model, l.criterion, CAST(l.cutpoint AS DOUBLE) AS cutpoint, l.value, l.se AS sensitivity,
+       l.sp AS specificity
+FROM l JOIN b USING (model, criterion)
+WHERE (l.hi = 1 AND l.value >= b.mx - 1e-12) OR (l.hi = 0 AND l.value <= b.mn + 1e-12)
+"""

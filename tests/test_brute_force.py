@@ -187,3 +187,22 @@ def test_logistic_test_gain_lift_counts(spark, sf001):
     test = mj.matrix_rows(spark, sf001, "lr97", ["test"]).toPandas()
     assert t.n.sum() == len(test) and t.events.sum() == test.label.sum()
     assert t.cum_pct_captured.iloc[-1] == pytest.approx(100.0)
+
+
+def test_approximate_deciles_within_tolerance(spark, sf001):
+    s = run_sql(sf001, sr.SCORED_ROWS_SQL)
+    got = sr.approx_gain_lift_deciles(spark, sf001).toPandas()
+    for model, g in s.groupby("model"):
+        n = len(g)
+        desc = sorted(g.p_1, reverse=True)
+        bounds = [desc[max(0, k * n // 10 - 1)] for k in range(1, 10)]
+        exact = []
+        for k in range(1, 11):
+            hi = bounds[k - 2] if k > 1 else float("inf")
+            lo = bounds[k - 1] if k < 10 else float("-inf")
+            exact.append(int(((g.p_1 > lo) & (g.p_1 <= hi)).sum()))
+        mine = got[got.model == model].sort_values("decile").n.tolist()
+        ties = g.p_1.value_counts()
+        slack = 0.002 * n + sum(int(ties.get(b, 0)) for b in bounds)
+        assert sum(mine) == n
+        assert all(abs(a - b) <= slack for a, b in zip(mine, exact))
