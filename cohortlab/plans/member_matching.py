@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import sum_present, upper_trim, whole_years
@@ -78,7 +78,6 @@ def caliper_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Eligible pairs within role, manager and 0.5-year tenure calipers, with the
     preference flag, summed tenure distance and each case's candidate count."""
     pairs = caliper_pairs(caliper_members(spark, table_dir))
-    from pyspark.sql import Window
     return pairs.select(
         F.col("c_member_id").alias("case_id"), F.col("k_member_id").alias("control_id"),
         "prefer", "distance",
@@ -150,7 +149,6 @@ def caliper_match_pairs(spark: SparkSession, table_dir: str, k: int = 3) -> Data
     """Each case's ``k`` best controls after overrides, reuse allowed: preferred
     location first, then distance, then control employee ID. Carries both sides'
     member columns."""
-    from pyspark.sql import Window
     members = caliper_members(spark, table_dir)
     pairs = apply_overrides(caliper_pairs(members), members, clean_overrides(spark, table_dir))
     w = Window.partitionBy("c_employee_id").orderBy(
