@@ -206,3 +206,12 @@ def test_approximate_deciles_within_tolerance(spark, sf001):
         slack = 0.002 * n + sum(int(ties.get(b, 0)) for b in bounds)
         assert sum(mine) == n
         assert all(abs(a - b) <= slack for a, b in zip(mine, exact))
+
+
+def test_proposal_round_path_on_stored_tables(spark, sf001):
+    edges = run_sql(sf001, mm.PAIR_DISTANCES_SQL)
+    want = sequential(edges, 2, lambda e: (e.distance, e.control_id))
+    subjects = mm.greedy_subjects(spark, sf001)
+    got = {(r["case_id"], r["control_id"], r["round"])
+           for r in mm.greedy_matches(subjects, max_block_edges=0).collect()}
+    assert got == want
