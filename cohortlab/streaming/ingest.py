@@ -4,13 +4,14 @@ Both jobs read a folder (or file) of Parquet rows as a stream, so new files
 are picked up incrementally, and keep their progress in a checkpoint folder;
 a stopped job restarted on the same checkpoint continues where it left off.
 
-* :func:`upsert_current_claims` merges each micro-batch into a versioned
-  current-claims table (``foreachBatch``). A batch writes version
-  ``v=<batch id>`` with the latest snapshot per claim among the previous
-  version and the batch, then a commit marker. Readers take the newest
-  committed version, so a batch that is re-run after a failure simply
-  rewrites its own version: nothing is lost or applied twice, and an older
-  snapshot never replaces a newer one.
+* :func:`upsert_current_claims` merges each micro-batch into a bucketed,
+  versioned current-claims table (``foreachBatch``). A batch rewrites only the
+  hash buckets of the claims it carries, keeping the latest snapshot per claim
+  among the bucket's current rows and the batch, then writes a manifest of the
+  current version of every bucket as its commit point. Readers follow the newest
+  manifest, so a batch that is re-run after a failure simply rewrites its own
+  files: nothing is lost or applied twice, and an older snapshot never replaces
+  a newer one.
 * :func:`ingest_claim_lines` cleans claim lines, drops repeated ``line_id``
   values with streaming deduplication state, and appends to a Parquet file
   sink, whose commit log makes every batch land exactly once. There is no
@@ -19,6 +20,8 @@ a stopped job restarted on the same checkpoint continues where it left off.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +29,6 @@ from pyspark.sql import types as T
 from cohortlab.operators.claims import current_claims
 from cohortlab.plans.common import clean_records
 
-COMMIT_MARKER = "_COMMITTED"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -45,57 +47,110 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` that carry a commit marker, ascending."""
-    fs, jroot, jvm = _jvm_fs(spark, root)
-    if not fs.exists(jroot):
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, jpath, jvm = _jvm_fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath, _ = _jvm_fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def committed_manifests(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids under ``root`` whose manifest (the commit point) exists, ascending."""
+    fs, jdir, _ = _jvm_fs(spark, f"{root}/_manifests")
+    if not fs.exists(jdir):
         return []
     out = []
-    for st in fs.listStatus(jroot):
+    for st in fs.listStatus(jdir):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)
-            if fs.exists(marker):
-                out.append(int(name[2:]))
+        if name.endswith(".json"):
+            out.append(int(name[:-5]))
     return sorted(out)
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest committed version of a versioned table (empty when none)."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
+def current_manifest(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+    """Bucket -> batch id holding its current rows, from the newest committed manifest
+    (older than ``before`` when given)."""
+    ids = [b for b in committed_manifests(spark, root) if before is None or b < before]
+    if not ids:
+        return {}
+    text = _read_text(spark, f"{root}/_manifests/{ids[-1]}.json")
+    return {int(k): int(v) for k, v in json.loads(text).items()}
+
+
+def _bucket_paths(root: str, manifest: dict[int, int], buckets=None) -> list[str]:
+    return [f"{root}/batches/v={v}/_b={b}" for b, v in sorted(manifest.items())
+            if buckets is None or b in buckets]
 
 
-def _mark_committed(spark: SparkSession, version_path: str) -> None:
-    fs, jdir, jvm = _jvm_fs(spark, version_path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(jdir, COMMIT_MARKER), True).close()
+def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a bucketed versioned table (empty when nothing is committed)."""
+    paths = _bucket_paths(root, current_manifest(spark, root))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def upsert_current_claims(spark: SparkSession, source: str, schema: T.StructType, target: str,
                           checkpoint: str, columns: list[str], files_per_batch: int = 1,
-                          key: str = "claim_number", ts: str = "load_ts") -> None:
+                          key: str = "claim_number", ts: str = "load_ts",
+                          buckets: int = 256) -> None:
     """Streams snapshots from ``source`` and keeps the latest row per ``key`` at ``target``.
 
-    Runs until everything available has been processed (``availableNow``).
+    The table is split into ``buckets`` hash buckets of the key. A micro-batch
+    rewrites only the buckets it touches: for those, the latest row per key among
+    the bucket's current rows and the batch goes to ``batches/v=<batch id>``; then a
+    manifest naming the current version of every bucket is written, which is the
+    commit point. A re-run of a batch after a failure rewrites its own folder and
+    manifest, so nothing is lost or applied twice. Runs until everything available
+    has been processed (``availableNow``).
     """
     cols = list(dict.fromkeys([key, ts, *columns]))
     out_schema = T.StructType([schema[c] for c in cols])
-    made: list[str] = []
+    bucket_of = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    made: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = current_claims(batch.select(*cols), key, ts)
-        versions = [v for v in committed_versions(spark, target) if v < batch_id]
-        if versions:
-            prev = spark.read.schema(out_schema).parquet(f"{target}/v={versions[-1]}")
-            latest = current_claims(prev.unionByName(latest), key, ts)
-        path = f"{target}/v={batch_id}"
-        latest.select(*cols).write.mode("overwrite").parquet(path)
-        _mark_committed(spark, path)
-        made.append(path)
-        for old in made[:-2]:
-            fs, jold, _ = _jvm_fs(spark, old)
+        latest = current_claims(batch.select(*cols), key, ts).withColumn("_b", bucket_of)
+        touched = sorted(r["_b"] for r in latest.select("_b").distinct().collect())
+        if not touched:
+            return
+        manifest = current_manifest(spark, target, before=batch_id)
+        prev_paths = _bucket_paths(target, manifest, set(touched))
+        if prev_paths:
+            prev = spark.read.schema(out_schema).parquet(*prev_paths).withColumn("_b", bucket_of)
+            latest = current_claims(prev.unionByName(latest.select(*cols, "_b")), key, ts)
+            latest = latest.withColumn("_b", bucket_of)
+        (latest.select(*cols, "_b").repartition("_b").write.mode("overwrite")
+               .partitionBy("_b").parquet(f"{target}/batches/v={batch_id}"))
+        new_manifest = dict(manifest)
+        for b in touched:
+            new_manifest[b] = batch_id
+        _write_text(spark, f"{target}/_manifests/{batch_id}.json",
+                    json.dumps({str(k): v for k, v in sorted(new_manifest.items())}))
+        # Folders written earlier in this run that no bucket points to any more.
+        made.append(batch_id)
+        live = set(new_manifest.values())
+        for old in [v for v in made if v not in live]:
+            fs, jold, _ = _jvm_fs(spark, f"{target}/batches/v={old}")
             fs.delete(jold, True)
             made.remove(old)
 
