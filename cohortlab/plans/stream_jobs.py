@@ -16,11 +16,13 @@ CURRENT_CLAIM_COLUMNS = ["claim_number", "member_id", "load_ts", "claim_status_c
 def claims_snapshot_upsert_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Streams claim snapshots and upserts the latest state of each claim; returns the
     current-claims table after everything available has been applied."""
-    target = job_table(spark, table_dir, "streams/current_claims")
+    # The table and the stream's progress live in one folder, so they are kept or
+    # removed together.
+    root = job_table(spark, table_dir, "streams/current_claims_by_bucket")
+    target = f"{root}/table"
     ingest.upsert_current_claims(
         spark, table_location(table_dir, "claims"), SCHEMAS["claims"], target,
-        job_table(spark, table_dir, "streams/current_claims_checkpoint"),
-        CURRENT_CLAIM_COLUMNS)
+        f"{root}/checkpoint", CURRENT_CLAIM_COLUMNS)
     schema = SCHEMAS["claims"]
     cur = ingest.read_current(spark, target,
                               type(schema)([schema[c] for c in CURRENT_CLAIM_COLUMNS]))
@@ -29,10 +31,11 @@ def claims_snapshot_upsert_stream(spark: SparkSession, table_dir: str) -> DataFr
 
 def claim_lines_incremental_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Streams claim lines into the deduplicated study-period records table; returns it."""
-    target = job_table(spark, table_dir, "streams/claim_records")
+    root = job_table(spark, table_dir, "streams/study_records")
+    target = f"{root}/table"
     ingest.ingest_claim_lines(
         spark, table_location(table_dir, "claim_lines"), SCHEMAS["claim_lines"], target,
-        job_table(spark, table_dir, "streams/claim_records_checkpoint"))
+        f"{root}/checkpoint")
     return spark.read.parquet(target).select(
         "line_id", "cdp_emp_id", "diagnosis_code", "member_sex", "customer_age", "paid_date",
         "period")
