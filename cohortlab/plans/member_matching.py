@@ -490,9 +490,14 @@ def optimal_assignment(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def optimal_match(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Chosen pairs of the variable-ratio optimal match."""
-    return optimal_assignment(spark, table_dir).where(F.col("feasible")).select(
-        "case_id", "control_id", "distance")
+    """Chosen pairs of the variable-ratio optimal match; blocks without a feasible
+    assignment are written to a report table."""
+    path = job_table(spark, table_dir, "optimal_match/assignment")
+    write_table(optimal_assignment(spark, table_dir), path)
+    assign = spark.read.parquet(path)
+    write_table(assign.where(~F.col("feasible")).select(*BLOCK, "cases", "pairs"),
+                job_table(spark, table_dir, "optimal_match/infeasible_blocks"))
+    return assign.where(F.col("feasible")).select("case_id", "control_id", "distance")
 
 
 def block_costs(assign: DataFrame) -> DataFrame:

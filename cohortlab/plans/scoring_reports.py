@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import evaluation as ev
-from cohortlab.session import table_path
+from cohortlab.session import job_table
 from cohortlab.sources.tables import read_distinct, write_table
 
 PRIMARY_MODEL = "resp_logit_v3"
@@ -65,9 +65,9 @@ def gain_lift_report(spark: SparkSession, table_dir: str, groups: int = 20) -> D
     ev.check_label_levels(labelled, "engaged")
     counts = ev.counts_from_labels(labelled, ["model"], "engaged")
     table = ev.gain_lift(None, ["model"], groups, counts=counts)
-    write_table(table, table_path(spark, "gain_lift/table"))
-    stored = spark.read.parquet(table_path(spark, "gain_lift/table"))
-    write_table(ev.gain_lift_curves(stored, ["model"], groups), table_path(spark, "gain_lift/series"))
+    write_table(table, job_table(spark, table_dir, "gain_lift/table"))
+    stored = spark.read.parquet(job_table(spark, table_dir, "gain_lift/table"))
+    write_table(ev.gain_lift_curves(stored, ["model"], groups), job_table(spark, table_dir, "gain_lift/series"))
     return stored.select(*_REPORT_COLUMNS)
 
 
@@ -157,14 +157,14 @@ def roc_cutpoint_report(spark: SparkSession, table_dir: str) -> DataFrame:
     and criterion with their sensitivity and specificity.
     """
     scored = load_scored(spark, table_dir)
-    write_table(ev.roc_table(scored, ["model"]), table_path(spark, "roc/table"))
-    roc = spark.read.parquet(table_path(spark, "roc/table"))
+    write_table(ev.roc_table(scored, ["model"]), job_table(spark, table_dir, "roc/table"))
+    roc = spark.read.parquet(job_table(spark, table_dir, "roc/table"))
     pts = roc.where(~F.col("origin"))
-    write_table(ev.roc_metrics(pts), table_path(spark, "roc/criteria"))
+    write_table(ev.roc_metrics(pts), job_table(spark, table_dir, "roc/criteria"))
     scen = ev.roc_scenarios(pts, SCENARIO_PREVALENCES, SCENARIO_COST_RATIOS)
-    write_table(scen, table_path(spark, "roc/scenarios"))
-    write_table(ev.scenario_cutpoints(scen, ["model"]), table_path(spark, "roc/scenario_cutpoints"))
-    write_table(ev.thin_roc(roc, ["model"]), table_path(spark, "roc/thinned"))
+    write_table(scen, job_table(spark, table_dir, "roc/scenarios"))
+    write_table(ev.scenario_cutpoints(scen, ["model"]), job_table(spark, table_dir, "roc/scenario_cutpoints"))
+    write_table(ev.thin_roc(roc, ["model"]), job_table(spark, table_dir, "roc/thinned"))
     best = ev.optimal_cutpoints(roc, ["model"], keep=["cutpoint", "sensitivity", "specificity"])
     return best.select("model", "criterion", "cutpoint", "value", "sensitivity", "specificity")
 

@@ -18,7 +18,7 @@ def claims_snapshot_upsert_stream(spark: SparkSession, table_dir: str) -> DataFr
     current-claims table after everything available has been applied."""
     # The table and the stream's progress live in one folder, so they are kept or
     # removed together.
-    root = job_table(spark, table_dir, "streams/current_claims_by_bucket")
+    root = job_table(spark, table_dir, "streams/current_claims_bucketed")
     target = f"{root}/table"
     ingest.upsert_current_claims(
         spark, table_location(table_dir, "claims"), SCHEMAS["claims"], target,

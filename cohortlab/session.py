@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,16 +58,6 @@ def output_dir(spark: SparkSession) -> str:
     return root
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Path of an output table under the output root."""
-    return os.path.join(output_dir(spark), name)
-
-
-def fresh_subdir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the output root (for one run's scratch data)."""
-    return os.path.join(output_dir(spark), "_runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 _SHIPPED_CONF = "cohortlab.package.shipped"
 
 

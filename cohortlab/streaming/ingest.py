@@ -86,14 +86,20 @@ def committed_manifests(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def current_manifest(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
-    """Bucket -> batch id holding its current rows, from the newest committed manifest
-    (older than ``before`` when given)."""
+def read_manifest(spark: SparkSession, root: str, before: int | None = None
+                  ) -> tuple[int | None, dict[int, int]]:
+    """(bucket count, bucket -> batch id holding its current rows) from the newest
+    committed manifest, older than ``before`` when given; (None, {}) when none."""
     ids = [b for b in committed_manifests(spark, root) if before is None or b < before]
     if not ids:
-        return {}
-    text = _read_text(spark, f"{root}/_manifests/{ids[-1]}.json")
-    return {int(k): int(v) for k, v in json.loads(text).items()}
+        return None, {}
+    doc = json.loads(_read_text(spark, f"{root}/_manifests/{ids[-1]}.json"))
+    return int(doc["buckets"]), {int(k): int(v) for k, v in doc["versions"].items()}
+
+
+def current_manifest(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+    """Bucket -> batch id holding its current rows (see :func:`read_manifest`)."""
+    return read_manifest(spark, root, before)[1]
 
 
 def _bucket_paths(root: str, manifest: dict[int, int], buckets=None) -> list[str]:
@@ -112,10 +118,12 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 def upsert_current_claims(spark: SparkSession, source: str, schema: T.StructType, target: str,
                           checkpoint: str, columns: list[str], files_per_batch: int = 1,
                           key: str = "claim_number", ts: str = "load_ts",
-                          buckets: int = 256) -> None:
+                          buckets: int | None = None) -> None:
     """Streams snapshots from ``source`` and keeps the latest row per ``key`` at ``target``.
 
-    The table is split into ``buckets`` hash buckets of the key. A micro-batch
+    The table is split into hash buckets of the key: ``buckets`` of them, by default
+    as many as the session's shuffle partitions, fixed for the life of the table
+    (the count is kept in every manifest). A micro-batch
     rewrites only the buckets it touches: for those, the latest row per key among
     the bucket's current rows and the batch goes to ``batches/v=<batch id>``; then a
     manifest naming the current version of every bucket is written, which is the
@@ -125,15 +133,17 @@ def upsert_current_claims(spark: SparkSession, source: str, schema: T.StructType
     """
     cols = list(dict.fromkeys([key, ts, *columns]))
     out_schema = T.StructType([schema[c] for c in cols])
-    bucket_of = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     made: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        stored_buckets, manifest = read_manifest(spark, target, before=batch_id)
+        n_buckets = stored_buckets or buckets or int(
+            spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        bucket_of = F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
         latest = current_claims(batch.select(*cols), key, ts).withColumn("_b", bucket_of)
         touched = sorted(r["_b"] for r in latest.select("_b").distinct().collect())
         if not touched:
             return
-        manifest = current_manifest(spark, target, before=batch_id)
         prev_paths = _bucket_paths(target, manifest, set(touched))
         if prev_paths:
             prev = spark.read.schema(out_schema).parquet(*prev_paths).withColumn("_b", bucket_of)
@@ -145,7 +155,8 @@ def upsert_current_claims(spark: SparkSession, source: str, schema: T.StructType
         for b in touched:
             new_manifest[b] = batch_id
         _write_text(spark, f"{target}/_manifests/{batch_id}.json",
-                    json.dumps({str(k): v for k, v in sorted(new_manifest.items())}))
+                    json.dumps({"buckets": n_buckets,
+                                "versions": {str(k): v for k, v in sorted(new_manifest.items())}}))
         # Folders written earlier in this run that no bucket points to any more.
         made.append(batch_id)
         live = set(new_manifest.values())
