@@ -303,3 +303,33 @@ SELECT 0 AS j, g0 / m AS grad, loss FROM loss
 UNION ALL
 SELECT CAST(g.j AS INTEGER), g.g / loss.m + 0.01 / loss.m, loss.loss FROM g, loss
 """
+
+_NN_ROWS = f"SELECT * FROM ({PARSED_MATRIX_SQL}) WHERE valid AND dataset = 'nn194'"
+
+_NN_OUTPUT_TERMS = """
+x AS (SELECT line_id, 0 AS i, 1.0 AS v FROM t
+      UNION ALL SELECT line_id, r.i, features[r.i] FROM t, range(1, 195) r(i)),
+h AS (SELECT x.line_id, u.u, 1 / (1 + exp(-sum(0.01 * (((u.u + 2 * x.i) % 7) - 3) * x.v))) AS a
+      FROM x, range(0, 98) u(u) GROUP BY 1, 2),
+o AS (SELECT h.line_id, k.k, 0.1 * ((k.k % 5) - 2) + sum(0.1 * (((k.k + h.u + 1) % 5) - 2) * h.a) AS z
+      FROM h, range(0, 2) k(k) GROUP BY 1, 2)
+"""
+
+FIXED_NETWORK_SCORES_SQL = f"""
+WITH t AS ({_NN_ROWS}),
+{_NN_OUTPUT_TERMS}
+SELECT t.line_id, t.split, t.item_id, t.label, 1 / (1 + exp(-o1.z)) AS out1, 1 / (1 + exp(-o2.z)) AS out2,
+       CAST(CASE WHEN o1.z >= o2.z THEN 0 ELSE 1 END AS INTEGER) AS predicted
+FROM t JOIN o o1 ON o1.line_id = t.line_id AND o1.k = 0 JOIN o o2 ON o2.line_id = t.line_id AND o2.k = 1
+"""
+
+FIXED_NETWORK_LOSS_SQL = f"""
+WITH t AS (SELECT * FROM ({_NN_ROWS}) WHERE split = 'train'),
+{_NN_OUTPUT_TERMS},
+ce AS (SELECT sum(greatest(o.z, 0) + ln(1 + exp(-abs(o.z))) - CASE WHEN o.k = t.label THEN o.z ELSE 0 END) AS s
+       FROM o JOIN t USING (line_id)),
+pen AS (SELECT (SELECT sum((0.01 * (((u + 2 * i) % 7) - 3)) ^ 2) FROM range(0, 98) a(u), range(1, 195) b(i))
+             + (SELECT sum((0.1 * (((k + j) % 5) - 2)) ^ 2) FROM range(0, 2) a(k), range(1, 99) b(j)) AS w2),
+m AS (SELECT count(*) AS m FROM t)
+SELECT CAST(m AS BIGINT) AS m, s / m + 0.9 / (2 * m) * w2 AS loss FROM ce, pen, m
+"""
