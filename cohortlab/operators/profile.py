@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,21 +116,22 @@ def frequency(df: DataFrame, col: str, by: list[str] | None = None) -> DataFrame
 def crosstab(df: DataFrame, row: Column, col: Column) -> DataFrame:
     """Two-way counts with cell, row and column percents; rows with a null side excluded.
 
-    The cell table has one row per combination present, so the margins are
-    computed with windows over it (it is as small as the number of cells).
+    The margins are aggregates of the cell table joined back to it (the grand total
+    is one row), so no step gathers the whole table in one task.
     """
     cells = (df.select(row.alias("row_value"), col.alias("col_value"))
                .where(F.col("row_value").isNotNull() & F.col("col_value").isNotNull())
                .groupBy("row_value", "col_value").agg(F.count(F.lit(1)).alias("count")))
-    tot = Window.partitionBy()
-    rw = Window.partitionBy("row_value")
-    cw = Window.partitionBy("col_value")
+    total = cells.agg(F.sum("count").alias("_tot"))
+    rows = cells.groupBy("row_value").agg(F.sum("count").alias("_rt"))
+    cols = cells.groupBy("col_value").agg(F.sum("count").alias("_ct"))
+    j = cells.join(rows, "row_value").join(cols, "col_value").crossJoin(F.broadcast(total))
     c = F.col("count").cast("double")
-    return cells.select(
+    return j.select(
         "row_value", "col_value", F.col("count").cast("long"),
-        (100.0 * c / F.sum("count").over(tot)).alias("percent"),
-        (100.0 * c / F.sum("count").over(rw)).alias("row_percent"),
-        (100.0 * c / F.sum("count").over(cw)).alias("col_percent"))
+        (100.0 * c / F.col("_tot")).alias("percent"),
+        (100.0 * c / F.col("_rt")).alias("row_percent"),
+        (100.0 * c / F.col("_ct")).alias("col_percent"))
 
 
 def to_long(df: DataFrame, ids: list[str], cols: list[str], name: str = "variable",

@@ -204,18 +204,27 @@ def count_distinct(df: DataFrame, by: Sequence[str], keys: Mapping[str, Sequence
 
 
 def crosstab3(df: DataFrame, strata: Column, row: Column, col: Column) -> DataFrame:
-    """Three-way counts with cell, row and column percents within each stratum."""
+    """Three-way counts with cell, row and column percents within each stratum (a null
+    stratum is a value); margins are aggregates joined back to the cells."""
     cells = (df.select(strata.alias("stratum"), row.alias("row_value"), col.alias("col_value"))
                .where(F.col("row_value").isNotNull() & F.col("col_value").isNotNull())
                .groupBy("stratum", "row_value", "col_value").agg(F.count(F.lit(1)).alias("count")))
-    s = Window.partitionBy("stratum")
-    r = Window.partitionBy("stratum", "row_value")
-    c = Window.partitionBy("stratum", "col_value")
+    s_tot = cells.groupBy("stratum").agg(F.sum("count").alias("_st"))
+    r_tot = cells.groupBy("stratum", "row_value").agg(F.sum("count").alias("_rt"))
+    c_tot = cells.groupBy("stratum", "col_value").agg(F.sum("count").alias("_ct"))
+    def attach(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                         *[c for c in right.columns if c not in keys])
+        cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+        return left.join(r, cond).drop(*[f"_k_{k}" for k in keys])
+
+    j = attach(attach(attach(cells, s_tot, ["stratum"]), r_tot, ["stratum", "row_value"]),
+               c_tot, ["stratum", "col_value"])
     n = F.col("count").cast("double")
-    return cells.select("stratum", "row_value", "col_value", F.col("count").cast("long"),
-                        (100.0 * n / F.sum("count").over(s)).alias("percent"),
-                        (100.0 * n / F.sum("count").over(r)).alias("row_percent"),
-                        (100.0 * n / F.sum("count").over(c)).alias("col_percent"))
+    return j.select("stratum", "row_value", "col_value", F.col("count").cast("long"),
+                    (100.0 * n / F.col("_st")).alias("percent"),
+                    (100.0 * n / F.col("_rt")).alias("row_percent"),
+                    (100.0 * n / F.col("_ct")).alias("col_percent"))
 
 
 def read_matrix_text(spark: SparkSession, path: str, width: int, sep: str = ",") -> DataFrame:

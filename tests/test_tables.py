@@ -84,3 +84,14 @@ def test_quantile_groups_and_theta_join(spark):
     assert [(r["i"], r["j"]) for r in out] == [(1, 7)]
     with pytest.raises(ValueError):
         tb.theta_join(a, b, [], a["t"] > b["u"])
+
+
+def test_crosstab3_percents(spark):
+    rows = [("s", "a", "x"), ("s", "a", "y"), ("s", "b", "x"), (None, "a", "x"), (None, "a", "x")]
+    df = spark.createDataFrame(rows, "s string, r string, c string")
+    out = {(r["stratum"], r["row_value"], r["col_value"]): r
+           for r in tb.crosstab3(df, F.col("s"), F.col("r"), F.col("c")).collect()}
+    cell = out[("s", "a", "x")]
+    assert cell["count"] == 1 and cell["percent"] == pytest.approx(100 / 3)
+    assert cell["row_percent"] == pytest.approx(50.0) and cell["col_percent"] == pytest.approx(50.0)
+    assert out[(None, "a", "x")]["percent"] == 100.0
