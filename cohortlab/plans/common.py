@@ -21,6 +21,22 @@ def period_of(date: Column) -> Column:
     return out
 
 
+def in_study_periods(date: Column) -> Column:
+    """True when ``date`` lies in a study period: a plain range test that Parquet
+    scans can use to skip row groups."""
+    cond = None
+    for lo, hi in PERIODS.values():
+        c = (date >= F.lit(lo).cast("date")) & (date <= F.lit(hi).cast("date"))
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def usable_diagnosis(code: Column) -> Column:
+    """A diagnosis code that is present, not blank and not the junk value 0."""
+    d = F.upper(F.trim(code))
+    return d.isNotNull() & (d != "") & (d != "0")
+
+
 def current_claim_rows(spark: SparkSession, table_dir: str,
                        columns: list[str] | None = None) -> DataFrame:
     """Latest snapshot of each claim (columns: claim_number, load_ts and ``columns``)."""
@@ -52,7 +68,17 @@ def clean_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 RECORD_SOURCE_COLUMNS = ["cdp_emp_id", "diagnosis_code", "member_sex", "customer_age", "paid_date"]
 
 
+def study_lines(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct claim lines inside the study periods with a usable diagnosis.
+
+    Rows equal in line_id are copies, so the filters run on the scan, before the
+    repeats are removed: the date range reaches the Parquet reader and only the
+    study-period rows are shuffled.
+    """
+    where = in_study_periods(F.col("paid_date")) & usable_diagnosis(F.col("diagnosis_code"))
+    return read_distinct(spark, table_dir, "claim_lines", columns, where)
+
+
 def study_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct claim lines of the study periods, as used for record matching."""
-    lines = read_distinct(spark, table_dir, "claim_lines", ["line_id", *RECORD_SOURCE_COLUMNS])
-    return clean_records(lines)
+    return clean_records(study_lines(spark, table_dir, ["line_id", *RECORD_SOURCE_COLUMNS]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import profile
 from cohortlab.operators import claims as cl
 from cohortlab.operators.ranking import with_midranks, value_counts
-from cohortlab.plans.common import current_claim_rows, period_of
+from cohortlab.plans.common import current_claim_rows, in_study_periods, period_of
 from cohortlab.sources.tables import read_distinct, read_table
 
 TENURES = ["role_tenure_yrs", "band_tenure_yrs", "dept_tenure_yrs"]
@@ -95,9 +95,9 @@ def standardized_covariates(spark: SparkSession, table_dir: str) -> DataFrame:
 def claim_lines_period_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows and distinct employees, claims and employee-diagnosis pairs per study period."""
     lines = read_distinct(spark, table_dir, "claim_lines",
-                          ["cdp_emp_id", "claim_number", "diagnosis_code", "paid_date"])
-    lines = lines.withColumn("period", period_of(F.col("paid_date"))) \
-                 .where(F.col("period").isNotNull())
+                          ["cdp_emp_id", "claim_number", "diagnosis_code", "paid_date"],
+                          in_study_periods(F.col("paid_date")))
+    lines = lines.withColumn("period", period_of(F.col("paid_date")))
     emp = F.trim("cdp_emp_id")
     diag = F.upper(F.trim("diagnosis_code"))
     return lines.groupBy("period").agg(

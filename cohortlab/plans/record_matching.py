@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from cohortlab.operators import claims as cl
 from cohortlab.operators import matching as mt
 from cohortlab.plans.common import (
-    RECORD_SOURCE_COLUMNS, clean_records, prepared_current_claims,
+    RECORD_SOURCE_COLUMNS, clean_records, prepared_current_claims, study_lines,
 )
 from cohortlab.plans.member_matching import caliper_match_pairs, roster
 from cohortlab.session import job_table, materialize
-from cohortlab.sources.tables import read_distinct, write_table
+from cohortlab.sources.tables import write_table
 
 AGE_LIMIT = 5
 DAY_LIMIT = 10
@@ -36,8 +36,7 @@ def roster_records(spark: SparkSession, table_dir: str, extra: list[str] | None
                    ) -> DataFrame:
     """Study-period claim records of rostered employees, once per set of the employee."""
     extra = extra or []
-    lines = read_distinct(spark, table_dir, "claim_lines",
-                          ["line_id", *RECORD_SOURCE_COLUMNS, *extra])
+    lines = study_lines(spark, table_dir, ["line_id", *RECORD_SOURCE_COLUMNS, *extra])
     recs = clean_records(lines, extra)
     ros = materialize(study_roster(spark, table_dir))
     return materialize(recs.join(ros, recs["cdp_emp_id"] == ros["employee_id"]).drop("employee_id"))
