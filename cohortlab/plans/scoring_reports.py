@@ -23,8 +23,13 @@ SCENARIO_COST_RATIOS = [0.5, 1.0, 2.0]
 
 def load_scored(spark: SparkSession, table_dir: str, model: str | None = None,
                 columns: tuple[str, ...] = ("model", "p_1", "engaged")) -> DataFrame:
-    """Deduplicated score rows with a score, optionally of one model, plus ``_event``."""
-    where = F.col("model") == model if model is not None else None
+    """Deduplicated score rows with a score, optionally of one model, plus ``_event``.
+
+    Rows equal in item_id and model are copies, so the model and score filters run
+    on the scan, before the repeats are removed."""
+    where = F.col("p_1").isNotNull()
+    if model is not None:
+        where = where & (F.col("model") == model)
     df = read_distinct(spark, table_dir, "scores", ["item_id", *columns], where)
     return ev.scored_rows(df)
 
