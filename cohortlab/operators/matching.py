@@ -15,9 +15,9 @@ Scale notes
   deferred-acceptance proposal rounds as plain DataFrame jobs, which give
   exactly the sequential result (all controls rank proposers by the same
   priority, so the stable outcome is the serial one).
-* Optimal assignment solves a min-cost flow per block in a Python task. A
-  block larger than ``max_block_edges`` raises an error instead of running out
-  of memory.
+* Optimal assignment solves a min-cost flow per block in a Python task
+  (primal-dual with blocking flows). A block larger than ``max_block_edges``
+  raises an error instead of running for hours or out of memory.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ from cohortlab.operators.ranking import group_key, row_positions
 from cohortlab.session import checkpoint_dir, materialize, ship_package
 
 DEFAULT_MAX_BLOCK_EDGES = 2_000_000
+# Largest block the per-block min-cost flow takes on (about a minute of one Python task).
+DEFAULT_MAX_OPTIMAL_BLOCK_EDGES = 250_000
 DEFAULT_MAX_PROPOSAL_ITERATIONS = 10_000
 
 
@@ -274,9 +276,12 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
     """Min-cost flow: exactly ``total`` pairs, each case ``min..max`` controls, each
     control at most once, least summed cost.
 
-    ``arcs`` are (case index, control index, cost). Successive shortest paths with
-    Dijkstra on reduced costs; the lower bound is enforced by a large bonus on
-    each case's first ``min_per_case`` units. Returns (feasible, chosen arcs, cost).
+    ``arcs`` are (case index, control index, cost). Primal-dual min-cost flow: each
+    phase runs Dijkstra on reduced costs to update the node potentials, then pushes
+    a blocking flow along every shortest augmenting path at once (Dinic on the
+    zero-reduced-cost arcs), so far fewer shortest-path runs are needed than units
+    of flow. The lower bound is enforced by a large bonus on each case's first
+    ``min_per_case`` units. Returns (feasible, chosen arcs, cost).
     """
     n, m = len(cases), len(controls)
     big = sum(abs(c) for _, _, c in arcs) + 1.0
@@ -315,9 +320,11 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
     pot[snk] = min(reach) if reach else 0.0
     flow = 0
     target = min(total, n * max_per_case)
+    eps = 1e-9 * max(1.0, big)
     while flow < target:
+        # Phase: shortest distances on reduced costs, then potentials updated so that
+        # every shortest augmenting path uses only zero-reduced-cost arcs.
         dist = [inf] * V
-        prev = [-1] * V
         dist[src] = 0.0
         heap = [(0.0, src)]
         while heap:
@@ -329,22 +336,56 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
                     continue
                 v = to[eid]
                 nd = d + cost[eid] + pot[u] - pot[v]
-                if nd < dist[v] - 1e-9:
+                if nd < dist[v] - 1e-12:
                     dist[v] = nd
-                    prev[v] = eid
                     heapq.heappush(heap, (nd, v))
         if dist[snk] == inf:
             break
+        dt = dist[snk]
         for v in range(V):
-            if dist[v] < inf:
-                pot[v] += dist[v]
-        v = snk
-        while v != src:
-            eid = prev[v]
-            cap[eid] -= 1
-            cap[eid ^ 1] += 1
-            v = to[eid ^ 1]
-        flow += 1
+            pot[v] += min(dist[v], dt)
+        # Blocking flows (Dinic) on the admissible arcs until no shortest path is left.
+        while flow < target:
+            level = [-1] * V
+            level[src] = 0
+            queue = [src]
+            for u in queue:
+                for eid in adj[u]:
+                    v = to[eid]
+                    if cap[eid] > 0 and level[v] < 0 and abs(cost[eid] + pot[u] - pot[v]) <= eps:
+                        level[v] = level[u] + 1
+                        queue.append(v)
+            if level[snk] < 0:
+                break
+            nxt = [0] * V
+            while flow < target:
+                path, u = [], src
+                while u != snk:
+                    lst = adj[u]
+                    while nxt[u] < len(lst):
+                        eid = lst[nxt[u]]
+                        v = to[eid]
+                        if (cap[eid] > 0 and level[v] == level[u] + 1
+                                and abs(cost[eid] + pot[u] - pot[v]) <= eps):
+                            break
+                        nxt[u] += 1
+                    if nxt[u] == len(lst):
+                        if u == src:
+                            break
+                        level[u] = -1
+                        eid = path.pop()
+                        u = to[eid ^ 1]
+                        nxt[u] += 1
+                        continue
+                    eid = lst[nxt[u]]
+                    path.append(eid)
+                    u = to[eid]
+                if u != snk:
+                    break
+                for eid in path:
+                    cap[eid] -= 1
+                    cap[eid ^ 1] += 1
+                flow += 1
     chosen = [(ci, ki, c) for (ci, ki, c), eid in zip(arcs, arc_ids) if cap[eid] == 0]
     per_case = [0] * n
     for ci, _, _ in chosen:
@@ -356,7 +397,7 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
 def optimal_match(edges: DataFrame, case_col: str, control_col: str, dist_col: str,
                   block: list[str], min_per_case: int, max_per_case: int,
                   total_ratio: float | None = None, total: int | None = None,
-                  max_block_edges: int = DEFAULT_MAX_BLOCK_EDGES) -> DataFrame:
+                  max_block_edges: int = DEFAULT_MAX_OPTIMAL_BLOCK_EDGES) -> DataFrame:
     """Variable-ratio optimal matching within each block.
 
     In each block, ``n`` is the number of cases with an edge and the number of

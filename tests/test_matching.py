@@ -145,3 +145,33 @@ def test_optimal_cost_not_above_greedy_for_same_counts(spark):
     arcs = [(CASES.index(a), ctrls.index(b), d) for a, b, d in edges]
     _, _, ocost = mt.min_cost_assignment(CASES, ctrls, arcs, 2, 2, 14)
     assert gcost == 75 and ocost == 71 and ocost <= gcost
+
+
+def exhaustive_optimum(n, m, arcs, lo, hi, total):
+    """Least cost over every way of giving each control to at most one case."""
+    cost = {(c, k): d for c, k, d in arcs}
+    best = None
+    for choice in itertools.product(range(-1, n), repeat=m):
+        pairs = [(c, k) for k, c in enumerate(choice) if c >= 0]
+        if len(pairs) != total or any((c, k) not in cost for c, k in pairs):
+            continue
+        per = [sum(1 for c, _ in pairs if c == i) for i in range(n)]
+        if any(x < lo or x > hi for x in per):
+            continue
+        val = sum(cost[p] for p in pairs)
+        best = val if best is None else min(best, val)
+    return best
+
+
+@pytest.mark.parametrize("seed", range(25))
+def test_min_cost_assignment_equals_exhaustive_search(seed):
+    rnd = random.Random(seed)
+    n, m = rnd.randint(1, 3), rnd.randint(1, 5)
+    arcs = [(c, k, float(rnd.randint(0, 4))) for c in range(n) for k in range(m) if rnd.random() < 0.7]
+    lo, hi = rnd.choice([(0, 1), (1, 1), (1, 2), (2, 2)])
+    total = rnd.randint(1, n * hi)
+    ok, chosen, cost = mt.min_cost_assignment(list(range(n)), list(range(m)), arcs, lo, hi, total)
+    best = exhaustive_optimum(n, m, arcs, lo, hi, total)
+    assert ok == (best is not None)
+    if ok:
+        assert cost == best and len(chosen) == total
