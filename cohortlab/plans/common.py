@@ -45,9 +45,18 @@ def current_claim_rows(spark: SparkSession, table_dir: str,
     return cl.current_claims(read_table(spark, table_dir, "claims", cols))
 
 
+# Columns the claim metrics and outcome reports read; the rest of the claims table is
+# never scanned by them.
+CLAIM_METRIC_COLUMNS = [
+    "member_id", *cl.CLAIM_DATES, "rec_to_dec_days", "decisions", "product_group_cd",
+    "claim_status_code", "status_reason_cd", "financial_arrangement_cd", "paid_to_date_amt",
+    "study_group", "compensation_amt", "payroll_frequency_cd", "birth_dt",
+]
+
+
 def prepared_current_claims(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current claims with repaired dates and every claim metric."""
-    return cl.prepared_claims(current_claim_rows(spark, table_dir))
+    return cl.prepared_claims(current_claim_rows(spark, table_dir, CLAIM_METRIC_COLUMNS))
 
 
 def clean_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
