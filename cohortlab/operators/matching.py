@@ -153,14 +153,14 @@ def arm_counts(df: DataFrame, arm_col: str, keys: list[str], arms: Sequence[int]
 
 # --------------------------------------------------------------------------- greedy assignment
 
-def _sequential_greedy(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+def _sequential_greedy(pdf: pd.DataFrame, k: int, order: list[str]) -> pd.DataFrame:
     """The sequential loop on one block: rounds 1..k, cases in ``_case_ord`` order, each
-    taking its first untaken control in ``_pref`` order. Returns the chosen edge rows
-    with ``round``.
+    taking its first untaken control in ``order`` (columns, smallest first). Returns
+    the chosen edge rows with ``round``.
     """
     if pdf.empty:
         return pdf.assign(round=pd.Series(dtype="int32")).iloc[0:0]
-    pdf = pdf.sort_values(["_case_ord", "_pref"], kind="mergesort").reset_index(drop=True)
+    pdf = pdf.sort_values(["_case_ord", *order], kind="mergesort").reset_index(drop=True)
     case_vals = pdf["_case_ord"].to_numpy()
     ctrl = pdf["_ctrl"].to_numpy()
     starts = np.flatnonzero(np.r_[True, case_vals[1:] != case_vals[:-1]])
@@ -250,9 +250,7 @@ def greedy_assign(edges: DataFrame, case_col: str, control_col: str, k: int,
     pnames = [f"_p{i}" for i in range(len(preference))]
 
     def run_block(pdf):
-        pdf = pdf.copy()
-        pdf["_pref"] = list(zip(*[pdf[c] for c in pnames])) if pnames else 0
-        res = _sequential_greedy(pdf, k).drop(columns=["_pref"])
+        res = _sequential_greedy(pdf, k, pnames)
         return res[[f.name for f in out_schema.fields]]
 
     by_block = small_flat.groupBy(*group_cols).applyInPandas(run_block, out_schema)
