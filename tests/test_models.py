@@ -117,3 +117,23 @@ def test_trained_network_beats_zero_weights_and_majority(spark, sf001):
     share = valid.label.mean()
     acc = md.network_accuracy(mj.matrix_rows(spark, sf001, "nn194", ["valid"]), model)
     assert acc >= max(share, 1 - share)
+
+
+def test_scoring_and_split_comparison_match_numpy(spark, sf001):
+    model = mj.stored_logistic(spark, sf001)
+    w = np.asarray(model.weights)
+    rows = mj.matrix_rows(spark, sf001, "lr97").toPandas()
+    X = np.column_stack([np.ones(len(rows)), np.stack(rows.features.to_numpy())])
+    z = X @ w
+    p = 1 / (1 + np.exp(-z))
+    rows["p"], rows["pred"] = p, (p >= 0.5).astype(int)
+    rows["ll"] = np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - rows.label * z
+    got = {r["split"]: r for r in mj.compare_splits(spark, sf001).collect()}
+    for split, g in rows.groupby("split"):
+        assert got[split]["n"] == len(g)
+        assert got[split]["log_loss"] == pytest.approx(g.ll.mean(), rel=1e-9)
+        assert got[split]["accuracy"] == pytest.approx(100 * (g.pred == g.label).mean())
+    scored = mj.score_logistic(spark, sf001).toPandas().set_index("line_id")
+    ref = rows.set_index("line_id").loc[scored.index]
+    assert np.allclose(scored.probability, ref.p, rtol=1e-9)
+    assert (scored.predicted == ref.pred).all()
