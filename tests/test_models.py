@@ -137,3 +137,24 @@ def test_scoring_and_split_comparison_match_numpy(spark, sf001):
     ref = rows.set_index("line_id").loc[scored.index]
     assert np.allclose(scored.probability, ref.p, rtol=1e-9)
     assert (scored.predicted == ref.pred).all()
+
+
+def test_learning_curve_matches_numpy_prefix_fits(spark, sf001):
+    train = mj.matrix_rows(spark, sf001, "lr97", ["train"]).toPandas().sort_values("line_id")
+    valid = mj.matrix_rows(spark, sf001, "lr97", ["valid"]).toPandas()
+    curve = {r["size"]: r for r in mj.learning_curve_loss(spark, sf001).collect()}
+    Xv = np.column_stack([np.ones(len(valid)), np.stack(valid.features.to_numpy())])
+
+    def mean_loss(A, y, w):
+        z = A @ w
+        return float(np.mean(np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - y * z))
+
+    for s in (10, 50, len(train)):
+        if s not in curve:
+            continue
+        X = np.stack(train.features.to_numpy()[:s])
+        y = train.label.to_numpy()[:s].astype(float)
+        w = numpy_ridge_newton(X, y, 1.0, iters=100)
+        A = np.column_stack([np.ones(s), X])
+        assert curve[s]["train_loss"] == pytest.approx(mean_loss(A, y, w), abs=1e-6)
+        assert curve[s]["valid_loss"] == pytest.approx(mean_loss(Xv, valid.label.to_numpy(), w), abs=1e-6)
