@@ -215,3 +215,30 @@ def test_proposal_round_path_on_stored_tables(spark, sf001):
     got = {(r["case_id"], r["control_id"], r["round"])
            for r in mm.greedy_matches(subjects, max_block_edges=0).collect()}
     assert got == want
+
+
+def _pct(xs, num, den):
+    xs = sorted(xs)
+    n = len(xs)
+    j = (n * num) // den
+    return (xs[j - 1] + xs[j]) / 2 if (n * num) % den == 0 else xs[j]
+
+
+def test_greedy_summaries_against_detail(spark, sf001):
+    detail = mm.greedy_match_detail(spark, sf001).toPandas()
+    by_round = {(r["round"], r["variable"]): r for r in mm.match_summary_by_round(spark, sf001).collect()}
+    for (rnd, g) in detail.groupby("round"):
+        for v in ("distance", "diff_age", "absdiff_band"):
+            r = by_round[(rnd, v)]
+            xs = g[v].astype(float).tolist()
+            assert r["n"] == len(xs) and r["mean"] == pytest.approx(sum(xs) / len(xs))
+            assert r["p25"] == pytest.approx(_pct(xs, 1, 4)) and r["median"] == pytest.approx(_pct(xs, 1, 2))
+            assert r["p75"] == pytest.approx(_pct(xs, 3, 4)) and r["max"] == pytest.approx(max(xs))
+    per_case = detail.groupby("case_id").agg(n_controls=("control_id", "size"),
+                                             case_age=("case_age", "first"),
+                                             mean_age=("control_age", "mean"))
+    age_diff = (per_case.case_age - per_case.mean_age).tolist()
+    by_case = {r["variable"]: r for r in mm.match_summary_by_case(spark, sf001).collect()}
+    assert by_case["age_diff"]["n"] == len(age_diff)
+    assert by_case["age_diff"]["median"] == pytest.approx(_pct(age_diff, 1, 2))
+    assert by_case["n_controls"]["max"] == per_case.n_controls.max()
