@@ -242,3 +242,22 @@ def test_greedy_summaries_against_detail(spark, sf001):
     assert by_case["age_diff"]["n"] == len(age_diff)
     assert by_case["age_diff"]["median"] == pytest.approx(_pct(age_diff, 1, 2))
     assert by_case["n_controls"]["max"] == per_case.n_controls.max()
+
+
+def test_location_tests_against_python(spark, sf001):
+    gaps = run_sql(sf001, f"""
+        WITH p AS ({mm.CALIPER_TOP3_PAIRS_SQL})
+        SELECT c.role_tenure_yrs - k.role_tenure_yrs AS g
+        FROM p JOIN members c ON c.employee_id = p.case_employee_id
+               JOIN members k ON k.employee_id = p.control_employee_id
+        WHERE c.role_tenure_yrs IS NOT NULL AND k.role_tenure_yrs IS NOT NULL""").g
+    got = {r["variable"]: r for r in br.location_tests(spark, sf001).collect()}["role_tenure_yrs"]
+    n = len(gaps)
+    assert got["n"] == n
+    sd = gaps.std(ddof=1)
+    assert got["t"] == pytest.approx(gaps.mean() / (sd / math.sqrt(n)))
+    assert got["m"] == ((gaps > 0).sum() - (gaps < 0).sum()) / 2
+    nz = gaps[gaps != 0]
+    ranks = nz.abs().rank(method="average")
+    n0 = len(nz)
+    assert got["s"] == pytest.approx(ranks[nz > 0].sum() - n0 * (n0 + 1) / 4)
