@@ -261,3 +261,21 @@ def test_location_tests_against_python(spark, sf001):
     ranks = nz.abs().rank(method="average")
     n0 = len(nz)
     assert got["s"] == pytest.approx(ranks[nz > 0].sum() - n0 * (n0 + 1) / 4)
+
+
+def test_chi_square_against_python(spark, sf001):
+    coh = run_sql(sf001, f"""
+        WITH p AS ({mm.CALIPER_TOP3_PAIRS_SQL}),
+        ids AS (SELECT case_employee_id AS e FROM p UNION SELECT control_employee_id FROM p)
+        SELECT treatment_group AS t, upper(trim(sex)) AS s FROM members
+        WHERE employee_id IN (SELECT e FROM ids) AND upper(trim(sex)) IN ('M', 'F')""")
+    obs = [[((coh.t == t) & (coh.s == s)).sum() for s in ("F", "M")] for t in (0, 1)]
+    n = sum(map(sum, obs))
+    rows = [sum(r) for r in obs]
+    cols = [obs[0][j] + obs[1][j] for j in range(2)]
+    pearson = sum((obs[i][j] - rows[i] * cols[j] / n) ** 2 / (rows[i] * cols[j] / n)
+                  for i in range(2) for j in range(2))
+    got = br.chi_square_tests(spark, sf001).first()
+    assert got["n"] == n and got["pearson"] == pytest.approx(pearson)
+    phi = (obs[0][0] * obs[1][1] - obs[0][1] * obs[1][0]) / math.sqrt(rows[0] * rows[1] * cols[0] * cols[1])
+    assert got["phi"] == pytest.approx(phi) and got["mh"] == pytest.approx((n - 1) * phi ** 2)
