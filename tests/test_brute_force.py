@@ -279,3 +279,27 @@ def test_chi_square_against_python(spark, sf001):
     assert got["n"] == n and got["pearson"] == pytest.approx(pearson)
     phi = (obs[0][0] * obs[1][1] - obs[0][1] * obs[1][0]) / math.sqrt(rows[0] * rows[1] * cols[0] * cols[1])
     assert got["phi"] == pytest.approx(phi) and got["mh"] == pytest.approx((n - 1) * phi ** 2)
+
+
+def test_fisher_per_location_against_python(spark, sf001):
+    coh = run_sql(sf001, f"""
+        WITH p AS ({mm.CALIPER_TOP3_PAIRS_SQL}),
+        ids AS (SELECT case_employee_id AS e FROM p UNION SELECT control_employee_id FROM p)
+        SELECT work_location AS w, treatment_group AS t, upper(trim(sex)) AS s FROM members
+        WHERE employee_id IN (SELECT e FROM ids) AND upper(trim(sex)) IN ('M', 'F')""")
+    got = {r["work_location"]: r for r in br.fisher_exact_test(spark, sf001).collect()}
+    for w, g in coh.groupby("w", dropna=False):
+        key = None if pd.isna(w) else w
+        a, b = int(((g.t == 0) & (g.s == "F")).sum()), int(((g.t == 0) & (g.s == "M")).sum())
+        c, d = int(((g.t == 1) & (g.s == "F")).sum()), int(((g.t == 1) & (g.s == "M")).sum())
+        n, r1, c1 = a + b + c + d, a + b, a + c
+
+        def pmf(x):
+            return math.comb(r1, x) * math.comb(n - r1, c1 - x) / math.comb(n, c1)
+
+        xs = range(max(0, r1 + c1 - n), min(r1, c1) + 1)
+        two = sum(pmf(x) for x in xs if pmf(x) <= pmf(a) * (1 + 1e-7))
+        r = got[key]
+        assert (r["a"], r["b"], r["c"], r["d"]) == (a, b, c, d)
+        assert r["p_two"] == pytest.approx(min(1.0, two), abs=1e-9)
+        assert r["p_left"] == pytest.approx(min(1.0, sum(pmf(x) for x in xs if x <= a)), abs=1e-9)
