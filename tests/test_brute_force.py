@@ -303,3 +303,34 @@ def test_fisher_per_location_against_python(spark, sf001):
         assert (r["a"], r["b"], r["c"], r["d"]) == (a, b, c, d)
         assert r["p_two"] == pytest.approx(min(1.0, two), abs=1e-9)
         assert r["p_left"] == pytest.approx(min(1.0, sum(pmf(x) for x in xs if x <= a)), abs=1e-9)
+
+
+def test_exact_rank_sum_against_enumeration(spark, sf001):
+    import itertools
+    coh = run_sql(sf001, f"""
+        WITH p AS ({mm.CALIPER_TOP3_PAIRS_SQL}),
+        ids AS (SELECT case_employee_id AS e FROM p UNION SELECT control_employee_id FROM p)
+        SELECT manager_hierarchy_5 AS m, treatment_group AS t, band_tenure_yrs AS v FROM members
+        WHERE employee_id IN (SELECT e FROM ids) AND band_tenure_yrs IS NOT NULL
+          AND manager_hierarchy_5 IS NOT NULL""")
+    got = {r["stratum"]: r for r in br.exact_rank_sum_test(spark, sf001).collect()
+           if r["variable"] == "band_tenure_yrs"}
+    checked = 0
+    for m, g in coh.groupby("m"):
+        ns = int((g.t == 1).sum())
+        if len(g) > 12 or ns == 0 or ns == len(g):
+            continue
+        ranks = g.v.rank(method="average").tolist()
+        small = (g.t == 1).tolist() if ns <= len(g) - ns else (g.t == 0).tolist()
+        k = sum(small)
+        w = sum(r for r, f in zip(ranks, small) if f)
+        e = k * (len(g) + 1) / 2
+        sums = [sum(c) for c in itertools.combinations(ranks, k)]
+        left = sum(s <= w + 1e-9 for s in sums) / len(sums)
+        right = sum(s >= w - 1e-9 for s in sums) / len(sums)
+        two = sum(abs(s - e) >= abs(w - e) - 1e-9 for s in sums) / len(sums)
+        r = got[m]
+        assert r["w"] == pytest.approx(w)
+        assert r["p_one"] == pytest.approx(min(left, right)) and r["p_two"] == pytest.approx(two)
+        checked += 1
+    assert checked > 0
