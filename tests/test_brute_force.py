@@ -334,3 +334,25 @@ def test_exact_rank_sum_against_enumeration(spark, sf001):
         assert r["p_one"] == pytest.approx(min(left, right)) and r["p_two"] == pytest.approx(two)
         checked += 1
     assert checked > 0
+
+
+def test_edf_statistics_against_python(spark, sf001):
+    coh = run_sql(sf001, f"""
+        WITH p AS ({mm.CALIPER_TOP3_PAIRS_SQL}),
+        ids AS (SELECT case_employee_id AS e FROM p UNION SELECT control_employee_id FROM p)
+        SELECT treatment_group AS t, dept_tenure_yrs AS v FROM members
+        WHERE employee_id IN (SELECT e FROM ids) AND dept_tenure_yrs IS NOT NULL""")
+    got = {(r["treatment_group"], r["variable"]): r for r in br.normality_tests(spark, sf001).collect()}
+    for t, g in coh.groupby("t"):
+        xs = sorted(g.v)
+        n = len(xs)
+        nd = statistics.NormalDist(statistics.mean(xs), statistics.stdev(xs))
+        F = [nd.cdf(x) for x in xs]
+        d = max(max((i + 1) / n - f for i, f in enumerate(F)), max(f - i / n for i, f in enumerate(F)))
+        w2 = sum((f - (2 * i + 1) / (2 * n)) ** 2 for i, f in enumerate(F)) + 1 / (12 * n)
+        a2 = -n - sum((2 * i + 1) * (math.log(F[i]) + math.log(1 - F[n - 1 - i])) for i in range(n)) / n
+        r = got[(t, "dept_tenure_yrs")]
+        assert r["n"] == n
+        assert r["ks_d"] == pytest.approx(d, abs=1e-6)
+        assert r["cvm_w2"] == pytest.approx(w2, rel=1e-5)
+        assert r["ad_a2"] == pytest.approx(a2, rel=1e-5)
