@@ -138,6 +138,19 @@ def _verified(docs: DataFrame, ranks: Broadcast, pairs: DataFrame) -> DataFrame:
     return materialize(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_alike, "a bigint, b bigint"))
 
 
+def _possible(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of groups that can be alike, given how many prefix shingles they have in ``common``.
+
+    Of the two prefixes, the one that ends first in the order of shingles lies wholly in the
+    part of the order that both cover, so its other shingles are missing from the partner.
+    """
+    of = lambda c: groups.select(F.col("grp").alias(c), F.col("n").alias(f"n_{c}"), F.col("top").alias(f"top_{c}"))
+    n = F.when(F.col("top_a") <= F.col("top_b"), F.col("n_a")).otherwise(F.col("n_b"))
+    most = F.least(F.ceil(n * PERCENT / 100) - 1 + F.col("common"), "n_a", "n_b")
+    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    return both.where((100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b", "common")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Finds the groups of documents that share 80 % or more of their five-word shingles, linked directly or through others.
 
@@ -155,21 +168,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     tx.ship_package(spark)
     counts = _gather(docs, "text", _count, 1 << _CELLS_LOG2, np.add, np.int32)
-    ranks = spark.sparkContext.broadcast(np.ceil(2 * np.log2(np.maximum(counts, 1))).clip(0, 63).astype(np.uint8))
+    ranks = np.ceil(2 * np.log2(np.maximum(counts, 1) / max(counts.min(), 1)))
+    ranks = spark.sparkContext.broadcast(ranks.clip(0, 31).astype(np.uint8))
     sets = materialize(shingle_sets(docs, ranks))
 
     full = sets.where("n > 0")
-    distinct = full.groupBy("set_id").agg(F.min("doc_id").alias("member"), F.min("group_id").alias("group_id"))
+    distinct = full.groupBy("set_id").agg(
+        F.min("doc_id").alias("member"), F.min("group_id").alias("group_id"), F.min("n").alias("n"), F.min(F.element_at("prefix", -1)).alias("top"))
     groups = distinct.groupBy("group_id").agg(F.min("member").alias("grp"))
-    members = materialize(distinct.join(groups, "group_id").select("grp", "member"))
-    keys = (full.join(members.where("grp = member").select(F.col("grp").alias("doc_id")), "doc_id")
-            .select(F.col("doc_id").alias("grp"), "n", F.posexplode("prefix").alias("place", "shingle")))
+    members = materialize(distinct.join(groups, "group_id").select("grp", "member", "n", "top"))
+    firsts = members.where("grp = member").drop("member")
+    keys = full.join(firsts.select(F.col("grp").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("grp"), F.explode("prefix").alias("shingle"))
     same = Window.partitionBy("shingle")
-    shared = materialize(keys.withColumn("first", F.min("grp").over(same)).withColumn("last", F.max("grp").over(same)).where("first < last"))
+    shared = materialize(keys.withColumn("first", F.min("grp").over(same)).withColumn("last", F.max("grp").over(same)).where("first < last").drop("last"))
 
-    hubs = shared.where("grp > first").groupBy("grp", "first").count()
-    best = hubs.groupBy("grp").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("b"))
-    links = _verified(docs, ranks, members.where("member > grp").select(F.col("member").alias("a"), F.col("grp").alias("b")).union(best.select("grp", "b")))
+    hubs = _possible(shared.where("grp > first").groupBy(F.col("grp").alias("a"), F.col("first").alias("b")).agg(F.count("*").alias("common")), firsts)
+    best = hubs.groupBy("a").agg(F.max_by("b", F.struct("common", -F.col("b"))).alias("b"))
+    links = _verified(docs, ranks, members.where("member > grp").select(F.col("member").alias("a"), F.col("grp").alias("b")).union(best))
     linked = connected_components(links, "a", "b")
 
     known = members.join(linked.withColumnRenamed("node", "member"), "member", "left").select("grp", "member", F.coalesce("component", "member").alias("component"))
@@ -177,13 +192,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     spread = known.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_keys = shared.join(spread, "grp")
     open_keys = open_keys.withColumn("least", F.min("low").over(same)).withColumn("most", F.max("high").over(same)).where("least < most")
-    open_keys = materialize(open_keys.select("shingle", "grp", "n", "place", "low", "high"))
+    open_keys = open_keys.select("shingle", "grp", "low", "high")
     x, y = open_keys.alias("x"), open_keys.alias("y")
-    least_common = F.ceil(PERCENT * (F.col("x.n") + F.col("y.n")) / (100 + PERCENT))
     apart = (F.col("x.low") != F.col("y.low")) | (F.col("x.low") != F.col("x.high")) | (F.col("y.low") != F.col("y.high"))
-    candidates = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") > F.col("y.grp")) & apart
-                        & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= least_common))
-    candidates = candidates.select(F.col("x.grp").alias("a"), F.col("y.grp").alias("b")).distinct()
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") > F.col("y.grp")) & apart)
+    pairs = pairs.groupBy(F.col("x.grp").alias("a"), F.col("y.grp").alias("b")).agg(F.count("*").alias("common"))
+    candidates = _possible(pairs, firsts).select("a", "b")
     inside = spread.where("low < high").select(F.col("grp").alias("a"), F.col("grp").alias("b"))
     of = lambda c: known.select(F.col("grp").alias(c), F.col("member").alias(f"member_{c}"), F.col("component").alias(f"component_{c}"))
     pairs = candidates.union(inside).join(of("a"), "a").join(of("b"), "b").where("component_a != component_b AND (a != b OR member_a > member_b)")
