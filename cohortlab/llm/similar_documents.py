@@ -182,8 +182,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("shingle")
     shared = materialize(keys.withColumn("first", F.min("grp").over(same)).withColumn("last", F.max("grp").over(same)).where("first < last").drop("last"))
 
-    hubs = _possible(shared.where("grp > first").groupBy(F.col("grp").alias("a"), F.col("first").alias("b")).agg(F.count("*").alias("common")), firsts)
-    best = hubs.groupBy("a").agg(F.max_by("b", F.struct("common", -F.col("b"))).alias("b"))
+    hubs = shared.where("grp > first").groupBy(F.col("grp").alias("a"), F.col("first").alias("b")).agg(F.count("*").alias("common"))
+    best = hubs.groupBy("a").agg(F.max(F.struct("common", -F.col("b"))).alias("best")).select("a", (-F.col("best.col2")).alias("b"), "best.common")
+    best = _possible(best, firsts).select("a", "b")
     links = _verified(docs, ranks, members.where("member > grp").select(F.col("member").alias("a"), F.col("grp").alias("b")).union(best))
     linked = connected_components(links, "a", "b")
 
