@@ -103,12 +103,12 @@ def toxicity_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], k
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int = SAMPLE) -> DataFrame:
-    """Texts with a label 0 or 1 in ``column`` of ``labels``, about ``size`` of each class at most, picked by a hash of their IDs."""
+    """Rows with a label 0 or 1 in ``column`` of ``labels``, about ``size`` of each class at most, picked by a hash of their IDs."""
     known = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
-    rows = docs.select("doc_id", "text").join(known, "doc_id")
     sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, size / sizes.get(1, 1)).otherwise(size / sizes.get(0, 1))
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    return docs.join(F.broadcast(picked), "doc_id")
 
 
 def score_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def score_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame) -> Data
     haven't seen. Repeated rows of ``docs`` each get a row; null and empty texts get the
     score of a text without words. With labels of one class only, or none, every score is their mean, or 0.
     """
-    sample = materialize(labelled_sample(train, labels, "toxic"))
+    sample = materialize(labelled_sample(train.select("doc_id", "text"), labels, "toxic"))
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit(float(max(sizes, default=0))).alias("score"))
