@@ -15,7 +15,7 @@ from cohortlab.llm.toxicity import labelled_sample
 #: Labelled documents of each class, and documents without a label, that the views learn from, at most about.
 SAMPLE, POOL = 5000, 10_000
 ROUNDS, SURE = 3, 0.95
-_SOURCES, _LANGS = 32, 8
+_MEASURES, _SOURCES, _LANGS = 7, 32, 8
 
 
 def _views(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +59,8 @@ def _measured(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
 
     columns = {"text": "string", "source": "string", "lang": "string", "label": "int"}
     found = tx.map_texts(rows, columns, run, "label int, content array<double>, page array<double>").toPandas()
-    return [np.array(found[c].tolist(), float).reshape(len(found), -1) for c in ("content", "page")], found["label"].to_numpy(float)
+    widths = {"content": _MEASURES, "page": 3 + _SOURCES + _LANGS}
+    return [np.array(found[c].tolist(), float).reshape(len(found), n) for c, n in widths.items()], found["label"].to_numpy(float)
 
 
 def score_quality(docs: DataFrame, train: DataFrame, labels: DataFrame) -> DataFrame:

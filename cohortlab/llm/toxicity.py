@@ -42,7 +42,8 @@ def _contexts(part: pa.RecordBatch) -> dict:
     """Distinct pairs of a word and the word before it, by label."""
     data, offsets = tx.text_bytes(part.column("text"))
     words = tx.split_words(data, offsets, _TABLE)
-    before = np.concatenate([[np.uint64(0)], words.hashes[:-1]])
+    before = np.zeros_like(words.hashes)
+    before[1:] = words.hashes[:-1]
     before[words.first[:-1][words.counts > 0]] = 0
     toxic = part.column("label").to_numpy()[words.owner]
     rows = np.unique(np.stack([words.hashes, before, toxic.astype(np.uint64)], 1), axis=0)
