@@ -129,8 +129,7 @@ def _poly(x: Column, coeffs_low_first: list[float]) -> Column:
     return acc
 
 
-def normality_tests(long: DataFrame, keys: list[str], tiebreak: str,
-                    max_shapiro_n: int = 5000) -> DataFrame:
+def normality_tests(long: DataFrame, keys: list[str], tiebreak: str) -> DataFrame:
     """Shapiro-Wilk W (Royston's coefficients and p-value), Kolmogorov-Smirnov D,
     Cramer-von Mises W^2 and Anderson-Darling A^2 against a normal law with the
     sample mean and SD, per key group. The EDF tests' p-values use Stephens'
@@ -173,7 +172,7 @@ def normality_tests(long: DataFrame, keys: list[str], tiebreak: str,
     wsum = r2.groupBy(*keys).agg(F.sum(a_i * F.col("value")).alias("_ax"))
     res = _join_keys(agg, wsum, keys)
     nd = F.col("n").cast("double")
-    W = F.when((nd >= 3) & (nd <= max_shapiro_n) & (F.col("_ss") > 0),
+    W = F.when((nd >= 3) & (F.col("_ss") > 0),
                F.least(F.lit(1.0), F.col("_ax") * F.col("_ax") / F.col("_ss")))
     ln_n = F.log(nd)
     gamma = 0.459 * nd - 2.273
@@ -195,11 +194,13 @@ def normality_tests(long: DataFrame, keys: list[str], tiebreak: str,
     p_cvm = (F.when(cvm_mod < 0.0275, 1.0 - F.exp(-13.953 + 775.5 * cvm_mod - 12542.61 * cvm_mod * cvm_mod))
               .when(cvm_mod < 0.051, 1.0 - F.exp(-5.903 + 179.546 * cvm_mod - 1515.29 * cvm_mod * cvm_mod))
               .when(cvm_mod < 0.092, F.exp(0.886 - 31.62 * cvm_mod + 10.897 * cvm_mod * cvm_mod))
-              .otherwise(F.exp(1.111 - 34.242 * cvm_mod + 12.832 * cvm_mod * cvm_mod)))
+              .when(cvm_mod < 1.0, F.exp(1.111 - 34.242 * cvm_mod + 12.832 * cvm_mod * cvm_mod))
+              .otherwise(F.exp(-20.299 - 8.578 * (cvm_mod - 1.0))))  # goes on along the tangent
     p_ad = (F.when(ad_mod < 0.2, 1.0 - F.exp(-13.436 + 101.14 * ad_mod - 223.73 * ad_mod * ad_mod))
              .when(ad_mod < 0.34, 1.0 - F.exp(-8.318 + 42.796 * ad_mod - 59.938 * ad_mod * ad_mod))
              .when(ad_mod < 0.6, F.exp(0.9177 - 4.279 * ad_mod - 1.38 * ad_mod * ad_mod))
-             .otherwise(F.exp(1.2937 - 5.709 * ad_mod + 0.0186 * ad_mod * ad_mod)))
+             .when(ad_mod < 10.0, F.exp(1.2937 - 5.709 * ad_mod + 0.0186 * ad_mod * ad_mod))
+             .otherwise(F.exp(-53.9363 - 5.337 * (ad_mod - 10.0))))
     valid = (nd >= 3) & (F.col("_ss") > 0)
 
     def clamp(c: Column) -> Column:

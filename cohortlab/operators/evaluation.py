@@ -338,7 +338,7 @@ def auc_from_counts(counts: DataFrame, by: list[str], score: str = "p_1") -> Dat
                               F.sum(contrib).alias("_u"))
     return agg.select(*by, F.col("n_events").cast("long"), F.col("n_nonevents").cast("long"),
                       F.when((F.col("n_events") > 0) & (F.col("n_nonevents") > 0),
-                             F.col("_u") / (F.col("n_events") * F.col("n_nonevents")).cast("double"))
+                             F.col("_u") / (F.col("n_events").cast("double") * F.col("n_nonevents").cast("double")))
                       .alias("auc"))
 
 

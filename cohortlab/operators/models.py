@@ -166,8 +166,8 @@ def fit_logistic_many(df: DataFrame, key: str, l2: dict[int, float], n_features:
                 info[k] = (it, float(np.max(np.abs(g))), int(m))
         models = {}
         for k in l2:
-            it, _, m = info.get(k, (0, float("nan"), 0))
-            models[k] = LogisticModel(list(map(float, w[k])), n_features, l2[k], False, it, m)
+            it, gradient, m = info.get(k, (0, float("nan"), 0))
+            models[k] = LogisticModel(list(map(float, w[k])), n_features, l2[k], gradient < 1e-5, it, m)
         return models
     finally:
         data.unpersist()

@@ -88,7 +88,7 @@ def job_table(spark: SparkSession, table_dir: str, name: str) -> str:
     """
     import hashlib
 
-    full = os.path.abspath(table_dir).rstrip("/")
+    full = (table_dir if "://" in table_dir else os.path.abspath(table_dir)).rstrip("/")
     tag = os.path.basename(full) + "-" + hashlib.sha1(full.encode()).hexdigest()[:10]
     return os.path.join(output_dir(spark), tag, name)
 

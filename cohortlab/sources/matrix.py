@@ -43,7 +43,7 @@ def parse_lines(lines: DataFrame, widths: dict[str, int] | None = None,
     ok = F.col("valid")
     return df.select(
         *[c for c in lines.columns],
-        F.when(ok, F.element_at("_nums", 1).cast("long")).alias("item_id"),
+        F.when(ok, F.coalesce(F.get(raw, F.lit(0)).try_cast("long"), F.get("_nums", F.lit(0)).cast("long"))).alias("item_id"),
         F.when(ok, F.element_at("_nums", 2).cast("int")).alias("label"),
         F.when(ok, F.slice("_nums", 3, F.size("_nums") - 2)).alias("features"),
         "valid")

@@ -116,7 +116,7 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 
 
 def upsert_current_claims(spark: SparkSession, source: str, schema: T.StructType, target: str,
-                          checkpoint: str, columns: list[str], files_per_batch: int = 1,
+                          checkpoint: str, columns: list[str], files_per_batch: int = 1000,
                           key: str = "claim_number", ts: str = "load_ts",
                           buckets: int | None = None) -> None:
     """Streams snapshots from ``source`` and keeps the latest row per ``key`` at ``target``.
@@ -128,12 +128,12 @@ def upsert_current_claims(spark: SparkSession, source: str, schema: T.StructType
     the bucket's current rows and the batch goes to ``batches/v=<batch id>``; then a
     manifest naming the current version of every bucket is written, which is the
     commit point. A re-run of a batch after a failure rewrites its own folder and
-    manifest, so nothing is lost or applied twice. Runs until everything available
+    manifest, so nothing is lost or applied twice; older versions stay, because a
+    repeated batch reads them. Runs until everything available
     has been processed (``availableNow``).
     """
     cols = list(dict.fromkeys([key, ts, *columns]))
     out_schema = T.StructType([schema[c] for c in cols])
-    made: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored_buckets, manifest = read_manifest(spark, target, before=batch_id)
@@ -157,13 +157,6 @@ def upsert_current_claims(spark: SparkSession, source: str, schema: T.StructType
         _write_text(spark, f"{target}/_manifests/{batch_id}.json",
                     json.dumps({"buckets": n_buckets,
                                 "versions": {str(k): v for k, v in sorted(new_manifest.items())}}))
-        # Folders written earlier in this run that no bucket points to any more.
-        made.append(batch_id)
-        live = set(new_manifest.values())
-        for old in [v for v in made if v not in live]:
-            fs, jold, _ = _jvm_fs(spark, f"{target}/batches/v={old}")
-            fs.delete(jold, True)
-            made.remove(old)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(stream_source(spark, source)))
@@ -173,7 +166,7 @@ def upsert_current_claims(spark: SparkSession, source: str, schema: T.StructType
 
 
 def ingest_claim_lines(spark: SparkSession, source: str, schema: T.StructType, target: str,
-                       checkpoint: str, files_per_batch: int = 1) -> None:
+                       checkpoint: str, files_per_batch: int = 1000) -> None:
     """Streams claim lines from ``source`` into a deduplicated study-period records
     table at ``target``; runs until everything available has been processed."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
