@@ -24,6 +24,8 @@ TIERS = (2048, 1024, 512, 256)
 #: Sequences of a step group; each group gets long and short sequences alike.
 GROUP = 32
 END_ID = 1
+#: Words whose tokens a worker keeps before it starts afresh.
+WORDS_KEPT = 300_000
 _PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
            "offset bigint, context bigint, step_group bigint")
 
@@ -35,6 +37,12 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@functools.lru_cache(1)
+def _known_words(path: str) -> dict[str, list[int]]:
+    """Tokens of words that this worker has met, for one tokenizer."""
+    return {}
+
+
 def tokenize(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token IDs of all texts in a row, and where each text begins.
 
@@ -44,14 +52,19 @@ def tokenize(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
-    found = [x.ids for x in _tokenizer(path).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
+    distinct, known = coded.dictionary.to_pylist(), _known_words(path)
+    if len(known) > WORDS_KEPT:
+        known.clear()
+    new = [w for w in distinct if w not in known]
+    known.update(zip(new, (x.ids for x in _tokenizer(path).encode_batch_fast(new, add_special_tokens=False))))
+    found = [known[w] for w in distinct]
     lengths = np.fromiter(map(len, found), np.int64, len(found))
-    known = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+    tokens = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
     sizes = lengths[codes]
     upto = np.concatenate([[0], np.cumsum(sizes)])
     place = np.arange(upto[-1]) - np.repeat(upto[:-1] - (np.cumsum(lengths) - lengths)[codes], sizes)
     first = words.offsets.to_numpy().astype(np.int64)
-    return known[place], upto[first - first[0]]
+    return tokens[place], upto[first - first[0]]
 
 
 def pack(lengths: np.ndarray, tiers: tuple[int, ...] = TIERS) -> tuple[np.ndarray, np.ndarray]:
