@@ -163,6 +163,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     candidates. First each group is compared with the best partner among the first groups of its
     shingles, and each member with its group. That links dense clusters with few comparisons. Then
     all remaining candidates that aren't linked yet are expanded to members and compared, so no link is lost.
+    There, the first shingle that two alike sets share leaves enough of both behind it to reach the
+    similarity, and lies in the first ninth of at least one of them; other pairs are never made.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -178,7 +180,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = distinct.groupBy("group_id").agg(F.min("member").alias("grp"))
     members = materialize(distinct.join(groups, "group_id").select("grp", "member", "n", "top"))
     firsts = members.where("grp = member").drop("member")
-    keys = full.join(firsts.select(F.col("grp").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("grp"), F.explode("prefix").alias("shingle"))
+    keys = full.join(firsts.select(F.col("grp").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("grp"), F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
     same = Window.partitionBy("shingle")
     shared = materialize(keys.withColumn("first", F.min("grp").over(same)).withColumn("last", F.max("grp").over(same)).where("first < last").drop("last"))
 
@@ -193,12 +195,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     spread = known.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_keys = shared.join(spread, "grp")
     open_keys = open_keys.withColumn("least", F.min("low").over(same)).withColumn("most", F.max("high").over(same)).where("least < most")
-    open_keys = open_keys.select("shingle", "grp", "low", "high")
-    x, y = open_keys.alias("x"), open_keys.alias("y")
+    open_keys = open_keys.select("shingle", "grp", "n", "place", "low", "high")
+    open_keys = open_keys.withColumn("early", (100 + PERCENT) * F.col("place") <= (100 - PERCENT) * F.col("n"))
+    x, y = open_keys.where("early").alias("x"), open_keys.alias("y")
     apart = (F.col("x.low") != F.col("y.low")) | (F.col("x.low") != F.col("x.high")) | (F.col("y.low") != F.col("y.high"))
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") > F.col("y.grp")) & apart)
-    pairs = pairs.groupBy(F.col("x.grp").alias("a"), F.col("y.grp").alias("b")).agg(F.count("*").alias("common"))
-    candidates = _possible(pairs, firsts).select("a", "b")
+    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    once = (F.col("x.grp") != F.col("y.grp")) & (~F.col("y.early") | (F.col("x.grp") > F.col("y.grp")))
+    enough = (100 + PERCENT) * most >= PERCENT * (F.col("x.n") + F.col("y.n"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & once & apart & enough)
+    candidates = pairs.select(F.greatest("x.grp", "y.grp").alias("a"), F.least("x.grp", "y.grp").alias("b")).distinct()
     inside = spread.where("low < high").select(F.col("grp").alias("a"), F.col("grp").alias("b"))
     of = lambda c: known.select(F.col("grp").alias(c), F.col("member").alias(f"member_{c}"), F.col("component").alias(f"component_{c}"))
     pairs = candidates.union(inside).join(of("a"), "a").join(of("b"), "b").where("component_a != component_b AND (a != b OR member_a > member_b)")
