@@ -7,6 +7,7 @@ import functools
 import os
 import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,11 @@ TIERS = (2048, 1024, 512, 256)
 #: Sequences of a step group; each group gets long and short sequences alike.
 GROUP = 32
 END_ID = 1
-#: Words whose tokens a worker keeps before it starts afresh.
-WORDS_KEPT = 300_000
+#: Words whose tokens a worker keeps before it starts afresh, about 150 bytes each.
+WORDS_KEPT = 1_000_000
+#: A letter and the ASCII mark after it, which the tokenizer never joins; ``'`` and ``|`` can belong to longer
+#: tokens, and some capitals get an accent in lower case that joins the mark.
+_MARK_AFTER_LETTER = r"([\p{Ll}\p{Lo}])([!-&(-/:-@\[-`{}~])"
 _PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
            "offset bigint, context bigint, step_group bigint")
 
@@ -38,28 +42,31 @@ def _tokenizer(path: str):
 
 
 @functools.lru_cache(1)
-def _known_words(path: str) -> dict[str, list[int]]:
-    """Tokens of words that this worker has met, for one tokenizer."""
+def _known_words(path: str) -> dict[str, bytes]:
+    """Tokens of words that this worker has met, for one tokenizer, as packed 32-bit integers."""
     return {}
 
 
 def tokenize(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token IDs of all texts in a row, and where each text begins.
 
-    The tokenizer drops white space and never joins across it, so each distinct word
-    between blanks is tokenized once.
+    The tokenizer drops white space, never joins across it and ignores case, so each distinct
+    lower-case word between blanks, without the marks behind it, is tokenized once. Texts with ``<|``
+    keep their case, as that begins the tokenizer's special tokens.
     """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    texts = pc.fill_null(texts, "")
+    texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _MARK_AFTER_LETTER, r"\1 \2"))
     coded = words.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     distinct, known = coded.dictionary.to_pylist(), _known_words(path)
     if len(known) > WORDS_KEPT:
         known.clear()
     new = [w for w in distinct if w not in known]
-    known.update(zip(new, (x.ids for x in _tokenizer(path).encode_batch_fast(new, add_special_tokens=False))))
+    known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, _tokenizer(path).encode_batch_fast(new, add_special_tokens=False)))
     found = [known[w] for w in distinct]
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    tokens = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+    lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    tokens = np.frombuffer(b"".join(found), np.uint32)
     sizes = lengths[codes]
     upto = np.concatenate([[0], np.cumsum(sizes)])
     place = np.arange(upto[-1]) - np.repeat(upto[:-1] - (np.cumsum(lengths) - lengths)[codes], sizes)
@@ -103,7 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool
     """Tokenizes the texts and packs them into sequences of at most 2048 tokens.
 
     ``tokenizer`` is the path of a tokenizer file, which every executor can read; by default
-    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names. Each document ends with the ID 1; a null or
+    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names. It must, like that one, ignore case and white space. Each document ends with the ID 1; a null or
     empty text is that ID alone. Each partition packs its own documents, a bounded number of
     bytes at a time, so nothing is shuffled, and one sequence of each part may be short.
     Returns a row for each piece: its document and place there, its sequence and place there,
