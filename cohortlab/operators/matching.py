@@ -36,8 +36,6 @@ from cohortlab.operators.ranking import group_key, row_positions
 from cohortlab.session import checkpoint_dir, materialize, ship_package
 
 DEFAULT_MAX_BLOCK_EDGES = 2_000_000
-# Largest block the per-block min-cost flow takes on (about a minute of one Python task).
-DEFAULT_MAX_OPTIMAL_BLOCK_EDGES = 250_000
 DEFAULT_MAX_PROPOSAL_ITERATIONS = 10_000
 
 
@@ -279,10 +277,14 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
     a blocking flow along every shortest augmenting path at once (Dinic on the
     zero-reduced-cost arcs), so far fewer shortest-path runs are needed than units
     of flow. The lower bound is enforced by a large bonus on each case's first
-    ``min_per_case`` units. Returns (feasible, chosen arcs, cost).
+    ``min_per_case`` units. Costs count as whole multiples of their smallest binary
+    fraction, so all sums are exact. Returns (feasible, chosen arcs, cost).
     """
     n, m = len(cases), len(controls)
-    big = sum(abs(c) for _, _, c in arcs) + 1.0
+    ratios = [float(c).as_integer_ratio() for _, _, c in arcs]
+    unit = max((d for _, d in ratios), default=1)
+    whole = [a * (unit // d) for a, d in ratios]
+    big = sum(map(abs, whole)) + 1
     src, snk = 0, n + m + 1
     V = n + m + 2
     to, cap, cost, head_next = [], [], [], []
@@ -296,45 +298,46 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
         if min_per_case > 0:
             add(src, 1 + i, min_per_case, -big)
         if max_per_case > min_per_case:
-            add(src, 1 + i, max_per_case - min_per_case, 0.0)
+            add(src, 1 + i, max_per_case - min_per_case, 0)
     arc_ids = []
-    for ci, ki, c in arcs:
+    for (ci, ki, _), c in zip(arcs, whole):
         arc_ids.append(len(to))
-        add(1 + ci, 1 + n + ki, 1, float(c))
+        add(1 + ci, 1 + n + ki, 1, c)
     for j in range(m):
-        add(1 + n + j, snk, 1, 0.0)
+        add(1 + n + j, snk, 1, 0)
     # Initial potentials: shortest distances on the acyclic start graph.
     inf = float("inf")
-    pot = [0.0] * V
-    case_pot = -big if min_per_case > 0 else 0.0
+    pot = [0] * V
+    case_pot = -big if min_per_case > 0 else 0
     for i in range(n):
         pot[1 + i] = case_pot
     ctrl_best = [inf] * m
-    for ci, ki, c in arcs:
+    for (_, ki, _), c in zip(arcs, whole):
         ctrl_best[ki] = min(ctrl_best[ki], case_pot + c)
     for j in range(m):
-        pot[1 + n + j] = ctrl_best[j] if ctrl_best[j] < inf else 0.0
+        pot[1 + n + j] = ctrl_best[j] if ctrl_best[j] < inf else 0
     reach = [x for x in ctrl_best if x < inf]
-    pot[snk] = min(reach) if reach else 0.0
+    pot[snk] = min(reach) if reach else 0
     flow = 0
     target = min(total, n * max_per_case)
-    eps = 1e-9 * max(1.0, big)
     while flow < target:
         # Phase: shortest distances on reduced costs, then potentials updated so that
         # every shortest augmenting path uses only zero-reduced-cost arcs.
         dist = [inf] * V
-        dist[src] = 0.0
-        heap = [(0.0, src)]
+        dist[src] = 0
+        heap = [(0, src)]
         while heap:
             d, u = heapq.heappop(heap)
             if d > dist[u]:
                 continue
+            if u == snk:  # nodes farther away all move by this distance
+                break
             for eid in adj[u]:
                 if cap[eid] <= 0:
                     continue
                 v = to[eid]
                 nd = d + cost[eid] + pot[u] - pot[v]
-                if nd < dist[v] - 1e-12:
+                if nd < dist[v]:
                     dist[v] = nd
                     heapq.heappush(heap, (nd, v))
         if dist[snk] == inf:
@@ -350,7 +353,7 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
             for u in queue:
                 for eid in adj[u]:
                     v = to[eid]
-                    if cap[eid] > 0 and level[v] < 0 and abs(cost[eid] + pot[u] - pot[v]) <= eps:
+                    if cap[eid] > 0 and level[v] < 0 and cost[eid] + pot[u] == pot[v]:
                         level[v] = level[u] + 1
                         queue.append(v)
             if level[snk] < 0:
@@ -364,7 +367,7 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
                         eid = lst[nxt[u]]
                         v = to[eid]
                         if (cap[eid] > 0 and level[v] == level[u] + 1
-                                and abs(cost[eid] + pot[u] - pot[v]) <= eps):
+                                and cost[eid] + pot[u] == pot[v]):
                             break
                         nxt[u] += 1
                     if nxt[u] == len(lst):
@@ -394,8 +397,7 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
 
 def optimal_match(edges: DataFrame, case_col: str, control_col: str, dist_col: str,
                   block: list[str], min_per_case: int, max_per_case: int,
-                  total_ratio: float | None = None, total: int | None = None,
-                  max_block_edges: int = DEFAULT_MAX_OPTIMAL_BLOCK_EDGES) -> DataFrame:
+                  total_ratio: float | None = None, total: int | None = None) -> DataFrame:
     """Variable-ratio optimal matching within each block.
 
     In each block, ``n`` is the number of cases with an edge and the number of
@@ -412,10 +414,6 @@ def optimal_match(edges: DataFrame, case_col: str, control_col: str, dist_col: s
     e = edges.where(F.col(dist_col).isNotNull()).select(
         *block, F.col(case_col).alias("_case"), F.col(control_col).alias("_ctrl"),
         F.col(dist_col).cast("double").alias("_d"))
-    sizes = e.groupBy(*block).agg(F.count(F.lit(1)).alias("_n_edges"))
-    too_big = sizes.where(F.col("_n_edges") > max_block_edges).limit(1).collect()
-    if too_big:
-        raise ValueError(f"a matching block has more than {max_block_edges} edges: {too_big[0]}")
     key_fields = [e.schema[b] for b in block]
     case_t, ctrl_t = e.schema["_case"].dataType, e.schema["_ctrl"].dataType
     schema = T.StructType(key_fields + [

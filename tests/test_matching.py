@@ -175,3 +175,16 @@ def test_min_cost_assignment_equals_exhaustive_search(seed):
     assert ok == (best is not None)
     if ok:
         assert cost == best and len(chosen) == total
+
+
+def test_optimal_assignment_is_exact_for_fractional_distances():
+    rng = random.Random(5)
+    for _ in range(40):
+        near = [[round(rng.uniform(0, 9), 2) * 0.3 + round(rng.uniform(0, 9), 2) for _ in range(5)] for _ in range(2)]
+        arcs = [(i, j, near[i][j]) for i in range(2) for j in range(5)]
+        ok, chosen, cost = mt.min_cost_assignment([0, 1], list(range(5)), arcs, 1, 3, 4)
+        least = min(
+            sum(near[owner][j] for j, owner in enumerate(owners) if owner is not None)
+            for owners in itertools.product((None, 0, 1), repeat=5)
+            if sum(o is not None for o in owners) == 4 and all(1 <= owners.count(i) <= 3 for i in (0, 1)))
+        assert ok and len(chosen) == 4 and abs(cost - least) < 1e-9
