@@ -138,6 +138,16 @@ def test_line_dedup(spark):
     assert got == {1: (f"{base}\nunique line of the first text", 0), 2: ("\nanother single line stays", 26), 4: (None, None), 5: ("", 0)}
 
 
+def test_line_dedup_in_a_dense_cluster(spark):
+    # Made-up lines: copies of one line with one word changed, and lines that share only half of it.
+    base = [f"word{i:03d}" for i in range(40)]
+    near = [" ".join([*base[:i], f"near{i:03d}", *base[i + 1:]]) for i in range(40)]
+    far = [" ".join([*base[:20], *(f"f{i:02d}x{k:03d}" for k in range(20))]) for i in range(20)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([" ".join(base), *near, *far])], "doc_id bigint, text string")
+    kept = {r.doc_id for r in line_dedup.line_decisions(docs).where("keep").collect()}
+    assert kept == {0, *range(41, 61)}
+
+
 def test_line_dedup_keeps_first_of_equal_lines(spark, sf001, texts):
     first = {}
     for i in sorted(texts):
