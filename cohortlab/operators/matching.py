@@ -36,7 +36,6 @@ from cohortlab.operators.ranking import group_key, row_positions
 from cohortlab.session import checkpoint_dir, materialize, ship_package
 
 DEFAULT_MAX_BLOCK_EDGES = 2_000_000
-DEFAULT_MAX_PROPOSAL_ITERATIONS = 10_000
 
 
 # --------------------------------------------------------------------------- joins
@@ -182,12 +181,12 @@ def _sequential_greedy(pdf: pd.DataFrame, k: int, order: list[str]) -> pd.DataFr
     return out
 
 
-def _proposal_rounds(edges: DataFrame, case_col: str, control_col: str, k: int,
-                     max_iterations: int) -> DataFrame:
+def _proposal_rounds(edges: DataFrame, case_col: str, control_col: str, k: int) -> DataFrame:
     """Deferred acceptance, one round at a time, over edges with a ``_pref`` struct.
 
     Each iteration every case proposes to its best remaining edge, each control
-    keeps the earliest case and the other proposals are removed. With one shared
+    keeps the earliest case and the other proposals are removed, so the edges run out
+    or no proposal is turned down. With one shared
     priority the fixed point is the serial (sequential greedy) assignment.
     """
     spark = edges.sparkSession
@@ -196,9 +195,7 @@ def _proposal_rounds(edges: DataFrame, case_col: str, control_col: str, k: int,
     results = None
     for r in range(1, k + 1):
         live = remaining
-        for it in range(max_iterations + 1):
-            if it == max_iterations:
-                raise RuntimeError(f"proposal rounds did not settle in {max_iterations} iterations")
+        while True:
             best = live.groupBy("_case_ord").agg(
                 F.min(F.struct("_pref", F.col("_ctrl"))).alias("_b"))
             prop = best.select("_case_ord", F.col("_b._ctrl").alias("_ctrl"))
@@ -216,8 +213,7 @@ def _proposal_rounds(edges: DataFrame, case_col: str, control_col: str, k: int,
 
 def greedy_assign(edges: DataFrame, case_col: str, control_col: str, k: int,
                   case_order: Column, preference: list[Column], block: list[str],
-                  max_block_edges: int = DEFAULT_MAX_BLOCK_EDGES,
-                  max_iterations: int = DEFAULT_MAX_PROPOSAL_ITERATIONS) -> DataFrame:
+                  max_block_edges: int = DEFAULT_MAX_BLOCK_EDGES) -> DataFrame:
     """Sequential greedy k:1 assignment without reuse of controls.
 
     ``case_order`` (numeric) orders cases; ``preference`` is a list of numeric
@@ -259,7 +255,7 @@ def greedy_assign(edges: DataFrame, case_col: str, control_col: str, k: int,
     if large.limit(1).count() == 0:
         res = by_block
     else:
-        rounds = _proposal_rounds(large, case_col, control_col, k, max_iterations).drop("_pref")
+        rounds = _proposal_rounds(large, case_col, control_col, k).drop("_pref")
         res = by_block.unionByName(rounds.select(*by_block.columns))
     return res.drop("_case_ord", "_ctrl", "_blk")
 
