@@ -148,6 +148,15 @@ def test_line_dedup_in_a_dense_cluster(spark):
     assert kept == {0, *range(41, 61)}
 
 
+def test_line_dedup_finds_near_copies_by_character_windows(spark, sf001, texts):
+    lines = sorted({x for t in texts.values() for x in (t or "").split("\n") if x.strip()})
+    want = groups({i: {x[k:k + 5] for k in range(len(x) - 4)} or {x} for i, x in enumerate(lines)})
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    kept = {r.doc_id for r in line_dedup.line_decisions(docs).where("keep").collect()}
+    firsts = set(want.values())
+    assert firsts <= kept and len(kept - firsts) <= 0.02 * (len(lines) - len(firsts))
+
+
 def test_line_dedup_keeps_first_of_equal_lines(spark, sf001, texts):
     first = {}
     for i in sorted(texts):
