@@ -157,6 +157,14 @@ def test_line_dedup_finds_near_copies_by_character_windows(spark, sf001, texts):
     assert firsts <= kept and len(kept - firsts) <= 0.02 * (len(lines) - len(firsts))
 
 
+def test_line_dedup_keeps_lines_that_differ_in_a_number_or_short_word(spark):
+    # Made-up lines; the last one is a near copy in short words only.
+    lines = ["Chapter 12", "Chapter 13", "Answer: yes", "Answer: no", "2024-01-15", "2024-01-16", "And with.", "Is with.", "yes", "no",
+             "우리 는 오늘 집 에서 책 을 읽고 밥 을 먹고 잠 을 잤다", "우리 는 오늘 집 에서 책 을 읽고 밥 을 먹고 잠 을 잤다."]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert {r.doc_id for r in line_dedup.line_decisions(docs).where("keep").collect()} == set(range(11))
+
+
 def test_line_dedup_keeps_first_of_equal_lines(spark, sf001, texts):
     first = {}
     for i in sorted(texts):
