@@ -20,6 +20,8 @@ BROADCAST_BYTES = 16 << 20
 _TABLE = tx.byte_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 _SPACED = np.where(_TABLE == 0, 32, _TABLE).astype(np.uint8)
 _FILTER_BITS = 22
+#: Holds the words hit so far while a text is searched for one part of the benchmark after the other.
+_HITS = "_benchmark_hits"
 
 
 @dataclass
@@ -79,8 +81,11 @@ def _scan(texts: pa.Array, ids: list, sets: list[_Windows]):
     return offsets, words, np.cumsum(edge[:-1]) > 0, pairs
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, work) -> DataFrame:
-    """Passes the rows of ``docs`` through ``work(rows, windows)`` for each bounded part of the benchmark."""
+def _search(docs: DataFrame, benchmark: DataFrame, work, last=None) -> DataFrame:
+    """Passes the rows of ``docs`` through ``work(rows, windows)`` for each bounded part of the benchmark.
+
+    For the last part, ``last`` takes the place of ``work`` if it is given.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
@@ -90,10 +95,12 @@ def _search(docs: DataFrame, benchmark: DataFrame, work) -> DataFrame:
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).collect()
         known = spark.sparkContext.broadcast(_item_windows([r.item_id for r in part], [r.text for r in part]))
 
-        def run(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+        step = last if last and k == parts - 1 else work
+
+        def run(batches: Iterator[pa.RecordBatch], known=known, step=step) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in tx.slices(batch, "text"):
-                    yield work(rows, known.value)
+                    yield step(rows, known.value)
 
         docs = docs.mapInArrow(run, docs.schema)
         if k < parts - 1:
@@ -106,19 +113,34 @@ def _replace(rows: pa.RecordBatch, columns: dict[str, list | np.ndarray]) -> pa.
     return pa.RecordBatch.from_arrays(arrays, rows.schema.names)
 
 
+def _with_earlier(hit: np.ndarray, words: tx.Words, earlier: pa.Array) -> np.ndarray:
+    """Adds the words that earlier parts of the benchmark hit."""
+    return hit | np.frombuffer(b"".join(x or bytes(n) for x, n in zip(earlier.to_pylist(), words.counts)), bool)
+
+
+def _by_text(hit: np.ndarray, words: tx.Words) -> list[bytes | None]:
+    return [hit[a:b].tobytes() if hit[a:b].any() else None for a, b in zip(words.first, words.first[1:])]
+
+
 def _mark(rows: pa.RecordBatch, known: tuple) -> pa.RecordBatch:
     _, words, hit, pairs = _scan(rows.column("text"), *known)
-    hit |= np.frombuffer(b"".join(x or bytes(n) for x, n in zip(rows.column("hit").to_pylist(), words.counts)), bool)
+    hit = _with_earlier(hit, words, rows.column("hit"))
     items = rows.column("items").to_pylist()
     for doc, item in pairs:
         items[doc].append(item)
     return _replace(rows, {
         "n_words": words.counts, "n_hit": np.bincount(words.owner, hit, rows.num_rows).astype(np.int64), "items": items,
-        "hit": [hit[a:b].tobytes() if hit[a:b].any() else None for a, b in zip(words.first, words.first[1:])]})
+        "hit": _by_text(hit, words)})
+
+
+def _collect(rows: pa.RecordBatch, known: tuple) -> pa.RecordBatch:
+    _, words, hit, _ = _scan(rows.column("text"), *known)
+    return _replace(rows, {_HITS: _by_text(_with_earlier(hit, words, rows.column(_HITS)), words)})
 
 
 def _cut(rows: pa.RecordBatch, known: tuple, most_hit: float) -> pa.RecordBatch:
     offsets, words, hit, _ = _scan(rows.column("text"), *known)
+    hit = _with_earlier(hit, words, rows.column(_HITS))
     counts = np.bincount(words.owner, hit, rows.num_rows)
     if not hit.any():
         return rows
@@ -155,8 +177,10 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, most_hit: float
 
     Keeps all columns; ``n_chars``, where there is one, follows a changed text. A document
     goes when more than ``most_hit`` of its words are hit. Null and clean texts stay as they are.
+    The whole benchmark is searched for in the uncut text, whatever its size.
     """
-    return _search(docs, benchmark, lambda rows, known: _cut(rows, known, most_hit))
+    rows = docs.withColumn(_HITS, F.lit(None).cast("binary"))
+    return _search(rows, benchmark, _collect, lambda rows, known: _cut(rows, known, most_hit)).drop(_HITS)
 
 
 def document_contamination(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -109,6 +109,19 @@ def test_contamination(spark):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_contamination_by_a_benchmark_in_parts(spark, monkeypatch):
+    # Made-up items that overlap by half, so that each text has passages of several parts.
+    words = [f"word{i}" for i in range(40)]
+    items = [(i, " ".join(words[5 * i:5 * i + 10])) for i in range(7)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    other = " ".join(f"own{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, f"{other} {' '.join(words)} end"), (2, f"{other} {' '.join(words[:20])} end")], "doc_id bigint, text string")
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", sum(len(t) for _, t in items) // 3)
+    cut = {r.doc_id: r.text for r in decontamination.remove_contamination(docs, benchmark, most_hit=1.0).collect()}
+    assert cut == {1: f"{other}  end", 2: f"{other}  end"}
+    assert {r.doc_id for r in decontamination.remove_contamination(docs, benchmark).collect()} == {2}
+
+
 def test_packing_round_trip(spark, sf001, texts):
     tokenizer = packing._tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
