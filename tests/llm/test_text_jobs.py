@@ -178,6 +178,12 @@ def test_line_dedup_keeps_lines_that_differ_in_a_number_or_short_word(spark):
     assert {r.doc_id for r in line_dedup.line_decisions(docs).where("keep").collect()} == set(range(11))
 
 
+def test_line_dedup_of_repeated_rows(spark):
+    rows = [(1, "a line of two texts"), *[(2, "only in the second\na line of two texts\nand its last one")] * 2]
+    got = sorted(tuple(r) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert got == [rows[0], *[(2, "only in the second\nand its last one")] * 2]
+
+
 def test_line_dedup_keeps_first_of_equal_lines(spark, sf001, texts):
     first = {}
     for i in sorted(texts):
