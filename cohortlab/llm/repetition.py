@@ -10,7 +10,7 @@ from cohortlab.llm import text as tx
 
 LENGTHS = (5, 6, 7, 8, 9, 10)
 #: Largest share of a text's word characters that may lie inside repeated sequences of each length.
-LIMITS = {5: 0.30, 6: 0.29, 7: 0.28, 8: 0.27, 9: 0.26, 10: 0.25}
+LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 LINE_LIMIT = 0.30
 _BASE_WINDOW = 8
 

@@ -97,6 +97,12 @@ def test_repetition(spark, sf001, texts):
         assert r.kept <= (not r.base_failed)
 
 
+def test_repetition_drops_a_fifth_in_repeats(spark):
+    words = [f"w{i:03d}" for i in range(90)]
+    docs = spark.createDataFrame([(1, " ".join(words + words[:10])), (2, " ".join(words))], "doc_id bigint, text string")
+    assert {r.doc_id: (r.base_failed, r.kept) for r in repetition.repetition_rules(docs).collect()} == {1: (False, False), 2: (False, True)}
+
+
 def test_contamination(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     benchmark = spark.createDataFrame([(1, item), (2, "short item here"), (3, None), (10, item)], "item_id bigint, text string")
