@@ -30,14 +30,15 @@ def quota_cuts(rows: DataFrame, by: list[str], order: str, weight: Column, quota
     less than its quota is drawn whole. ``quotas`` has one row for each group.
     """
     narrow = rows.select(group_key(by).alias("group"), F.col(order).alias("_order"), weight.cast("long").alias("_weight"))
-    part = quotas.select(group_key(by).alias("group"), F.col(quota).cast("double").alias("_quota"), F.lit(0).cast("long").alias("_before"), F.lit(0).cast("long").alias("_at"))
-    above, whole = PRIORITY_BITS, None
+    part = quotas.select(group_key(by).alias("group"), F.col(quota).cast("double").alias("_quota"), F.lit(0).cast("long").alias("_before"))
+    above, whole = None, None
     upto = F.sum("_weight").over(Window.partitionBy("group").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)) + F.col("_before")
     for bits in STEPS:
-        inside = narrow.join(part, "group").where(F.shiftright("_order", above) == F.col("_at"))
-        sums = inside.groupBy("group", "_quota", "_before", F.shiftright("_order", bits).alias("_value")).agg(F.sum("_weight").alias("_weight"))
+        # Rows are joined by range, not by group, which may hold a third of them.
+        inside = narrow if above is None else narrow.withColumn("_at", F.shiftright("_order", above)).join(part.select("group", "_at"), ["group", "_at"])
+        sums = inside.groupBy("group", F.shiftright("_order", bits).alias("_value")).agg(F.sum("_weight").alias("_weight"))
         ends = F.min(F.when(F.col("_upto") >= F.col("_quota"), F.struct("_value", "_upto", "_weight"))).alias("_end")
-        found = sums.withColumn("_upto", upto).groupBy("group", "_quota").agg(ends)
+        found = sums.join(part.select("group", "_quota", "_before"), "group").withColumn("_upto", upto).groupBy("group", "_quota").agg(ends)
         if whole is None:
             whole = found.where("_end IS NULL").select("group", F.lit(2**PRIORITY_BITS - 1).alias("cut"))
         part = found.where("_end IS NOT NULL").select("group", "_quota", (F.col("_end._upto") - F.col("_end._weight")).alias("_before"),
