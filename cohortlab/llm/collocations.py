@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from cohortlab.llm import text as tx
 from cohortlab.session import materialize, ship_package
 
-#: Bytes of text that one task mines at a time, about.
-SHARD_BYTES = 32 << 20
+#: Texts are dealt into this many shards at least, and into more where a shard would have more bytes.
+LEAST_SHARDS, SHARD_BYTES = 24, 32 << 20
 #: The filter of candidates has 16 to 32 bits for each, and 2**28 at most; a full one lets more phrases through to the exact count.
 _FILTER_BITS = 28
 _ENDS = b".,;:!?\n\v\f\r"
@@ -78,7 +78,7 @@ class _Shards:
         text = F.coalesce(F.col("text").cast("string"), F.lit(""))
         rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text.alias("text"))
         size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        self.support, self.texts = support, materialize(rows.repartition(max(-(-size // SHARD_BYTES), 1)))
+        self.support, self.texts = support, materialize(rows.repartition(max(-(-size // SHARD_BYTES), LEAST_SHARDS)))
         held = self.texts.groupBy(F.spark_partition_id().alias("shard"), "lang").agg(F.sum(F.octet_length("text")).alias("held"))
         held = materialize(held)
         totals = held.groupBy("lang").agg(F.sum("held").alias("total"))
