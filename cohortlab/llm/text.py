@@ -49,8 +49,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and the offsets where each begins; null is empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    """The bytes of all texts (or binary values) in a row, and the offsets where each begins; null is empty."""
+    texts = pc.fill_null(texts, pa.scalar("").cast(texts.type)).cast(pa.large_binary() if pa.types.is_binary(texts.type) else pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if texts.buffers()[2] is None:
         return np.zeros(0, np.uint8), offsets - offsets[0]

@@ -49,7 +49,7 @@ def expected(rows, paths):
 
 def aligned(docs, paths):
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "groups_sha256"]
-    return list(map(tuple, token_alignment.align_documents(docs, *paths).select(*columns).collect()))
+    return list(map(tuple, token_alignment.align_documents(docs, *paths, with_groups=True).select(*columns).collect()))
 
 
 def test_equals_a_walk_over_the_tokens(spark, sf001, paths):
