@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,16 @@ def _deal(tokens: np.ndarray, before: np.ndarray, parts: int, common: np.ndarray
     return keys
 
 
+def _pack_ids(ids: pa.ChunkedArray) -> bytes:
+    """IDs of 8 bytes each, then a byte for each that says whether it is null."""
+    return pc.fill_null(ids, 0).to_numpy().tobytes() + ids.is_null().to_numpy().tobytes()
+
+
+def _unpack_ids(packed: bytes) -> pa.Array:
+    n = len(packed) // 9
+    return pa.array(np.frombuffer(packed, np.int64, n), mask=np.frombuffer(packed, bool, n, 8 * n))
+
+
 def _send(parts: int, common: np.ndarray):
     """Packs the tokens of some documents at a time into a row for each part."""
     names = ["part", "batch", "docs", "learned", "words", "runs", "before", "owners"]
@@ -88,7 +99,7 @@ def _send(parts: int, common: np.ndarray):
         order = np.argsort(keys, kind="stable")
         keys, tokens, before, owners = keys[order], tokens[order], before[order], owners[order]
         edges = np.searchsorted(keys, np.array([k * _width(parts) for k in range(parts)], np.uint64)).tolist() + [len(keys)]
-        rows = [(number % parts, number, table.column("doc_id").to_numpy().tobytes(), None, None, None, None, None)]
+        rows = [(number % parts, number, _pack_ids(table.column("doc_id")), None, None, None, None, None)]
         for k, (a, b) in enumerate(zip(edges, edges[1:])):
             if a < b:
                 starts = np.flatnonzero(np.concatenate([[True], tokens[a + 1:b] != tokens[a:b - 1]]))
@@ -159,13 +170,13 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds up the parts' sums of each batch of documents; rows come sorted by batch, its documents first."""
     names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
     ids, sums = None, {}
-    result = lambda: pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(sums[k]) for k in ("tokens", "known", "base", "score"))], names)
+    result = lambda: pa.RecordBatch.from_arrays([ids, *(pa.array(sums[k]) for k in ("tokens", "known", "base", "score"))], names)
     for batch in batches:
         for docs, values in zip(batch.column("docs").to_pylist(), batch.column("sums").to_pylist()):
             if docs is not None:
                 if ids is not None:
                     yield result()
-                ids = np.frombuffer(docs, np.int64)
+                ids = _unpack_ids(docs)
                 sums = {k: np.zeros(len(ids), t) for k, t in (("tokens", np.int64), ("known", np.int64), ("base", float), ("score", float))}
             else:
                 values = np.frombuffer(values, _SUMS)
@@ -180,7 +191,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
 
     Returns for each row: ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those
     seen in learning), ``train_tokens``, ``base_score`` (each word by its own share) and
-    ``score`` (each word after the one before). A null text is only its end.
+    ``score`` (each word after the one before). A null text is only its end. Null and repeated IDs stay as they are.
 
     The model grows with the corpus, so no task or executor holds all of it. The words are dealt to
     parts; a part gets each of its words with the word before it from all texts, builds its piece of

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import re
 
 import numpy as np
@@ -16,6 +17,8 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 1500
 #: Words of one entity, at most, and words around a digit or @ that are looked at.
 LONGEST, AROUND = 5, 2
+#: Words that are cut into entities at a time.
+WORDS = 200
 #: Chance from which a span that no pattern finds is reported.
 SURE = 0.95
 
@@ -24,6 +27,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: A number long enough to be personal, however it is written.
+_NUMBER = re.compile(r"[0-9](?:[ ()./+-]{0,3}[0-9]){6,}")
+_GROUPED = re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}[.,;:!?)]*")
 _WORD, _EVIDENCE = re.compile(r"[^ \t\n\v\f\r]+"), re.compile(r"[0-9@]")
 
 
@@ -62,10 +68,10 @@ def _stretches(text: str) -> list[list[tuple[int, int]]]:
     out: list[list[tuple[int, int]]] = []
     covered = np.cumsum(near) > 0
     for i in np.flatnonzero(covered[:-1]):
-        if i and covered[i - 1] and len(out[-1]) < 200:
+        if i and covered[i - 1] and len(out[-1]) < WORDS:
             out[-1].append(words[i])
-        else:
-            out.append([words[i]])
+        else:  # a long stretch goes on in another, which repeats its last words
+            out.append([words[i]] if not i or not covered[i - 1] else out[-1][-LONGEST:] + [words[i]])
     return out
 
 
@@ -75,7 +81,34 @@ def _features(span: str, words: int) -> list[float]:
     parts = span.rstrip(".,").split(".")
     return [1, words == 1, words > 2, digits == 0, 0 < digits < 7, 7 <= digits < 10, 10 <= digits <= 15, 14 <= digits <= 19, digits > 19, letters == 0, letters > digits,
             "@" in span, "@" in span and "." in span.split("@")[-1], span[0] == "+", len(parts) == 4 and all(p.isdigit() and len(p) < 4 for p in parts),
-            14 <= digits <= 19 and letters == 0 and _luhn("".join(c for c in span if c in "0123456789")), span[-1:].isdigit(), "=" in span or '"' in span]
+            14 <= digits <= 19 and letters == 0 and _luhn("".join(c for c in span if c in "0123456789")), span[-1:].isdigit(), "=" in span or '"' in span,
+            _GROUPED.fullmatch(span) is not None, " at " in span or "(at)" in span or "[at]" in span]
+
+
+def _variants(span: str, kind: int) -> list[str]:
+    """Other ways to write what a pattern has found, which the patterns miss."""
+    digits = "".join(filter("0123456789".__contains__, span))
+    if KINDS[kind] == "phone":
+        area, office, line = digits[-10:-7], digits[-7:-4], digits[-4:]
+        return [f"({area}) {office}-{line}", f"{area}-{office}-{line}", f"{area}.{office}.{line}"]
+    if KINDS[kind] == "email":
+        return [span.replace("@", at) for at in (" at ", "(at)", " [at] ")]
+    return [".".join(digits[i:i + 4] for i in range(0, len(digits), 4))] if KINDS[kind] == "card" else []
+
+
+def _lessons(text: str) -> list[tuple[str, list[tuple[int, int, int]]]]:
+    """A stretch with its spans, and its copies with one of them written otherwise.
+
+    Nobody knows what a long number is that no pattern finds, so a stretch with one teaches nothing.
+    """
+    spans = pattern_spans(text)
+    if any(not any(a < m.end() and m.start() < b for a, _, b in spans) for m in _NUMBER.finditer(text)):
+        return []
+    out = [(text, spans)]
+    if len(spans) == 1:
+        (a, kind, b), = spans
+        out += [(text[:a] + v + text[b:], [(a, kind, a + len(v))]) for v in _variants(text[a:b], kind)]
+    return out
 
 
 def _segments(text: str, words: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,22 +151,26 @@ def _best(begin: np.ndarray, end: np.ndarray, scores: np.ndarray) -> list[tuple[
 
 
 def train_field(docs: DataFrame, passes: int = 4, rate: float = 0.3) -> np.ndarray:
-    """Weights of each kind's span features, learned from what the patterns find in a bounded sample of stretches."""
+    """Weights of each kind's span features, learned from a bounded sample of stretches, half of them with spans that the patterns find.
+
+    The field also learns from copies of these that write the found spans in ways that the patterns miss.
+    """
 
     def stretches(part: pa.RecordBatch) -> dict:
-        return {"stretch": pa.array([text[w[0][0]:w[-1][1]] for text in part.column("text").to_pylist() if text and _EVIDENCE.search(text) for w in _stretches(text)], pa.string())}
+        found = [text[w[0][0]:w[-1][1]] for text in part.column("text").to_pylist() if text and _EVIDENCE.search(text) for w in _stretches(text)]
+        return {"stretch": pa.array(found, pa.string()), "known": pa.array([bool(pattern_spans(x)) for x in found], pa.bool_())}
 
-    rows = tx.map_texts(docs, {"text": "string"}, stretches, "stretch string")
-    sample = [r.stretch for r in rows.orderBy(F.xxhash64("stretch"), "stretch").limit(SAMPLE).collect()]
+    rows = tx.map_texts(docs, {"text": "string"}, stretches, "stretch string, known boolean").distinct()
+    sample = [r.stretch for known in (True, False) for r in rows.where(F.col("known") == known).orderBy(F.xxhash64("stretch"), "stretch").limit(SAMPLE // 2).collect()]
     weights = np.zeros((len(KINDS) + 1, len(_features("x", 1))))
     weights[0, 0], squares = 1.0, np.full_like(weights, 1e-6)
     prepared = []
-    for text in sample:
+    for text, spans in (lesson for stretch in sample for lesson in _lessons(stretch)):
         words = [m.span() for m in _WORD.finditer(text)]
         begin, end, table = _segments(text, words)
         truth, starts, ends = np.zeros((len(begin), len(KINDS) + 1)), np.array([w[0] for w in words]), np.array([w[1] for w in words])
         free = np.ones(len(words), bool)
-        for a, kind, b in pattern_spans(text):
+        for a, kind, b in spans:
             i, j = int(np.searchsorted(ends, a, side="right")), int(np.searchsorted(starts, b))
             at = np.flatnonzero((begin == i) & (end == j))
             if len(at) and free[i:j].all():
@@ -159,18 +196,20 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         patterns, spans = [], []
         for text in part.column("text").to_pylist():
             found = pattern_spans(text) if text and _EVIDENCE.search(text) else []
-            more = []
+            more, starts = set(), [a for a, _, _ in found]
+            ends = np.maximum.accumulate([b for _, _, b in found]).tolist()  # the last end of this and all earlier spans
             for words in _stretches(text) if text and _EVIDENCE.search(text) else []:
                 begin, end, table = _segments(text, words)
                 scores, chances = table @ weights.T, None
                 for s, kind in _best(begin, end, scores):
                     a, b = words[begin[s]][0], words[end[s] - 1][1]
-                    if not any(x < b and a < y for x, _, y in found):
+                    before = bisect.bisect_left(starts, b)
+                    if not before or ends[before - 1] <= a:
                         chances = _chances(begin, end, scores) if chances is None else chances
                         if chances[s, kind] >= SURE:
-                            more.append((a, kind - 1, b))
+                            more.add((a, kind - 1, b))
             patterns.append([f"{KINDS[k]}:{a}:{b}" for a, k, b in found])
-            spans.append([f"{KINDS[k]}:{a}:{b}" for a, k, b in sorted(found + more)])
+            spans.append([f"{KINDS[k]}:{a}:{b}" for a, k, b in sorted([*found, *more])])
         kind = pa.list_(pa.string())
         return {"doc_id": part.column("doc_id"), "patterns": pa.array(patterns, kind), "spans": pa.array(spans, kind)}
 

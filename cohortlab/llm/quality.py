@@ -15,7 +15,9 @@ from cohortlab.llm.toxicity import labelled_sample
 #: Labelled documents of each class, and documents without a label, that the views learn from, at most about.
 SAMPLE, POOL = 5000, 10_000
 ROUNDS, SURE = 3, 0.95
-_MEASURES, _SOURCES, _LANGS = 7, 32, 8
+#: Places that words are hashed to; a text's share of words in each is a feature of its contents.
+WORD_PLACES = 256
+_MEASURES, _SOURCES, _LANGS = 7 + WORD_PLACES, 32, 8
 
 
 def _views(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +32,9 @@ def _views(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     content = np.stack([
         upper / np.maximum(upper + lower, 1), each((data > 32) & (data < 48)) / counts, each(np.isin(data, np.frombuffer(b"#*$%&|<>", np.uint8))) / counts,
         each((data >= 48) & (data <= 57)) / size, length / 10, np.bincount(words.owner[pairs], minlength=n) / counts, np.log1p(words.counts) / 10], 1)
+    places = words.owner * WORD_PLACES + (words.hashes % np.uint64(WORD_PLACES)).astype(np.int64)
+    shares = np.bincount(places, minlength=n * WORD_PLACES).reshape(n, WORD_PLACES) / counts[:, None]
+    content = np.concatenate([content, np.sqrt(shares)], 1)
     lines = each(data == 10) + 1
     code = lambda name, k: np.eye(k)[[zlib.crc32((v or "").encode()) % k for v in part.column(name).to_pylist()]].reshape(n, k)
     page = np.concatenate([np.stack([np.log1p(size) / 10, np.log1p(lines) / 10, np.log1p(size / lines) / 10], 1), code("source", _SOURCES), code("lang", _LANGS)], 1)
@@ -50,17 +55,18 @@ def _logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.clip(x @ w[:-1] + w[-1], -30, 30)
 
 
-def _measured(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """Both views of a bounded sample, and its labels."""
+def _measured(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Both views of a bounded sample, its labels, and the quarter of it, by a hash of the IDs, that is held back."""
 
     def run(part: pa.RecordBatch) -> dict:
         content, page = _views(part)
-        return {"label": part.column("label"), "content": pa.array(list(content), pa.list_(pa.float64())), "page": pa.array(list(page), pa.list_(pa.float64()))}
+        return {"order": part.column("order"), "label": part.column("label"), "content": pa.array(list(content), pa.list_(pa.float64())), "page": pa.array(list(page), pa.list_(pa.float64()))}
 
-    columns = {"text": "string", "source": "string", "lang": "string", "label": "int"}
-    found = tx.map_texts(rows, columns, run, "label int, content array<double>, page array<double>").toPandas()
+    columns = {"text": "string", "source": "string", "lang": "string", "label": "int", "order": "bigint"}
+    rows = rows.withColumn("order", F.xxhash64("doc_id", F.lit(1)))
+    found = tx.map_texts(rows, columns, run, "order bigint, label int, content array<double>, page array<double>").toPandas().sort_values("order", kind="stable")
     widths = {"content": _MEASURES, "page": 3 + _SOURCES + _LANGS}
-    return [np.array(found[c].tolist(), float).reshape(len(found), n) for c, n in widths.items()], found["label"].to_numpy(float)
+    return [np.array(found[c].tolist(), float).reshape(len(found), n) for c, n in widths.items()], found["label"].to_numpy(float), found["order"].to_numpy(np.int64) % 4 == 0
 
 
 def score_quality(docs: DataFrame, train: DataFrame, labels: DataFrame) -> DataFrame:
@@ -70,18 +76,17 @@ def score_quality(docs: DataFrame, train: DataFrame, labels: DataFrame) -> DataF
     have a classifier. In every round each scores documents without a label, and those it is
     sure of join the other's examples. At the end the views' scores are calibrated and combined on a quarter of the labels
     that neither has learned from. Learns from a bounded sample of ``train``; scores all rows.
-    Null and empty texts are scored by their page. With labels of one class only, or none, every score is their mean, or 0.
+    Null and empty texts are scored by their page, rows without an ID like all others. With labels of one class only, or none, every score is their mean, or 0.
     """
     known = labelled_sample(train.select("doc_id", "text", "source", "lang"), labels, "quality", SAMPLE)
-    views, y = _measured(known)
+    views, y, held = _measured(known)
     if len(set(y)) < 2:
         return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit(float(y.max(initial=0))).alias("score"))
     share = min(1.0, POOL / max(train.count(), 1))
     free = train.select("doc_id", "text", "source", "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     free = free.join(labels.where("quality IS NOT NULL").select("doc_id"), "doc_id", "left_anti")
-    pool, _ = _measured(free.withColumn("label", F.lit(0)))
+    pool, _, _ = _measured(free.withColumn("label", F.lit(0)))
 
-    held = np.arange(len(y)) % 4 == 0
     lessons = [(v[~held], y[~held]) for v in views]
     for _ in range(ROUNDS):
         models = [_fit(*lesson) for lesson in lessons]

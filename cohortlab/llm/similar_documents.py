@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def _gather(rows: DataFrame, column: str, places, size: int, combine, dtype) ->
         chunks = [x.tobytes() for x in np.split(total, _CHUNKS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_CHUNKS), pa.int32()), pa.array(chunks, pa.binary())], ["chunk", "part"])
 
-    return _summed(rows.select(column).mapInArrow(run, "chunk int, part binary"), combine, dtype)
+    total = _summed(rows.select(column).mapInArrow(run, "chunk int, part binary"), combine, dtype)
+    return total if len(total) else np.zeros(size, dtype)  # a table without partitions gives no chunks
 
 
 def _count(texts: pa.Array) -> np.ndarray:
@@ -84,7 +86,7 @@ def shingle_sets(docs: DataFrame, ranks: Broadcast, wanted: Broadcast | None = N
 
     def run(part: pa.RecordBatch) -> dict:
         if wanted is not None:
-            ids = tx.mix(part.column("doc_id").to_numpy().astype(np.uint64)) >> np.uint64(64 - _MARK_BITS)
+            ids = tx.mix(pc.fill_null(part.column("doc_id"), 0).to_numpy().astype(np.uint64)) >> np.uint64(64 - _MARK_BITS)
             part = part.filter(pa.array((wanted.value[ids >> np.uint64(3)] >> (ids & np.uint64(7)).astype(np.uint8) & 1).astype(bool)))
         hashes, first = _shingles(part.column("text"))
         rank = ranks.value[hashes >> np.uint64(64 - _CELLS_LOG2)].astype(np.uint64)
@@ -156,7 +158,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     Returns for each row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest ID that links reach. Texts of fewer than five words are one shingle; null and
-    empty texts have none and link with nothing. IDs must be unique and not null.
+    empty texts have none and link with nothing. Rows that share an ID count as one document with several
+    texts. Rows without an ID link with nothing and have no component.
 
     Documents of equal sets count once. Those with the same size and prefix (the rarest
     fifth of the shingles) form a group, and groups that share a prefix shingle are
@@ -174,7 +177,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ranks = spark.sparkContext.broadcast(ranks.clip(0, 31).astype(np.uint8))
     sets = materialize(shingle_sets(docs, ranks))
 
-    full = sets.where("n > 0")
+    full = sets.where("n > 0 AND doc_id IS NOT NULL")
     distinct = full.groupBy("set_id").agg(
         F.min("doc_id").alias("member"), F.min("group_id").alias("group_id"), F.min("n").alias("n"), F.min(F.element_at("prefix", -1)).alias("top"))
     groups = distinct.groupBy("group_id").agg(F.min("member").alias("grp"))
@@ -211,7 +214,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     found = connected_components(links.union(more), "a", "b").select(F.col("node").alias("member"), "component")
     own = full.select("doc_id", "set_id").join(distinct.select("set_id", "member"), "set_id").join(found, "member", "left")
-    own = own.select("doc_id", F.coalesce("component", "member").alias("component"))
+    own = own.groupBy("doc_id").agg(F.min(F.coalesce("component", "member")).alias("component"))
     return sets.join(own, "doc_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 

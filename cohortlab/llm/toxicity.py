@@ -104,12 +104,17 @@ def toxicity_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], k
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int = SAMPLE) -> DataFrame:
-    """Rows with a label 0 or 1 in ``column`` of ``labels``, about ``size`` of each class at most, picked by a hash of their IDs."""
+    """Rows with a label 0 or 1 in ``column`` of ``labels``, about ``size`` of each class at most, picked by a hash of their IDs.
+
+    ``total`` is the number of all labels of a row's class. Labels of IDs that ``docs`` doesn't have count for nothing.
+    """
     known = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+    known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
     sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, size / sizes.get(1, 1)).otherwise(size / sizes.get(0, 1))
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    return docs.join(F.broadcast(picked), "doc_id")
+    total = F.when(F.col("label") == 1, F.lit(sizes.get(1, 0))).otherwise(F.lit(sizes.get(0, 0)))
+    return docs.join(F.broadcast(picked), "doc_id").withColumn("total", total.cast("long"))
 
 
 def score_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame) -> DataFrame:
@@ -122,7 +127,7 @@ def score_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame) -> Data
     score of a text without words. With labels of one class only, or none, every score is their mean, or 0.
     """
     sample = materialize(labelled_sample(train.select("doc_id", "text"), labels, "toxic"))
-    sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    sizes = {r.label: r for r in sample.groupBy("label").agg(F.count("*").alias("n"), F.first("total").alias("total")).collect()}
     if len(sizes) < 2:
         return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit(float(max(sizes, default=0))).alias("score"))
     lexicon = learn_lexicon(sample)
@@ -132,8 +137,7 @@ def score_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame) -> Data
     trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, stepSize=0.2, seed=1, minInstancesPerNode=5).fit(rows.where(~held))
     margin = lambda df: trees.transform(df).withColumn("margin", vector_to_array("rawPrediction")[1]).drop("prediction")
     # The sample holds the classes at other rates than the labels; weights bring the shares back.
-    totals = {r.label: r["count"] for r in labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("toxic").alias("label")).count().collect()}
-    weight = F.when(F.col("label") == 1, totals.get(1, 1) / sizes[1]).otherwise(totals.get(0, 1) / sizes[0])
+    weight = F.when(F.col("label") == 1, sizes[1].total / sizes[1].n).otherwise(sizes[0].total / sizes[0].n)
     curve = IsotonicRegression(labelCol="label", featuresCol="margin", weightCol="weight").fit(margin(rows).where(held).withColumn("weight", weight))
     scored = margin(toxicity_features(docs, lexicon, {"doc_id": "bigint"}).select("doc_id", vector))
     return curve.transform(scored).select("doc_id", F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0)).alias("score"))

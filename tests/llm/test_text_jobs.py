@@ -10,8 +10,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cohortlab.llm import decontamination, language, language_model, line_dedup, packing, personal_data, quality, repetition, similar_documents, toxicity
+from cohortlab.llm import decontamination, language, language_model, line_dedup, packing, personal_data, quality, repetition, similar_documents, text, toxicity
 from cohortlab.llm.ngram_trie import EliasFano, NgramTrie
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -245,16 +246,56 @@ def test_personal_data_patterns():
     assert found == [("email", "a.b@x.example.org"), ("ip", "10.0.0.1"), ("card", "4111-1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
 
 
-def test_odd_rows(spark, odd):
-    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(12)], "doc_id bigint, quality int, toxic int")
-    benchmark = spark.createDataFrame([(1, "nothing of this is in any text")], "item_id bigint, text string")
-    weights = personal_data.train_field(odd)
-    for docs in (odd, odd.limit(0)):
-        n = docs.count()
-        jobs = [repetition.repetition_rules(docs), similar_documents.similar_documents(docs), decontamination.find_contamination(docs, benchmark),
-                language.identify_languages(docs, language.train_filters(odd)), language_model.score_documents(docs, docs["doc_id"] > 3),
-                personal_data.find_personal_data(docs, weights), toxicity.score_toxicity(docs, docs, labels), quality.score_quality(docs, docs, labels)]
-        for job in jobs:
-            assert job.count() == n
-        assert packing.pack_documents(docs).select("doc_id").distinct().count() == n
-        assert line_dedup.dedup_lines(docs).columns == docs.columns
+def test_personal_data_in_forms_that_the_patterns_miss(spark, sf001):
+    weights = personal_data.train_field(spark.read.parquet(f"{sf001}/documents.parquet"))
+    # Numbers and addresses made up for the test.
+    hidden = [f"{text} {form}{i:03d}{end}" for i in range(20) for text, form, end in (
+        ("please call", "(743) 555-3", " today"), ("my number is", "212-555-7", " or so"), ("fax", "640.555.8", " for details"))]
+    clean = [f"In {1900 + i} they sold {i * 37} of {i * 911} boxes, see page {i}." for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(hidden + clean)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs, weights).collect()}
+    assert sum(bool(found[i]) for i in range(len(hidden))) >= 0.8 * len(hidden)
+    assert sum(bool(found[len(hidden) + i]) for i in range(len(clean))) <= 0.05 * len(clean)
+
+
+@pytest.mark.parametrize("job, column", [(toxicity.score_toxicity, "toxic"), (quality.score_quality, "quality")])
+def test_held_out_labels_and_partitions_change_no_score(spark, sf001, job, column):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    held = text.held_out("doc_id", 5)
+    scores = [{r["doc_id"]: r["score"] for r in job(d, d.where(~held), marks).collect()} for d, marks in (
+        (docs, labels), (docs.repartition(7), labels.withColumn(column, F.when(held, 1).otherwise(F.col(column)))))]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
+#: Null, repeated and clashing values, and a text of many numbers.
+def odd_jobs():
+    labels = lambda spark: spark.createDataFrame([(i, i % 2, i % 2) for i in range(12)], "doc_id bigint, quality int, toxic int")
+    benchmark = lambda spark: spark.createDataFrame([(1, "nothing of this is in any text")], "item_id bigint, text string")
+    return {
+        "repetition": lambda docs, odd: repetition.repetition_rules(docs),
+        "similar documents": lambda docs, odd: similar_documents.similar_documents(docs),
+        "contamination": lambda docs, odd: decontamination.find_contamination(docs, benchmark(docs.sparkSession)),
+        "languages": lambda docs, odd: language.identify_languages(docs, language.train_filters(odd)),
+        "language model": lambda docs, odd: language_model.score_documents(docs, docs["doc_id"] > 3),
+        "personal data": lambda docs, odd: personal_data.find_personal_data(docs, personal_data.train_field(odd)),
+        "toxicity": lambda docs, odd: toxicity.score_toxicity(docs, docs, labels(docs.sparkSession)),
+        "quality": lambda docs, odd: quality.score_quality(docs, docs, labels(docs.sparkSession)),
+    }
+
+
+@pytest.mark.parametrize("name", list(odd_jobs()))
+def test_odd_rows(spark, odd, name):
+    more = [(None, "no id at all", "en", "s", 12, "x"), (4, "again", None, None, None, None), (4, "again", None, None, None, None), (50, "77 " * 50_000, "en", "s", 1, "x")]
+    rows = odd.union(spark.createDataFrame(more, odd.schema)).withColumn("_id", F.lit(1)).withColumn("label", F.lit("x"))
+    job = odd_jobs()[name]
+    for docs in (rows, rows.limit(0), spark.createDataFrame([], rows.schema)):
+        found = job(docs, odd).select("doc_id").collect()
+        assert collections.Counter(r["doc_id"] for r in found) == collections.Counter(r["doc_id"] for r in docs.select("doc_id").collect())
+
+
+def test_odd_rows_are_packed_and_deduplicated(spark, odd):
+    rows = odd.withColumn("_id", F.lit(1)).withColumn("kept_lines", F.lit("x"))
+    for docs in (rows, rows.limit(0), spark.createDataFrame([], rows.schema)):
+        assert packing.pack_documents(docs).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+        found = line_dedup.dedup_lines(docs)
+        assert found.columns == docs.columns and found.count() <= docs.count()
