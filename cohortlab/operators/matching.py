@@ -9,20 +9,17 @@ Scale notes
 * Per-stratum quotas ("keep the first q of each arm") use the bucketed row
   positions of :mod:`cohortlab.operators.ranking`, so a stratum holding a
   third of all rows is still ranked by many tasks.
-* Greedy assignment is order dependent. Blocks that share no control are
-  independent; blocks up to ``max_block_edges`` edges run the sequential loop
-  in one Python task each (``applyInPandas``), and larger blocks run
-  deferred-acceptance proposal rounds as plain DataFrame jobs, which give
-  exactly the sequential result (all controls rank proposers by the same
-  priority, so the stable outcome is the serial one).
+* Greedy assignment is order dependent, but runs as rounds of proposals by all cases at
+  once, two shuffles each, which give exactly the sequential result.
 * Optimal assignment solves a min-cost flow per block in a Python task
-  (primal-dual with blocking flows). A block larger than ``max_block_edges``
-  raises an error instead of running for hours or out of memory.
+  (primal-dual with blocking flows).
 """
 
 from __future__ import annotations
 
+import functools
 import heapq
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -35,9 +32,6 @@ from pyspark.sql import types as T
 from cohortlab.operators.ranking import group_key, row_positions
 from cohortlab.session import checkpoint_dir, materialize, ship_package
 
-DEFAULT_MAX_BLOCK_EDGES = 2_000_000
-
-
 # --------------------------------------------------------------------------- joins
 
 def _numeric(c: Column, dtype: T.DataType) -> Column:
@@ -84,6 +78,25 @@ def band_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]
     return L.join(R, cond, how).drop(L["_bk"]).drop(R["_bk"])
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
+              variables: Sequence[tuple[str, str]], limit: float) -> DataFrame:
+    """Pairs with equal keys that may be within ``limit`` of each other over all variables together.
+
+    Cells of a grid are as wide as the limit in every variable. The right side is copied to the neighbouring
+    cells (3 for each variable), so each row meets only those of cells around it. The caller
+    drops pairs that are too far apart. Rows with a null variable never pair.
+    """
+    width = float(limit) * 1.000001 + 1e-9
+    present = lambda columns: functools.reduce(lambda x, y: x & y, (F.col(c).isNotNull() for c in columns))
+    cell = lambda c: F.floor(F.col(c).cast("double") / width)
+    around = F.array(*(F.struct(*((cell(r) + d).alias(f"_cell{i}") for i, ((_, r), d) in enumerate(zip(variables, shift))))
+                       for shift in itertools.product((-1, 0, 1), repeat=len(variables))))
+    a = left.where(present(x for x, _ in variables)).withColumn("_cells", F.struct(*(cell(x).alias(f"_cell{i}") for i, (x, _) in enumerate(variables))))
+    b = right.where(present(x for _, x in variables)).withColumn("_cells", F.explode(around))
+    same = functools.reduce(lambda x, y: x & y, (a[x] == b[y] for x, y in keys), a["_cells"] == b["_cells"])
+    return a.join(b, same).drop(a["_cells"]).drop(b["_cells"])
+
+
 def transform_covariates(df: DataFrame, cols: list[str], how: str) -> DataFrame:
     """Replaces ``cols`` by pooled z-scores (sample SD; 0 for a constant column) or by
     pooled mid-ranks; nulls stay null."""
@@ -150,114 +163,52 @@ def arm_counts(df: DataFrame, arm_col: str, keys: list[str], arms: Sequence[int]
 
 # --------------------------------------------------------------------------- greedy assignment
 
-def _sequential_greedy(pdf: pd.DataFrame, k: int, order: list[str]) -> pd.DataFrame:
-    """The sequential loop on one block: rounds 1..k, cases in ``_case_ord`` order, each
-    taking its first untaken control in ``order`` (columns, smallest first). Returns
-    the chosen edge rows with ``round``.
-    """
-    if pdf.empty:
-        return pdf.assign(round=pd.Series(dtype="int32")).iloc[0:0]
-    pdf = pdf.sort_values(["_case_ord", *order], kind="mergesort").reset_index(drop=True)
-    case_vals = pdf["_case_ord"].to_numpy()
-    ctrl = pdf["_ctrl"].to_numpy()
-    starts = np.flatnonzero(np.r_[True, case_vals[1:] != case_vals[:-1]])
-    ends = np.r_[starts[1:], len(pdf)]
-    ptr = starts.copy()
-    taken: set = set()
-    chosen_rows, chosen_round = [], []
-    for r in range(1, k + 1):
-        for ci in range(len(starts)):
-            i, e = ptr[ci], ends[ci]
-            while i < e and ctrl[i] in taken:
-                i += 1
-            if i < e:
-                taken.add(ctrl[i])
-                chosen_rows.append(i)
-                chosen_round.append(r)
-                i += 1
-            ptr[ci] = i
-    out = pdf.iloc[chosen_rows].copy()
-    out["round"] = np.asarray(chosen_round, dtype="int32")
-    return out
-
-
-def _proposal_rounds(edges: DataFrame, case_col: str, control_col: str, k: int) -> DataFrame:
-    """Deferred acceptance, one round at a time, over edges with a ``_pref`` struct.
-
-    Each iteration every case proposes to its best remaining edge, each control
-    keeps the earliest case and the other proposals are removed, so the edges run out
-    or no proposal is turned down. With one shared
-    priority the fixed point is the serial (sequential greedy) assignment.
+#: Rounds of proposals that are planned as one job.
+_ROUNDS_PER_JOB = 3
+
+
+def _propose(edges: DataFrame) -> DataFrame:
+    """Marks the edges of cases that ask for their best control left (``_asks``), and the earliest to ask each control.
+
+    A control that is asked for stays taken: later on only an earlier case can get it. So
+    edges of cases behind the holder are ``_lost`` for good.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    remaining = edges.checkpoint(eager=True)
-    results = None
-    for r in range(1, k + 1):
-        live = remaining
-        while True:
-            best = live.groupBy("_case_ord").agg(
-                F.min(F.struct("_pref", F.col("_ctrl"))).alias("_b"))
-            prop = best.select("_case_ord", F.col("_b._ctrl").alias("_ctrl"))
-            acc = prop.groupBy("_ctrl").agg(F.min("_case_ord").alias("_case_ord"))
-            rejected = prop.join(acc, ["_ctrl", "_case_ord"], "left_anti")
-            if rejected.limit(1).count() == 0:
-                break
-            live = live.join(rejected, ["_case_ord", "_ctrl"], "left_anti").checkpoint(eager=True)
-        chosen = live.join(prop, ["_case_ord", "_ctrl"], "left_semi").withColumn(
-            "round", F.lit(r).cast("int")).checkpoint(eager=True)
-        results = chosen if results is None else results.unionByName(chosen)
-        remaining = remaining.join(chosen.select("_ctrl"), "_ctrl", "left_anti").checkpoint(eager=True)
-    return results
+    case, control = Window.partitionBy("_case_ord"), Window.partitionBy("_ctrl")
+    asked = edges.withColumn("_asks", F.col("_pref") == F.min("_pref").over(case))
+    held = asked.withColumn("_holder", F.min(F.when(F.col("_asks"), F.col("_case_ord"))).over(control))
+    return held.withColumn("_lost", F.coalesce(F.col("_case_ord") > F.col("_holder"), F.lit(False)))
 
 
 def greedy_assign(edges: DataFrame, case_col: str, control_col: str, k: int,
-                  case_order: Column, preference: list[Column], block: list[str],
-                  max_block_edges: int = DEFAULT_MAX_BLOCK_EDGES) -> DataFrame:
-    """Sequential greedy k:1 assignment without reuse of controls.
-
-    ``case_order`` (numeric) orders cases; ``preference`` is a list of numeric
-    expressions, smallest first, ordering each case's edges (negate one for a
-    descending key; end with the control ID to break ties). ``block`` columns
-    must split the edges into groups sharing no control. Returns the edges
-    chosen, with ``round`` 1..k.
+                  case_order: Column, preference: list[Column]) -> DataFrame:
+    """Sequential greedy k:1 assignment without reuse of controls, for edges of any number and density.
+
+    ``case_order`` orders cases; ``preference`` is a list of expressions, smallest first,
+    ordering each case's edges (negate one for a descending key; end with the control ID to
+    break ties). Returns the edges chosen, with ``round`` 1..k.
+
+    In each round all cases ask for their best control at once, and each control goes to the earliest
+    of them. The others ask on, until nobody is turned down. As all controls rank cases alike, that
+    gives what the cases would take one after another. Windows hold the edges of one case or control only.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(edges.sparkSession)
-    e = edges.withColumns({
+    columns = edges.columns
+    live = edges.withColumns({
         "_case_ord": case_order, "_ctrl": F.col(control_col),
-        "_pref": F.struct(*[p.alias(f"p{i}") for i, p in enumerate(preference)]),
-        "_blk": group_key(block)})
-    sizes = e.groupBy("_blk").agg(F.count(F.lit(1)).alias("_blk_edges"))
-    tagged = materialize(e.join(sizes, "_blk", "inner"))
-    small = tagged.where(F.col("_blk_edges") <= max_block_edges).drop("_blk_edges")
-    large = tagged.where(F.col("_blk_edges") > max_block_edges).drop("_blk_edges")
-
-    flat_pref = [F.col(f"_pref.p{i}").alias(f"_p{i}") for i in range(len(preference))]
-    small_flat = small.select("*", *flat_pref).drop("_pref", "_blk")
-    group_cols = list(block)
-    if not group_cols:
-        small_flat = small_flat.withColumn("_one_block", F.lit(0))
-        group_cols = ["_one_block"]
-    out_schema = T.StructType(small_flat.schema.fields + [T.StructField("round", T.IntegerType())])
-    pnames = [f"_p{i}" for i in range(len(preference))]
-
-    def run_block(pdf):
-        res = _sequential_greedy(pdf, k, pnames)
-        return res[[f.name for f in out_schema.fields]]
-
-    by_block = small_flat.groupBy(*group_cols).applyInPandas(run_block, out_schema)
-    by_block = by_block.drop(*pnames)
-    if "_one_block" in by_block.columns:
-        by_block = by_block.drop("_one_block")
-
-    if large.limit(1).count() == 0:
-        res = by_block
-    else:
-        rounds = _proposal_rounds(large, case_col, control_col, k).drop("_pref")
-        res = by_block.unionByName(rounds.select(*by_block.columns))
-    return res.drop("_case_ord", "_ctrl", "_blk")
+        "_pref": F.struct(*[p.alias(f"p{i}") for i, p in enumerate(preference)])})
+    chosen = []
+    for r in range(1, k + 1):
+        while True:
+            for _ in range(_ROUNDS_PER_JOB - 1):
+                live = _propose(live).where(~F.col("_lost")).drop("_asks", "_holder", "_lost")
+            asked = materialize(_propose(live))
+            live = asked.where(~F.col("_lost")).drop("_asks", "_holder", "_lost")
+            if asked.where("_asks AND _lost").isEmpty():
+                break
+        chosen.append(asked.where("_asks").select(*columns, F.lit(r).cast("int").alias("round")))
+        live = asked.where("_holder IS NULL").drop("_asks", "_holder", "_lost")
+    return functools.reduce(DataFrame.unionByName, chosen)
 
 
 # --------------------------------------------------------------------------- optimal assignment

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import sum_present, upper_trim, whole_years
 from cohortlab.operators import matching as mt
 from cohortlab.operators import profile
-from cohortlab.operators.ranking import dense_number
+from cohortlab.operators.ranking import dense_number, prefix_sums, row_positions
 from cohortlab.session import job_table, materialize
 from cohortlab.sources.tables import read_table, write_table
 
@@ -99,13 +99,10 @@ def nearest_controls_without_replacement(spark: SparkSession, table_dir: str,
     preferred location first, then distance, then control ID."""
     pairs = caliper_pairs(caliper_members(spark, table_dir))
     edges = pairs.select(F.col("c_member_id").alias("case_id"),
-                         F.col("k_member_id").alias("control_id"), "prefer", "distance",
-                         F.col("c_role").alias("role"),
-                         F.col("c_manager_hierarchy_5").alias("manager"))
+                         F.col("k_member_id").alias("control_id"), "prefer", "distance")
     chosen = mt.greedy_assign(
         edges, "case_id", "control_id", k, case_order=F.col("case_id"),
-        preference=[-F.col("prefer"), F.col("distance"), F.col("control_id")],
-        block=["role", "manager"])
+        preference=[-F.col("prefer"), F.col("distance"), F.col("control_id")])
     return chosen.select("case_id", "control_id", "round", "distance")
 
 
@@ -250,7 +247,8 @@ class DistanceSpec:
     sum of w d^2, the weight not squared). ``transform`` replaces the variables,
     pooled over cases and controls, by z-scores (``standardize``) or mid-ranks
     (``rank``) before pairing, so calipers apply to transformed values. A caliper
-    list shorter than the variables covers the leading ones.
+    list shorter than the variables covers the leading ones. ``limit`` bounds the
+    distance itself, which ``decimals`` rounds first.
     """
     variables: tuple[str, ...] = ("age", "band_tenure_yrs")
     weights: tuple[float, ...] = (2.0, 1.0)
@@ -258,13 +256,17 @@ class DistanceSpec:
     exact: tuple[str, ...] = ("sex_norm", "role", "department_id")
     metric: str = "manhattan"
     transform: str | None = None
+    limit: float | None = None
+    decimals: int | None = None
 
     def validate(self, columns: list[str]) -> None:
         if self.metric not in ("manhattan", "euclidean"):
             raise ValueError("metric must be manhattan or euclidean")
         if self.transform not in (None, "standardize", "rank"):
             raise ValueError("transform must be standardize or rank")
-        if not self.calipers and not self.exact:
+        if self.limit is not None and self.limit < 0:
+            raise ValueError("the limit must be non-negative")
+        if self.limit is None and not self.calipers and not self.exact:
             raise ValueError("give calipers or exact keys; an unrestricted pairing is quadratic")
         if len(self.weights) != len(self.variables):
             raise ValueError("give one weight per matching variable")
@@ -304,7 +306,14 @@ def distance_pairs(subjects: DataFrame, spec: DistanceSpec = GREEDY_SPEC,
     cases, ctrls = _sides(subjects)
     bands = [(f"c_{v}", f"k_{v}", c) for v, c in zip(spec.variables, spec.calipers)]
     keys = [(f"c_{k}", f"k_{k}") for k in spec.exact]
-    if bands:
+    if spec.limit is not None and all(spec.weights):
+        # No variable can differ by more than the limit, whatever the others do, once its weight is taken out.
+        weight = min(spec.weights) if spec.metric == "manhattan" else min(spec.weights) ** 0.5
+        slack = 10.0 ** -spec.decimals if spec.decimals is not None else 0.0
+        pairs = mt.grid_join(cases, ctrls, keys, [(f"c_{v}", f"k_{v}") for v in spec.variables], (spec.limit + slack) / weight)
+        for a, b, most in bands:
+            pairs = pairs.where(F.abs(F.col(a) - F.col(b)) <= most)
+    elif bands:
         pairs = mt.band_join(cases, ctrls, keys, bands)
     else:
         cond = [cases[a] == ctrls[b] for a, b in keys]
@@ -316,7 +325,10 @@ def distance_pairs(subjects: DataFrame, spec: DistanceSpec = GREEDY_SPEC,
         dist = term if dist is None else dist + term
     if spec.metric == "euclidean":
         dist = F.sqrt(dist)
-    pairs = pairs.withColumn("distance", dist.cast("double"))
+    dist = dist.cast("double") if spec.decimals is None else F.round(dist.cast("double"), spec.decimals)
+    pairs = pairs.withColumn("distance", dist)
+    if spec.limit is not None:
+        pairs = pairs.where(F.col("distance") <= spec.limit)
     pairs = pairs.withColumn("time_gap", F.datediff("k_enroll_dt", "c_enroll_dt"))
     if later_control:
         pairs = pairs.where(F.col("time_gap") > 0)
@@ -354,7 +366,6 @@ def check_control_supply(subjects: DataFrame, k: int) -> None:
 
 
 def greedy_matches(subjects: DataFrame, k: int = 2, spec: DistanceSpec = GREEDY_SPEC,
-                   max_block_edges: int = mt.DEFAULT_MAX_BLOCK_EDGES,
                    case_seed: int | None = None, control_seed: int | None = None) -> DataFrame:
     """Greedy k:1 matches: cases in ascending ID take their nearest untaken control,
     ties to the smaller control ID, one round at a time. With a seed, cases (or the
@@ -369,8 +380,7 @@ def greedy_matches(subjects: DataFrame, k: int = 2, spec: DistanceSpec = GREEDY_
     pref = [F.col("distance"), F.col("control_id")]
     if control_seed is not None:
         pref = [F.col("distance"), priority("control_id", control_seed), F.col("control_id")]
-    return mt.greedy_assign(edges, "case_id", "control_id", k, case_order, pref,
-                            ["sex", "role", "department_id"], max_block_edges=max_block_edges)
+    return mt.greedy_assign(edges, "case_id", "control_id", k, case_order, pref)
 
 
 def risk_set_greedy_match(spark: SparkSession, table_dir: str, k: int = 2) -> DataFrame:
@@ -380,8 +390,7 @@ def risk_set_greedy_match(spark: SparkSession, table_dir: str, k: int = 2) -> Da
     check_control_supply(subjects, k)
     edges = _pair_rows(distance_pairs(subjects, later_control=True))
     chosen = mt.greedy_assign(edges, "case_id", "control_id", k, F.col("case_id"),
-                              [F.col("distance"), F.col("control_id")],
-                              ["sex", "role", "department_id"])
+                              [F.col("distance"), F.col("control_id")])
     return chosen.select("case_id", "control_id", "round", "distance", "time_gap")
 
 
@@ -391,6 +400,77 @@ def greedy_match(spark: SparkSession, table_dir: str) -> DataFrame:
         "case_id", "control_id", "round", "distance")
 
 
+def _matches_and_leftovers(spark: SparkSession, table_dir: str, name: str, subjects: DataFrame,
+                           spec: DistanceSpec, **seeds: int) -> DataFrame:
+    """Writes greedy 2:1 matches and the subjects left over; returns the matches."""
+    path = job_table(spark, table_dir, f"{name}/matches")
+    write_table(greedy_matches(subjects, 2, spec, **seeds).select("case_id", "control_id", "round", "distance"), path)
+    matches = spark.read.parquet(path)
+    write_table(unmatched(subjects, matches), job_table(spark, table_dir, f"{name}/unmatched"))
+    return matches
+
+
+def greedy_match_by_rank(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Greedy 2:1 matching on pooled ranks of age and band tenure, each within a tenth of all subjects.
+
+    Ranks depend on the order of values only, so a skewed covariate weighs no more than an even one.
+    """
+    subjects = greedy_subjects(spark, table_dir)
+    tenth = subjects.count() / 10
+    spec = DistanceSpec(calipers=(tenth, tenth), transform="rank")
+    return _matches_and_leftovers(spark, table_dir, "greedy_match_by_rank", subjects, spec)
+
+
+#: Order of cases and of equally near controls in the standardized match.
+CASE_SEED, CONTROL_SEED = 87877, 987973
+STANDARDIZED_SPEC = DistanceSpec(weights=(1.0, 1.0), calipers=(), metric="euclidean", transform="standardize", limit=0.5, decimals=6)
+
+
+def greedy_match_standardized(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Greedy 2:1 matching in seeded random order, up to half a standard deviation over both covariates together."""
+    return _matches_and_leftovers(spark, table_dir, "greedy_match_standardized", greedy_subjects(spark, table_dir),
+                                  STANDARDIZED_SPEC, case_seed=CASE_SEED, control_seed=CONTROL_SEED)
+
+
+def risk_set_draws(members: DataFrame, k: int, seed: int) -> DataFrame:
+    """``k`` random controls for each case among those of its role who enrolled later; cases with none have a null ``control_id``.
+
+    A role's controls are numbered by enrolment, so a case's risk set is a range of numbers. Draws are random
+    numbers in that range, joined to the controls that have them; the sets themselves are never listed.
+    """
+    controls = members.where("treatment_group = 0").select("role", F.col("member_id").alias("control_id"), F.col("enroll_dt").alias("control_dt"))
+    numbered = materialize(row_positions(controls, ["role"], ["control_dt", "control_id"], "number"))
+    days = numbered.groupBy("role", F.col("control_dt").alias("enroll_dt")).agg(F.count("*").alias("n"))
+    cases = members.where("treatment_group = 1").select("role", "enroll_dt", F.col("member_id").alias("case_id"))
+    dates = days.union(cases.select("role", "enroll_dt", F.lit(0).cast("long"))).groupBy("role", "enroll_dt").agg(F.sum("n").alias("n"))
+    upto = prefix_sums(dates, ["role"], ["enroll_dt"], ["n"]).select("role", "enroll_dt", F.col("cum_n").alias("passed"))
+    total = days.groupBy("role").agg(F.sum("n").alias("total"))
+    sets = cases.join(upto, ["role", "enroll_dt"]).join(total, "role", "left").withColumn("eligible", F.coalesce("total", F.lit(0)) - F.col("passed"))
+    # A draw is a number among those not yet drawn; each earlier draw at or below it, smallest first, moves it up by one.
+    places = F.array().cast("array<bigint>")
+    for i in range(k):
+        left = F.greatest(F.col("eligible") - i, F.lit(1))
+        place = F.pmod(F.xxhash64("case_id", F.lit(seed), F.lit(i)), left)
+        moved = F.aggregate(F.array_sort(places), place, lambda at, taken: at + (taken <= at).cast("long"))
+        places = F.when(F.col("eligible") > i, F.array_append(places, moved)).otherwise(places)
+    drawn = sets.select("role", "case_id", "enroll_dt", "eligible", "passed", F.posexplode_outer(places).alias("draw", "place"))
+    drawn = drawn.withColumn("number", F.col("passed") + F.col("place") + 1)
+    return drawn.join(numbered, ["role", "number"], "left").select(
+        "case_id", "control_id", (F.col("draw") + 1).cast("int").alias("draw"), F.col("eligible").cast("long").alias("eligible"),
+        F.datediff("control_dt", "enroll_dt").alias("time_gap"))
+
+
+def risk_set_controls(spark: SparkSession, table_dir: str, seed: int = 1) -> DataFrame:
+    """Two random controls for each treated member among the untreated ones of its role who enrolled later.
+
+    Writes the cases without any such control; returns the draws.
+    """
+    members = read_table(spark, table_dir, "members", ["member_id", "treatment_group", "role", "enroll_dt"])
+    drawn = materialize(risk_set_draws(members, 2, seed))
+    write_table(drawn.where("control_id IS NULL").select("case_id"), job_table(spark, table_dir, "risk_set_controls/without_controls"))
+    return drawn.where("control_id IS NOT NULL")
+
+
 def match_detail(matches: DataFrame, subjects: DataFrame) -> DataFrame:
     """Both sides' values, differences (case minus control) and the enrolment gap."""
     s = subjects.select("member_id", "age", "band_tenure_yrs", "enroll_dt")

@@ -213,7 +213,7 @@ def test_proposal_round_path_on_stored_tables(spark, sf001):
     want = sequential(edges, 2, lambda e: (e.distance, e.control_id))
     subjects = mm.greedy_subjects(spark, sf001)
     got = {(r["case_id"], r["control_id"], r["round"])
-           for r in mm.greedy_matches(subjects, max_block_edges=0).collect()}
+           for r in mm.greedy_matches(subjects).collect()}
     assert got == want
 
 

@@ -72,19 +72,18 @@ def greedy_reference(edges: list[tuple[int, int, float]], k: int) -> set[tuple[i
     return out
 
 
-def run_greedy(spark, edges, k, max_block_edges, blocks=None):
+def run_greedy(spark, edges, k, blocks=None):
     """Greedy assignment through the operator; ``blocks`` maps a case to its block
     (blocks must not share controls), one block by default."""
     df = spark.createDataFrame([(a, b, d, (blocks or {}).get(a, 0)) for a, b, d in edges],
                                "case_id long, control_id long, distance double, blk int")
     res = mt.greedy_assign(df, "case_id", "control_id", k, F.col("case_id"),
-                           [F.col("distance"), F.col("control_id")], ["blk"],
-                           max_block_edges=max_block_edges)
+                           [F.col("distance"), F.col("control_id")])
     return {(r["case_id"], r["control_id"], r["round"]) for r in res.collect()}
 
 
 def test_greedy_golden_rounds(spark):
-    got = run_greedy(spark, [(a, b, d) for a, b, d in plant_edges()], 2, 10**6)
+    got = run_greedy(spark, [(a, b, d) for a, b, d in plant_edges()], 2)
     round1 = {c: k for c, k, r in got if r == 1}
     round2 = {c: k for c, k, r in got if r == 2}
     assert [round1[c] for c in CASES] == [2, 4, 7, 13, 14, 17, 23]
@@ -101,8 +100,7 @@ def test_proposal_rounds_equal_sequential_loop(spark, seed):
             edges.append((case, ctrl * 2 + case % 2, float(rnd.randint(0, 4))))
     blocks = {case: case % 2 for case in range(1, 25)}
     expected = greedy_reference(edges, 2)
-    assert run_greedy(spark, edges, 2, 10**6, blocks) == expected
-    assert run_greedy(spark, edges, 2, 0, blocks) == expected
+    assert run_greedy(spark, edges, 2, blocks) == expected
 
 
 def test_band_join_equals_brute_force(spark):
@@ -139,7 +137,7 @@ def test_greedy_match_never_reuses_controls(spark, sf001):
 
 def test_optimal_cost_not_above_greedy_for_same_counts(spark):
     edges = [(a, b, d) for a, b, d in plant_edges()]
-    greedy = run_greedy(spark, edges, 2, 10**6)
+    greedy = run_greedy(spark, edges, 2)
     gcost = sum(PLANT_DISTANCES[k][CASES.index(c)] for c, k, _ in greedy)
     ctrls = sorted(PLANT_DISTANCES)
     arcs = [(CASES.index(a), ctrls.index(b), d) for a, b, d in edges]
