@@ -11,8 +11,9 @@ Scale notes
   third of all rows is still ranked by many tasks.
 * Greedy assignment is order dependent, but runs as rounds of proposals by all cases at
   once, two shuffles each, which give exactly the sequential result.
-* Optimal assignment solves a min-cost flow per block in a Python task
-  (primal-dual with blocking flows).
+* Optimal assignment cuts blocks into the parts that no edge links and solves a min-cost flow
+  for each in a Python task. A part reports what each further pair would cost; a ranking of
+  these costs says how many pairs it gets.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from __future__ import annotations
 import functools
 import heapq
 import itertools
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.operators.components import connected_components
 from cohortlab.operators.ranking import group_key, row_positions
 from cohortlab.session import checkpoint_dir, materialize, ship_package
 
@@ -214,7 +215,8 @@ def greedy_assign(edges: DataFrame, case_col: str, control_col: str, k: int,
 # --------------------------------------------------------------------------- optimal assignment
 
 def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int, float]],
-                        min_per_case: int, max_per_case: int, total: int
+                        min_per_case: int, max_per_case: int, total: int,
+                        steps: list[float | None] | None = None
                         ) -> tuple[bool, list[tuple[int, int, float]], float]:
     """Min-cost flow: exactly ``total`` pairs, each case ``min..max`` controls, each
     control at most once, least summed cost.
@@ -226,12 +228,16 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
     of flow. The lower bound is enforced by a large bonus on each case's first
     ``min_per_case`` units. Costs count as whole multiples of their smallest binary
     fraction, so all sums are exact. Returns (feasible, chosen arcs, cost).
+
+    ``steps`` receives what each further pair adds to the cost, which never falls; None stands
+    for the pairs that the lower bound asks for, which come first.
     """
     n, m = len(cases), len(controls)
     ratios = [float(c).as_integer_ratio() for _, _, c in arcs]
     unit = max((d for _, d in ratios), default=1)
     whole = [a * (unit // d) for a, d in ratios]
-    big = sum(map(abs, whole)) + 1
+    most = sum(map(abs, whole))
+    big = 2 * most + 2
     src, snk = 0, n + m + 1
     V = n + m + 2
     to, cap, cost, head_next = [], [], [], []
@@ -334,6 +340,8 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
                     cap[eid] -= 1
                     cap[eid ^ 1] += 1
                 flow += 1
+                if steps is not None:
+                    steps.append(None if pot[snk] < -most else pot[snk] / unit)
     chosen = [(ci, ki, c) for (ci, ki, c), eid in zip(arcs, arc_ids) if cap[eid] == 0]
     per_case = [0] * n
     for ci, _, _ in chosen:
@@ -342,6 +350,70 @@ def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int,
     return feasible, chosen, float(sum(c for _, _, c in chosen))
 
 
+def _linked_parts(edges: DataFrame, block: list[str]) -> DataFrame:
+    """Adds ``_part``: edges of a block that share no case or control, not even through others, differ in it."""
+    node = lambda side, c: F.struct(group_key(block).alias("block"), F.lit(side).alias("side"), F.col(c).cast("string").alias("id"))
+    ends = edges.withColumns({"_from": node("case", "_case"), "_to": node("control", "_ctrl")})
+    parts = connected_components(ends, "_from", "_to").select(F.col("node").alias("_from"), F.xxhash64("component").alias("_part"))
+    return ends.join(parts, "_from").drop("_from", "_to")
+
+
+def _solve(part: pd.DataFrame, limits: tuple[int, int], total: int, steps: list | None = None) -> pd.DataFrame:
+    """The chosen rows of one part's edges."""
+    part = part.sort_values(["_case", "_ctrl"])
+    (case, cases), (control, controls) = (pd.factorize(part[c], sort=True) for c in ("_case", "_ctrl"))
+    arcs = list(zip(case.tolist(), control.tolist(), part["_d"].tolist()))
+    _, chosen, _ = min_cost_assignment(list(cases), list(controls), arcs, *limits, total, steps)
+    return pd.DataFrame([(cases[a], controls[b], d) for a, b, d in chosen], columns=["_case", "_ctrl", "_d"])
+
+
+def _cost_curves(edges: DataFrame, block: list[str], limits: tuple[int, int]) -> DataFrame:
+    """One row for each part: its cases, the pairs its lower limits take (``base``) and what each further pair costs."""
+    fields = [edges.schema[c] for c in [*block, "_part"]]
+    schema = T.StructType([*fields, T.StructField("cases", T.LongType()), T.StructField("base", T.LongType()),
+                           T.StructField("steps", T.ArrayType(T.DoubleType()))])
+
+    def curve(key, part):
+        steps = []
+        _solve(part, limits, len(part), steps)
+        more = [s for s in steps if s is not None]
+        return pd.DataFrame([(*key, part["_case"].nunique(), len(steps) - len(more), more)], columns=schema.names)
+
+    return edges.groupBy(*block, "_part").applyInPandas(curve, schema)
+
+
+def _pairs_at_totals(edges: DataFrame, curves: DataFrame, totals: DataFrame, block: list[str], scope: list[str],
+                     limits: tuple[int, int]) -> DataFrame:
+    """The cheapest pairs that reach the total of each scope (``extra`` pairs beyond its parts' ``base``).
+
+    Further pairs of a part never get cheaper, so the scope's cheapest steps are the first ones of every part.
+    """
+    part = group_key([*block, "_part"]).alias("_key")
+    steps = curves.select(*block, "_part", F.posexplode("steps").alias("_step", "_cost"))
+    ranked = row_positions(steps, scope, ["_cost", "_part", "_step", *(c for c in block if c not in scope)], "_rank")
+    limited = ranked.select(part, "_rank", group_key(scope).alias("_scope")).join(
+        totals.select(group_key(scope).alias("_scope"), "extra"), "_scope").where("_rank <= extra")
+    goals = curves.select(part, "base").join(limited.groupBy("_key").agg(F.count("*").alias("more")), "_key", "left").select(
+        "_key", (F.col("base") + F.coalesce("more", F.lit(0))).alias("_goal"))
+    wanted = edges.withColumn("_key", part).join(goals, "_key").drop("_key")
+    keys = [edges.schema[c] for c in block]
+    schema = T.StructType([*keys, *(edges.schema[c] for c in ("_case", "_ctrl", "_d"))])
+
+    def solve(key, part):
+        chosen = _solve(part, limits, int(part["_goal"].iloc[0]))
+        for i, c in enumerate(block):
+            chosen.insert(i, c, key[i])
+        return chosen
+
+    return wanted.groupBy(*block, "_part").applyInPandas(solve, schema)
+
+
+def _plain_edges(edges: DataFrame, case_col: str, control_col: str, dist_col: str, block: list[str]) -> DataFrame:
+    known = edges.where(F.col(dist_col).isNotNull()).select(
+        *block, F.col(case_col).alias("_case"), F.col(control_col).alias("_ctrl"), F.col(dist_col).cast("double").alias("_d"))
+    return materialize(_linked_parts(materialize(known), block))
+
+
 def optimal_match(edges: DataFrame, case_col: str, control_col: str, dist_col: str,
                   block: list[str], min_per_case: int, max_per_case: int,
                   total_ratio: float | None = None, total: int | None = None) -> DataFrame:
@@ -352,45 +424,50 @@ def optimal_match(edges: DataFrame, case_col: str, control_col: str, dist_col: s
     edge chosen plus one row per infeasible block (``feasible`` false, null
     pair columns), with the block's ``cases``, ``pairs`` and ``total_distance``.
     Edges with a null distance are forbidden.
+
+    Parts of a block that no edge links are solved apart from each other, in tasks of their own.
     """
     if total_ratio is None and total is None:
         raise ValueError("give total_ratio or total")
     if not 0 <= min_per_case <= max_per_case or max_per_case < 1:
         raise ValueError("need 0 <= min_per_case <= max_per_case and max_per_case >= 1")
     ship_package(edges.sparkSession)
-    e = edges.where(F.col(dist_col).isNotNull()).select(
-        *block, F.col(case_col).alias("_case"), F.col(control_col).alias("_ctrl"),
-        F.col(dist_col).cast("double").alias("_d"))
-    key_fields = [e.schema[b] for b in block]
-    case_t, ctrl_t = e.schema["_case"].dataType, e.schema["_ctrl"].dataType
-    schema = T.StructType(key_fields + [
-        T.StructField("_case", case_t), T.StructField("_ctrl", ctrl_t),
-        T.StructField("_d", T.DoubleType()), T.StructField("feasible", T.BooleanType()),
-        T.StructField("cases", T.LongType()), T.StructField("pairs", T.LongType()),
-        T.StructField("total_distance", T.DoubleType())])
-    ratio, fixed = total_ratio, total
-
-    def solve(key, pdf):
-        case_ids = sorted(pdf["_case"].unique().tolist())
-        ctrl_ids = sorted(pdf["_ctrl"].unique().tolist())
-        ci = {c: i for i, c in enumerate(case_ids)}
-        ki = {c: i for i, c in enumerate(ctrl_ids)}
-        pdf = pdf.sort_values(["_case", "_ctrl"])
-        arcs = [(ci[a], ki[b], float(d)) for a, b, d in
-                zip(pdf["_case"].tolist(), pdf["_ctrl"].tolist(), pdf["_d"].tolist())]
-        n = len(case_ids)
-        want = fixed if fixed is not None else int(math.floor(ratio * n + 1e-9))
-        ok, chosen, tot = min_cost_assignment(case_ids, ctrl_ids, arcs, min_per_case,
-                                              max_per_case, want)
-        keyvals = list(key)
-        if not ok:
-            row = keyvals + [None, None, None, False, n, want, None]
-            return pd.DataFrame([row], columns=[f.name for f in schema.fields])
-        rows = [keyvals + [case_ids[a], ctrl_ids[b], d, True, n, want, tot] for a, b, d in chosen]
-        return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
-
-    out = e.groupBy(*block).applyInPandas(solve, schema)
-    return out.withColumnsRenamed({"_case": case_col, "_ctrl": control_col, "_d": dist_col})
+    limits = (min_per_case, max_per_case)
+    e = _plain_edges(edges, case_col, control_col, dist_col, block)
+    curves = materialize(_cost_curves(e, block, limits))
+    want = F.lit(total) if total is not None else F.floor(F.lit(total_ratio) * F.sum("cases") + 1e-9)
+    blocks = curves.groupBy(*block).agg(
+        F.sum("cases").alias("cases"), want.cast("long").alias("pairs"), F.sum("base").alias("_base"),
+        F.sum(F.size("steps")).alias("_room")).withColumn("extra", F.col("pairs") - F.col("_base"))
+    blocks = materialize(blocks.withColumn("feasible", (F.col("_base") == F.col("cases") * min_per_case)
+                                           & F.col("extra").between(0, F.col("_room"))))
+    chosen = materialize(_pairs_at_totals(e, curves, blocks.where("feasible").select(*block, "extra"), block, block, limits))
+    key = group_key(block)
+    costs = chosen.groupBy(key.alias("_b")).agg(F.sum("_d").alias("total_distance"))
+    summary = blocks.select(key.alias("_b"), *block, "feasible", "cases", "pairs")
+    feasible = summary.where("feasible").join(costs, "_b").drop(*block)
+    out = chosen.withColumn("_b", key).join(feasible, "_b").drop("_b").unionByName(
+        summary.where("NOT feasible").drop("_b"), allowMissingColumns=True)
+    return out.select(*block, F.col("_case").alias(case_col), F.col("_ctrl").alias(control_col), F.col("_d").alias(dist_col),
+                      "feasible", "cases", "pairs", "total_distance")
+
+
+def optimal_match_overall(edges: DataFrame, case_col: str, control_col: str, dist_col: str, block: list[str],
+                          max_per_case: int, total_ratio: float) -> DataFrame:
+    """Optimal matching with one number of pairs for all blocks together.
+
+    As many cases as possible (``n``) get a control. Further controls, up to ``max_per_case`` a case, go where they
+    cost least, until there are ``floor(total_ratio * n)`` pairs, or as many as can be. Returns the chosen edges.
+    """
+    if max_per_case < 1 or total_ratio < 1:
+        raise ValueError("max_per_case and total_ratio must be at least 1")
+    ship_package(edges.sparkSession)
+    e = _plain_edges(edges, case_col, control_col, dist_col, block)
+    curves = materialize(_cost_curves(e, block, (1, max_per_case)))
+    n = F.sum("base")
+    totals = curves.agg((F.floor(F.lit(total_ratio) * n + 1e-9) - n).alias("extra"))
+    chosen = _pairs_at_totals(e, curves, totals, block, [], (1, max_per_case))
+    return chosen.withColumnsRenamed({"_case": case_col, "_ctrl": control_col, "_d": dist_col})
 
 
 # --------------------------------------------------------------------------- record award passes

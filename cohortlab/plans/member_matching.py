@@ -580,6 +580,22 @@ def optimal_match(spark: SparkSession, table_dir: str) -> DataFrame:
     return assign.where(F.col("feasible")).select("case_id", "control_id", "distance")
 
 
+def optimal_match_fixed_total(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Optimal matching of 1-2 controls with 1.2 pairs for each matchable case over all blocks together.
+
+    Writes the cases left without a control, and the numbers of cases and pairs with their total distance.
+    """
+    subjects = greedy_subjects(spark, table_dir)
+    path = job_table(spark, table_dir, "optimal_match_fixed_total/pairs")
+    write_table(mt.optimal_match_overall(_pair_rows(distance_pairs(subjects)), "case_id", "control_id", "distance", BLOCK, 2, 1.2), path)
+    pairs = spark.read.parquet(path)
+    write_table(unmatched(subjects, pairs).where("side = 'case'").select("member_id"),
+                job_table(spark, table_dir, "optimal_match_fixed_total/unmatched_cases"))
+    write_table(pairs.agg(F.count_distinct("case_id").alias("cases"), F.count("*").alias("pairs"), F.sum("distance").alias("total_distance")),
+                job_table(spark, table_dir, "optimal_match_fixed_total/totals"))
+    return pairs.select("case_id", "control_id", "distance")
+
+
 def block_costs(assign: DataFrame) -> DataFrame:
     per = assign.where(F.col("feasible")).groupBy(*BLOCK).agg(
         F.first("cases").alias("cases"), F.first("pairs").alias("pairs"),

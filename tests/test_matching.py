@@ -51,6 +51,38 @@ def test_optimal_match_job_on_golden_matrix(spark):
     assert rows[0]["total_distance"] == 71.0
 
 
+def exhaustive_overall(edges: list[tuple], ratio: float) -> float:
+    """Least distance with all matchable cases served by 1-2 controls and one total of pairs, over every set of edges."""
+    options = {}
+    for size in range(len(edges) + 1):
+        for chosen in itertools.combinations(edges, size):
+            cases = pd.Series([(b, a) for b, a, _, _ in chosen], dtype=object).value_counts()
+            if len({(b, k) for b, _, k, _ in chosen}) == size and (size == 0 or cases.max() <= 2):
+                key = (len(cases), size)
+                options[key] = min(options.get(key, float("inf")), sum(d for *_, d in chosen))
+    n = max(cases for cases, _ in options)
+    most = max(size for cases, size in options if cases == n)
+    return options[n, min(int(ratio * n + 1e-9), most)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_one_total_over_all_blocks_equals_exhaustive_search(spark, seed):
+    rng = random.Random(seed)
+    every = [(b, a, 10 * i + k, rng.randint(1, 9) / 4) for i, b in enumerate(["x", "y", None]) for a in (1, 2) for k in range(3)]
+    edges = rng.sample(every, 11)
+    frame = spark.createDataFrame(edges, "blk string, case_id long, control_id long, distance double")
+    got = mt.optimal_match_overall(frame, "case_id", "control_id", "distance", ["blk"], 2, 1.5).toPandas()
+    assert got.control_id.is_unique and got.groupby(["blk", "case_id"], dropna=False).size().max() <= 2
+    assert set(zip(got.case_id, got.control_id, got.distance)) <= {e[1:] for e in edges}
+    assert got.distance.sum() == pytest.approx(exhaustive_overall(edges, 1.5))
+
+
+def test_overall_total_of_no_edges_is_empty(spark):
+    none = spark.createDataFrame([], "blk string, case_id long, control_id long, distance double")
+    assert mt.optimal_match_overall(none, "case_id", "control_id", "distance", ["blk"], 2, 1.2).count() == 0
+    assert mt.optimal_match(none, "case_id", "control_id", "distance", ["blk"], 1, 2, total_ratio=1.5).count() == 0
+
+
 def test_optimal_match_reports_infeasible_block(spark):
     edges = spark.createDataFrame([("x", 1, 10, 1.0), ("x", 2, 10, 2.0)],
                                   "blk string, case_id long, control_id long, distance double")
