@@ -1,4 +1,4 @@
-"""Classifier evaluation: gain and lift, ROC statistics, cutpoints, AUC, thinning.
+"""Classifier evaluation: gain and lift, ROC statistics, cutpoints, AUC.
 
 Every measure is computed from counts per distinct score within each curve
 (``by`` columns such as model and segment), so the row-level input is reduced
@@ -11,15 +11,12 @@ totals are broadcast.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cohortlab.functions.columns import col
 from cohortlab.operators.ranking import group_key, prefix_sums
-from cohortlab.session import materialize, ship_package
+from cohortlab.session import materialize
 
 ORIGIN_CUTPOINT = 1.0
 
@@ -49,6 +46,12 @@ def check_two_levels(df: DataFrame, label: str) -> None:
         raise ValueError(f"response {label} must have exactly two non-missing levels, found {levels}")
 
 
+def rounded_score(score: Column | str, unit: str) -> Column:
+    """The score to the nearest multiple of ``unit``, a decimal such as "0.01"; halves go up."""
+    size = F.lit(unit).cast("decimal(20,15)")
+    return (F.round(col(score).cast("decimal(20,15)") / size) * size).cast("double")
+
+
 def score_counts(scored: DataFrame, by: list[str], score: str = "p_1") -> DataFrame:
     """Rows ``n`` and events ``e`` per curve and distinct score.
 
@@ -194,6 +197,30 @@ def gain_lift_curves(table: DataFrame, by: list[str], groups: int, x_axis: str =
         F.inline(F.array(*structs))).select(*names, "metric", "x", "model", "baseline", "best")
 
 
+def percentile_series(table: DataFrame, by: list[str], groups: int) -> DataFrame:
+    """All seven chart series of a :func:`gain_lift` table, beside the percentile range of each group ('100-95').
+
+    One row per series and group with the values of the model, of random order and of the best order.
+    """
+    overall = F.when(F.col("tot_e") > 0, F.col("base_pct_response"))
+    best = F.coalesce("best_pct_response", F.lit(0.0))
+    series = {
+        "pct_response": ("pct_response", "base_pct_response", best),
+        "cum_pct_response": ("cum_pct_response", "base_pct_response", "best_cum_pct_response"),
+        "pct_captured": ("pct_captured", "base_pct_captured", F.when(F.col("tot_e") > 0, 100.0 * F.col("best_events") / F.col("tot_e"))),
+        "cum_pct_captured": ("cum_pct_captured", "base_cum_captured", "best_cum_pct_captured"),
+        "lift": ("lift", F.lit(1.0), F.try_divide(best, overall)),
+        "cum_lift": ("cum_lift", F.lit(1.0), "best_cum_lift"),
+        "gain": ("gain", F.lit(0.0), "best_gain"),
+    }
+    rows = [F.struct(F.lit(name).alias("metric"), *[col(v).cast("double").alias(c) for c, v in zip(("model_value", "baseline", "best"), values)])
+            for name, values in series.items()]
+    bound = lambda below: F.regexp_replace(F.round(100 - 100 * below / F.lit(groups), 2).cast("string"), r"\.0$", "")
+    label = F.concat_ws("-", bound(F.col("grp") - 1), bound(F.col("grp")))
+    return table.select(*by, "grp", label.alias("x"), F.inline(F.array(*rows))).select(
+        *by, "metric", "grp", "x", "model_value", "baseline", "best")
+
+
 def roc_table(scored: DataFrame, by: list[str], score: str = "p_1",
               with_origin: bool = True) -> DataFrame:
     """Confusion counts at every distinct score; ``score >= cutpoint`` predicts the event.
@@ -377,98 +404,6 @@ def approx_deciles(scored: DataFrame, by: list[str], score: str = "p_1", groups:
                        F.when(n > 0, 100.0 * ev / n).otherwise(0.0).alias("pct_response"))
 
 
-_THIN_SCHEMA = T.StructType([
-    T.StructField("cutpoint", T.DoubleType()), T.StructField("sensitivity", T.DoubleType()),
-    T.StructField("one_minus_spec", T.DoubleType()), T.StructField("youden", T.DoubleType()),
-])
-
-
-def _slope(dse, dfp):
-    return [None if (d is None or f is None or f == 0 or (isinstance(f, float) and math.isnan(f)))
-            else d / f for d, f in zip(dse, dfp)]
-
-
-def thin_curve(pdf: pd.DataFrame, step: float = 0.05, youden_ratio: float = 0.5,
-               tol: float = 1e-12) -> pd.DataFrame:
-    """Corner points of one ROC curve worth reporting (ordered walk up the cutpoints)."""
-    pdf = pdf.sort_values("cutpoint").reset_index(drop=True)
-    se = pdf["sensitivity"].astype(float).tolist()
-    fp = pdf["one_minus_spec"].astype(float).tolist()
-    yd = pdf["youden"].astype(float).tolist()
-    n = len(se)
-    if n == 0:
-        return pd.DataFrame(columns=[f.name for f in _THIN_SCHEMA.fields])
-    low = [None] + _slope([se[i] - se[i - 1] for i in range(1, n)], [fp[i] - fp[i - 1] for i in range(1, n)])
-    high = _slope([se[i + 1] - se[i] for i in range(n - 1)], [fp[i + 1] - fp[i] for i in range(n - 1)]) + [None]
-    ymax = max(yd)
-    last_full = max([i for i in range(n) if se[i] == 1.0], default=None)
-    anchor = 1.0
-    keep = []
-    for i in range(n):
-        optimal = yd[i] >= ymax - tol
-        slopes_differ = high[i] is None or low[i] is None or high[i] != low[i]
-        corner = (slopes_differ and low[i] is not None and high[i] != 0
-                  and se[i] <= anchor - step and ymax > 0 and yd[i] / ymax > youden_ratio)
-        if optimal or i == last_full or corner:
-            keep.append(i)
-            anchor = se[i]
-    return pdf.loc[keep, ["cutpoint", "sensitivity", "one_minus_spec", "youden"]]
-
-
-def thin_roc(roc: DataFrame, by: list[str], step: float = 0.05, youden_ratio: float = 0.5
-             ) -> DataFrame:
-    """Thinned ROC curve per ``by`` group (one ordered scan per curve)."""
-    ship_package(roc.sparkSession)
-    pts = roc_metrics(roc.where(~F.col("origin"))).select(
-        *by, "cutpoint", "sensitivity", "one_minus_spec", "youden")
-    schema = T.StructType([pts.schema[b] for b in by] + _THIN_SCHEMA.fields)
-
-    def run(key, pdf):
-        out = thin_curve(pdf, step, youden_ratio)
-        for i, b in enumerate(by):
-            out.insert(i, b, key[i])
-        return out
-
-    if not by:
-        pts = pts.withColumn("_curve", F.lit(0))
-        schema0 = T.StructType([T.StructField("_curve", T.IntegerType())] + _THIN_SCHEMA.fields)
-        return pts.groupBy("_curve").applyInPandas(
-            lambda key, pdf: thin_curve(pdf, step, youden_ratio).assign(_curve=key[0])[
-                [f.name for f in schema0.fields]], schema0).drop("_curve")
-    return pts.groupBy(*by).applyInPandas(run, schema)
-
-
-def spaced_curve(pdf: pd.DataFrame, min_gap: float) -> pd.DataFrame:
-    """Points of one curve at least ``min_gap`` apart in cutpoint, from the smallest up."""
-    pdf = pdf.sort_values("cutpoint").reset_index(drop=True)
-    keep, anchor = [], None
-    for i, c in enumerate(pdf["cutpoint"].tolist()):
-        if anchor is None or c - anchor >= min_gap:
-            keep.append(i)
-            anchor = c
-    return pdf.loc[keep, ["cutpoint", "sensitivity", "one_minus_spec"]]
-
-
-def thin_roc_by_cutpoint(roc: DataFrame, by: list[str], min_gap: float = 0.05) -> DataFrame:
-    """ROC points spaced at least ``min_gap`` apart in cutpoint value, per curve."""
-    ship_package(roc.sparkSession)
-    pts = roc.where(~F.col("origin")).select(*by, "cutpoint", "sensitivity", "one_minus_spec")
-    fields = [T.StructField(c, T.DoubleType()) for c in ("cutpoint", "sensitivity", "one_minus_spec")]
-    key_cols = by or ["_curve"]
-    if not by:
-        pts = pts.withColumn("_curve", F.lit(0))
-    schema = T.StructType([pts.schema[b] for b in key_cols] + fields)
-
-    def run(key, pdf):
-        out = spaced_curve(pdf, min_gap)
-        for i, b in enumerate(key_cols):
-            out.insert(i, b, key[i])
-        return out
-
-    res = pts.groupBy(*key_cols).applyInPandas(run, schema)
-    return res.drop("_curve") if not by else res
-
-
 def quantile_groups(df: DataFrame, by: list[str], score: str, groups: int,
                     name: str = "grp") -> DataFrame:
     """Adds each row's score group ``G - floor(midrank * G / (N + 1))`` within ``by``:

@@ -77,6 +77,26 @@ def group_key(by: list[str]) -> Column:
     return F.struct(*[F.col(b).alias(f"k{i}") for i, b in enumerate(by)])
 
 
+def _ranges(df: DataFrame, lead: str, descending: bool = False, cuts: list[float] | None = None,
+            n_buckets: int | None = None) -> DataFrame:
+    """Adds ``_b``, the range of ``lead`` that a row lies in; later ranges hold later rows."""
+    raw = _numeric_key(df, lead)
+    if descending:
+        raw = -raw
+    key = F.coalesce(raw, F.lit(float("inf") if descending else float("-inf")))
+    if cuts is not None:
+        return df.withColumn("_b", _bucket_expr(key, cuts))
+    # Boundaries come from a one-row aggregate joined into the same plan, so no
+    # separate pass is started from the driver.
+    nb = n_buckets or _default_buckets(df)
+    probs = [i / nb for i in range(1, nb)]
+    cut_row = df.select(raw.alias("_rk")).agg(
+        F.percentile_approx("_rk", probs, 4 * nb * 25).alias("_cuts"))
+    cut_arr = F.coalesce(F.col("_cuts"), F.array().cast("array<double>"))
+    return df.crossJoin(F.broadcast(cut_row)).withColumn(
+        "_b", F.size(F.filter(cut_arr, lambda c: key >= c))).drop("_cuts")
+
+
 def prefix_sums(
     df: DataFrame,
     by: list[str],
@@ -93,25 +113,7 @@ def prefix_sums(
     depend on row order). Ascending order puts nulls first, descending last.
     Pass ``cuts`` to reuse boundaries computed once from a cheap scan.
     """
-    lead = order[0]
-    raw = _numeric_key(df, lead)
-    if descending:
-        raw = -raw
-    key = F.coalesce(raw, F.lit(float("inf") if descending else float("-inf")))
-    d0 = df.withColumn("_g", group_key(by))
-    if cuts is None:
-        # Boundaries come from a one-row aggregate joined into the same plan, so no
-        # separate pass is started from the driver.
-        nb = n_buckets or _default_buckets(df)
-        probs = [i / nb for i in range(1, nb)]
-        cut_row = d0.select(raw.alias("_rk")).agg(
-            F.percentile_approx("_rk", probs, 4 * nb * 25).alias("_cuts"))
-        d0 = d0.crossJoin(F.broadcast(cut_row))
-        cut_arr = F.coalesce(F.col("_cuts"), F.array().cast("array<double>"))
-        bucket = F.size(F.filter(cut_arr, lambda c: key >= c))
-        d1 = d0.withColumn("_b", bucket).drop("_cuts")
-    else:
-        d1 = d0.withColumn("_b", _bucket_expr(key, cuts))
+    d1 = _ranges(df.withColumn("_g", group_key(by)), order[0], descending, cuts, n_buckets)
     if descending:
         ordering = [F.col(c).desc_nulls_last() for c in order]
     else:
@@ -131,6 +133,24 @@ def prefix_sums(
     return out
 
 
+def with_neighbours(df: DataFrame, by: list[str], order: list[str], cols: list[str]) -> DataFrame:
+    """Adds ``prev_<c>`` and ``next_<c>``: the columns' values in the rows before and after, within ``by``.
+
+    ``order`` must be unique within each group; nulls come first. Windows hold one range of rows each, and every
+    range hands its first and last row to the ranges beside it, so a group of any size is spread over tasks.
+    """
+    rows = _ranges(df.withColumn("_g", group_key(by)), order[0])
+    own, at = F.struct(*cols), F.struct(*order)
+    near = Window.partitionBy("_g", "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    inside = rows.withColumns({"_prev": F.lag(own).over(near), "_next": F.lead(own).over(near)})
+    ranges = Window.partitionBy("_g").orderBy("_b")
+    ends = rows.groupBy("_g", "_b").agg(F.min_by(own, at).alias("first"), F.max_by(own, at).alias("last")).select(
+        "_g", "_b", F.lag("last").over(ranges).alias("_before"), F.lead("first").over(ranges).alias("_after"))
+    near_rows = inside.join(ends, ["_g", "_b"]).withColumns(
+        {"_prev": F.coalesce("_prev", "_before"), "_next": F.coalesce("_next", "_after")})
+    return near_rows.select(*df.columns, *[F.col(f"_{side}")[c].alias(f"{side}_{c}") for side in ("prev", "next") for c in cols])
+
+
 def row_positions(df: DataFrame, by: list[str], order: list[str], name: str = "pos",
                   descending: bool = False, cuts: list[float] | None = None) -> DataFrame:
     """Adds a 1-based position within ``by`` in ``order`` (which must be unique)."""

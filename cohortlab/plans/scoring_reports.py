@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import evaluation as ev
-from cohortlab.session import job_table
+from cohortlab.operators.ranking import group_key
+from cohortlab.operators.roc_points import corner_points, spaced_points
+from cohortlab.session import job_table, materialize
 from cohortlab.sources.tables import read_distinct, write_table
 
 PRIMARY_MODEL = "resp_logit_v3"
@@ -53,6 +55,12 @@ def gain_lift_curves(spark: SparkSession, table_dir: str, groups: int = 20) -> D
     return ev.gain_lift_curves(table, [], groups)
 
 
+def gain_lift_curves_by_percentile(spark: SparkSession, table_dir: str, groups: int = 20) -> DataFrame:
+    """All gain and lift chart series of every model against the percentile range of its score groups."""
+    table = ev.gain_lift(load_scored(spark, table_dir), ["model"], groups)
+    return ev.percentile_series(table, ["model"], groups)
+
+
 _REPORT_COLUMNS = [
     "model", "grp", "n", "events", "cum_n", "cum_events", "cum_pct_response",
     "cum_pct_captured", "cum_lift", "gain", "best_cum_lift",
@@ -146,12 +154,35 @@ def cutpoint_labels(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def thin_roc(spark: SparkSession, table_dir: str) -> DataFrame:
     """Corner points of the primary model's ROC curve worth reporting."""
-    return ev.thin_roc(_primary_roc(spark, table_dir), ["model"]).drop("model")
+    return corner_points(_primary_roc(spark, table_dir), ["model"]).drop("model")
 
 
 def thin_roc_by_variable(spark: SparkSession, table_dir: str, min_gap: float = 0.05) -> DataFrame:
     """ROC points of the primary model spaced at least ``min_gap`` apart in cutpoint."""
-    return ev.thin_roc_by_cutpoint(_primary_roc(spark, table_dir), ["model"], min_gap).drop("model")
+    points = _primary_roc(spark, table_dir).where(~F.col("origin"))
+    return spaced_points(points, ["model"], "cutpoint", min_gap).select("cutpoint", "sensitivity", "one_minus_spec")
+
+
+def roc_label_report(spark: SparkSession, table_dir: str, unit: str = "0.01", gap: float = 0.1) -> DataFrame:
+    """Labelled points for the ROC chart of every model, from scores rounded to ``unit``.
+
+    Marks the curve's corners and, between them, points at least ``gap`` apart in false positive rate. A label names
+    the smallest item and the last segment, cut to 5 characters, of the cutpoint's rows.
+    """
+    scored = load_scored(spark, table_dir, None, ("model", "segment", "p_1", "engaged")).withColumn("p_1", ev.rounded_score("p_1", unit))
+    points = ev.roc_table(scored, ["model"], with_origin=False).withColumn("origin", F.lit(False))
+    points = materialize(points.where("sensitivity IS NOT NULL AND one_minus_spec IS NOT NULL"))
+    same = 1e-9
+    corners = materialize(corner_points(points, ["model"], tolerance=same).select("model", "cutpoint", F.lit(True).alias("corner")))
+    marked = points.withColumn("curve", group_key(["model"])).join(
+        corners.select(group_key(["model"]).alias("curve"), "cutpoint", "corner"), ["curve", "cutpoint"], "left").drop("curve")
+    apart = spaced_points(marked, ["model"], "one_minus_spec", gap, ["one_minus_spec", "cutpoint"], F.min("one_minus_spec"), same,
+                          F.col("corner").isNull())
+    kept = marked.where("corner").withColumn("rule", F.lit("corner")).unionByName(apart.withColumn("rule", F.lit("spaced")))
+    names = scored.groupBy(group_key(["model"]).alias("curve"), F.col("p_1").alias("cutpoint")).agg(
+        F.concat(F.min("item_id").cast("string"), F.lit("/"), F.coalesce(F.substring(F.max("segment"), 1, 5), F.lit(""))).alias("label"))
+    return kept.withColumn("curve", group_key(["model"])).join(names, ["curve", "cutpoint"]).select(
+        "model", "cutpoint", "sensitivity", "one_minus_spec", "rule", "label")
 
 
 def roc_cutpoint_report(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -169,7 +200,7 @@ def roc_cutpoint_report(spark: SparkSession, table_dir: str) -> DataFrame:
     scen = ev.roc_scenarios(pts, SCENARIO_PREVALENCES, SCENARIO_COST_RATIOS)
     write_table(scen, job_table(spark, table_dir, "roc/scenarios"))
     write_table(ev.scenario_cutpoints(scen, ["model"]), job_table(spark, table_dir, "roc/scenario_cutpoints"))
-    write_table(ev.thin_roc(roc, ["model"]), job_table(spark, table_dir, "roc/thinned"))
+    write_table(corner_points(roc, ["model"]), job_table(spark, table_dir, "roc/thinned"))
     best = ev.optimal_cutpoints(roc, ["model"], keep=["cutpoint", "sensitivity", "specificity"])
     return best.select("model", "criterion", "cutpoint", "value", "sensitivity", "specificity")
 
