@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.operators.components import connected_components
-from cohortlab.operators.ranking import group_key, row_positions
+from cohortlab.operators.ranking import group_key, prefix_sums, row_positions
 from cohortlab.session import checkpoint_dir, materialize, ship_package
 
 # --------------------------------------------------------------------------- joins
@@ -212,6 +212,40 @@ def greedy_assign(edges: DataFrame, case_col: str, control_col: str, k: int,
     return functools.reduce(DataFrame.unionByName, chosen)
 
 
+def nearest_free_controls(subjects: DataFrame, id_col: str, arm_col: str, value: str, keys: list[str], limit: float,
+                          width: int = 8) -> DataFrame:
+    """Cases (``arm_col`` 1) in ascending ID each take the nearest free control (0) on one value.
+
+    Both have equal ``keys``, none of them null, and values at most ``limit`` apart; ties go to the smaller control ID. Returns
+    ``case_id``, ``control_id`` and ``distance``.
+
+    The controls of each group stand in a line by value. A case first knows its ``width`` neighbours on either
+    side only. Cases that find all of these taken look four times as far, until each has a control or has seen all within
+    the limit. So close pairs are made, not all within the limit.
+    """
+    known = subjects.dropna(subset=[value, *keys]).withColumn("_control", (F.col(arm_col) == 0).cast("long"))
+    line = materialize(prefix_sums(known, keys, [value, id_col], ["_control"]))
+    controls = line.where("_control = 1").select(*keys, F.col("cum__control").alias("_place"), F.col(id_col).alias("control_id"), F.col(value).alias("_there"))
+    cases = line.where(F.col(arm_col) == 1).select(*keys, F.col("cum__control").alias("_at"), F.col(id_col).alias("case_id"), F.col(value).alias("_here"))
+    cases = cases.withColumn("_width", F.lit(width).cast("long"))
+    while True:
+        first, last = F.col("_at") - F.col("_width") + 1, F.col("_at") + F.col("_width")
+        near = cases.withColumn("_place", F.explode(F.sequence(first, last))).join(controls, [*keys, "_place"])
+        near = near.withColumn("distance", F.abs(F.col("_here") - F.col("_there")))
+        # Controls beyond the outermost ones seen are at least that far away; nearer ones are known in full.
+        ends = F.when(F.col("_place").isin(first, last), F.col("distance"))
+        near = materialize(near.withColumn("_seen", F.min(ends).over(Window.partitionBy("case_id"))))
+        edges = near.where((F.col("distance") <= limit) & (F.col("_seen").isNull() | (F.col("distance") < F.col("_seen"))))
+        matches = materialize(greedy_assign(edges.select("case_id", "control_id", "distance"), "case_id", "control_id", 1,
+                                            F.col("case_id"), [F.col("distance"), F.col("control_id")]).drop("round"))
+        short = near.where(F.col("_seen") <= limit).select("case_id").distinct().join(matches, "case_id", "left_anti")
+        short = materialize(short.withColumn("_short", F.lit(True)))
+        if short.isEmpty():
+            return matches
+        cases = materialize(cases.join(short, "case_id", "left").withColumn(
+            "_width", F.when(F.col("_short"), 4 * F.col("_width")).otherwise(F.col("_width"))).drop("_short"))
+
+
 # --------------------------------------------------------------------------- optimal assignment
 
 def min_cost_assignment(cases: list, controls: list, arcs: list[tuple[int, int, float]],

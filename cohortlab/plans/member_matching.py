@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import sum_present, upper_trim, whole_years
 from cohortlab.operators import matching as mt
 from cohortlab.operators import profile
+from cohortlab.operators.models import fit_logistic, linear_score, save_logistic
 from cohortlab.operators.ranking import dense_number, prefix_sums, row_positions
 from cohortlab.session import job_table, materialize
 from cohortlab.sources.tables import read_table, write_table
@@ -511,6 +512,40 @@ def unmatched_subjects(spark: SparkSession, table_dir: str) -> DataFrame:
     return unmatched(subjects, greedy_matches(subjects))
 
 
+PROPENSITY_COVARIATES = ["age", "male", *TENURES]
+
+
+def propensity_match_study(spark: SparkSession, table_dir: str, caliper: float = 0.2) -> DataFrame:
+    """Match treated members to untreated ones that were as likely to be treated.
+
+    A ridge logistic model gives each member's log odds of treatment. Treated members take the nearest free control of their
+    role and department, at most ``caliper`` standard deviations of the score away. Writes the model and
+    the covariates' means for each group before and after matching.
+    """
+    members = read_table(spark, table_dir, "members", ["member_id", "treatment_group", "role", "department_id", "sex", "birth_dt", "enroll_dt", *TENURES],
+                         F.col("treatment_group").isin(0, 1))
+    members = members.withColumns({"sex": upper_trim("sex"), "age": whole_years("birth_dt", "enroll_dt").cast("double")}).where(
+        F.col("sex").isin("M", "F")).dropna(subset=["birth_dt", *TENURES])
+    members = members.withColumns({"male": (F.col("sex") == "M").cast("double"), **{t: F.col(t).cast("double") for t in TENURES}})
+    rows = materialize(members.select("member_id", "treatment_group", "role", "department_id", *PROPENSITY_COVARIATES,
+                                      F.array(*PROPENSITY_COVARIATES).alias("features")))
+    model = fit_logistic(rows, 1.0, len(PROPENSITY_COVARIATES), label="treatment_group")
+    model.feature_names = PROPENSITY_COVARIATES
+    save_logistic(spark, model, job_table(spark, table_dir, "propensity_match_study/model"))
+    scored = materialize(rows.withColumn("score", linear_score(model.weights, "features")).drop("features"))
+    spread = scored.agg(F.stddev_samp("score")).first()[0] or 0.0
+    pairs = mt.nearest_free_controls(scored, "member_id", "treatment_group", "score", ["role", "department_id"], caliper * spread)
+    both = pairs.select(F.col("case_id").alias("member_id"), F.col("control_id").alias("match_id")).union(pairs.select("control_id", "case_id"))
+    path = job_table(spark, table_dir, "propensity_match_study/members")
+    write_table(scored.join(both, "member_id", "left"), path)
+    matched = spark.read.parquet(path)
+    means = [F.avg(c).alias(c) for c in PROPENSITY_COVARIATES]
+    before, after = (part.groupBy("treatment_group").agg(F.count("*").alias("members"), *means).withColumn("matched", F.lit(flag))
+                     for part, flag in ((matched, False), (matched.where("match_id IS NOT NULL"), True)))
+    write_table(before.unionByName(after), job_table(spark, table_dir, "propensity_match_study/balance"))
+    return matched.select("member_id", F.col("treatment_group").cast("int").alias("treatment_group"), "score", "match_id")
+
+
 QUARTILES = {"p25": Fraction(1, 4), "median": Fraction(1, 2), "p75": Fraction(3, 4)}
 ROUND_VARIABLES = ["distance", "diff_age", "diff_band", "absdiff_age", "absdiff_band"]
 
