@@ -117,6 +117,21 @@ def qq_points(long: DataFrame, keys: list[str], tiebreak: str) -> DataFrame:
         (F.col("i") - 0.375) / (F.col("n") + 0.25)).alias("normal_quantile"))
 
 
+def extremes(long: DataFrame, keys: list[str], tiebreak: str, k: int = 5) -> DataFrame:
+    """The ``k`` lowest and ``k`` highest values of each group, beside the normal line of its Q-Q plot.
+
+    ``i`` is the position in ascending order. ``fitted`` is what a normal distribution with the group's mean and sample
+    deviation has there; null for a single value. Small groups have values on both sides.
+    """
+    place = _positions(long, keys, tiebreak)
+    spread = long.where(F.col("value").isNotNull()).groupBy(*keys).agg(F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"))
+    sides = F.filter(F.array(F.when(F.col("i") <= k, "low"), F.when(F.col("i") > F.col("n") - k, "high")), lambda side: side.isNotNull())
+    ends = _join_keys(place.where((F.col("i") <= k) | (F.col("i") > F.col("n") - k)), spread, keys)
+    line = F.col("_mean") + F.col("_sd") * normal_quantile((F.col("i") - 0.375) / (F.col("n") + 0.25))
+    return ends.select(*keys, F.explode(sides).alias("side"), F.col("i").cast("long").alias("i"), tiebreak, "value",
+                       F.when(F.col("n") > 1, line).alias("fitted"))
+
+
 # Royston (1992) polynomial corrections of the two extreme Shapiro-Wilk coefficients in u = 1/sqrt(n).
 SW_POLY_LAST = [0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056]
 SW_POLY_SECOND = [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633]

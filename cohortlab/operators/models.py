@@ -106,9 +106,9 @@ def _newton_partials(weights: dict[int, np.ndarray], p: int):
                 continue
             X = np.column_stack([np.ones(len(pdf)), np.stack(pdf["features"].to_numpy())])
             y = pdf["label"].to_numpy(dtype=float)
-            keys = pdf["_k"].to_numpy()
-            for k in np.unique(keys):
-                sel = keys == k
+            keys = pdf["_k"].to_numpy() if "_k" in pdf else None
+            for k in weights if keys is None else np.unique(keys):
+                sel = np.full(len(pdf), True) if keys is None else keys == k
                 Xk, yk = X[sel], y[sel]
                 z = Xk @ weights[int(k)]
                 h = 1.0 / (1.0 + np.exp(-np.clip(z, -700, 700)))
@@ -121,10 +121,10 @@ def _newton_partials(weights: dict[int, np.ndarray], p: int):
     return run
 
 
-def fit_logistic_many(df: DataFrame, key: str, l2: dict[int, float], n_features: int,
+def fit_logistic_many(df: DataFrame, key: str | None, l2: dict[int, float], n_features: int,
                       max_iter: int = 400, tol: float = 1e-10, features: str = "features",
                       label: str = "label") -> dict[int, LogisticModel]:
-    """Newton fits of ridge logistic models, one per value of integer column ``key``.
+    """Newton fits of ridge logistic models, one per value of integer column ``key``; without a key, each on all rows.
 
     Model ``k`` minimizes ``mean log loss + l2[k]/(2 m_k) sum_{j>=1} w_j^2`` over
     its rows. Each step is one aggregate for all models; converged models stop
@@ -133,8 +133,8 @@ def fit_logistic_many(df: DataFrame, key: str, l2: dict[int, float], n_features:
     """
     ship_package(df.sparkSession)
     p = n_features + 1
-    data = df.select(F.col(key).cast("long").alias("_k"), F.col(features).alias("features"),
-                     F.col(label).cast("double").alias("label")).persist()
+    keys = [] if key is None else [F.col(key).cast("long").alias("_k")]
+    data = df.select(*keys, F.col(features).alias("features"), F.col(label).cast("double").alias("label")).persist()
     try:
         w = {k: np.zeros(p) for k in l2}
         done: dict[int, bool] = {k: False for k in l2}
@@ -143,8 +143,8 @@ def fit_logistic_many(df: DataFrame, key: str, l2: dict[int, float], n_features:
             active = {k: v for k, v in w.items() if not done[k]}
             if not active:
                 break
-            part = data.where(F.col("_k").isin(list(active))).mapInPandas(
-                _newton_partials(active, p), _NEWTON_OUT)
+            rows = data if key is None else data.where(F.col("_k").isin(list(active)))
+            part = rows.mapInPandas(_newton_partials(active, p), _NEWTON_OUT)
             sums = part.groupBy("_k", "_i").agg(F.sum("_v").alias("_v")).collect()
             acc: dict[int, np.ndarray] = {k: np.zeros(p + p * p + 2) for k in active}
             for r in sums:

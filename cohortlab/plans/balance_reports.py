@@ -31,6 +31,12 @@ def univariate_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     return bt.univariate(long.drop("member_id"), ["treatment_group", "variable"])
 
 
+def covariate_extremes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five lowest and highest tenures of each group of the matched cohort, to find entry errors and heavy tails."""
+    ends = bt.extremes(cohort_long(spark, table_dir), ["treatment_group", "variable"], "member_id")
+    return ends.select("treatment_group", "variable", "side", "i", "member_id", "value", "fitted")
+
+
 def pair_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     p = caliper_match_pairs(spark, table_dir)
     gaps = p.select("c_employee_id", "k_employee_id",

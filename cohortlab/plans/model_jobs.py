@@ -106,6 +106,34 @@ def compare_splits(spark: SparkSession, table_dir: str) -> DataFrame:
         "split", F.col("n").cast("long"), "log_loss", "accuracy")
 
 
+PENALTIES = [0.1, 0.3, 1.0, 3.0, 10.0, 30.0, 100.0, 300.0, 1000.0]
+
+
+def logistic_penalty_selection(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ridge logistic fits under several penalties; the one with the least validation loss is stored and tested.
+
+    Equal losses go to the larger penalty. Test rows are read after the choice only. Lines that can't be parsed are quarantined.
+    """
+    quarantine_invalid(parsed_matrix(spark, table_dir, LOGISTIC), job_table(spark, table_dir, "logistic_penalty_selection/quarantine"))
+    rows = matrix_rows(spark, table_dir, LOGISTIC)
+    fits = md.fit_logistic_many(rows.where("split = 'train'"), None, dict(enumerate(PENALTIES)), MATRIX_WIDTHS[LOGISTIC])
+    weights = {k: m.weights for k, m in fits.items()}
+    each = rows.where("split IN ('train', 'valid')").select("*", F.explode(F.array(*map(F.lit, fits))).alias("fit"))
+    found = {(r["fit"], r["split"]): r for r in md.evaluate_logistic(each, weights, "fit", ["fit", "split"]).collect()}
+    loss = lambda k, split: found[k, split]["log_loss"] if (k, split) in found else None
+    tried = [k for k in fits if loss(k, "valid") is not None]
+    best = min(tried, key=lambda k: (loss(k, "valid"), -PENALTIES[k]), default=None)
+    test = None
+    if best is not None:
+        fits[best].feature_names = [f"f{j}" for j in range(1, MATRIX_WIDTHS[LOGISTIC] + 1)]
+        md.save_logistic(spark, fits[best], job_table(spark, table_dir, "logistic_penalty_selection/model"))
+        test = md.evaluate_logistic(rows.where("split = 'test'"), {0: weights[best]}, None, []).first()
+    report = [(PENALTIES[k], loss(k, "train"), loss(k, "valid"), found[k, "valid"]["accuracy"] if k in tried else None, k == best,
+               test["log_loss"] if k == best else None, test["accuracy"] if k == best else None) for k in fits]
+    return spark.createDataFrame(report, "penalty double, train_loss double, valid_loss double, valid_accuracy double, "
+                                         "chosen boolean, test_loss double, test_accuracy double")
+
+
 def logistic_fit_score_export(spark: SparkSession, table_dir: str) -> DataFrame:
     """Parse with quarantine, fit, store the model, export test probabilities and
     report rows, accuracy and loss per split."""

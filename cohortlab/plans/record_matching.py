@@ -150,6 +150,40 @@ def matched_set_paid_amounts(spark: SparkSession, table_dir: str) -> DataFrame:
         F.col("lines").cast("long"), "paid", F.col("denied_lines").cast("long"))
 
 
+def paid_changes(roster_rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Change in paid amount from the pre to the post period for each matched set, and a row over all sets.
+
+    A member's change counts records without an amount, and members without records, as 0. ``net_change`` is the
+    case's change less the mean of its controls; the last row tests its mean over the sets against 0.
+    """
+    amount = F.coalesce(F.col("paid_amt").cast("double"), F.lit(0.0))
+    signed = F.when(F.col("period") == "post", amount).when(F.col("period") == "pre", -amount).otherwise(0.0)
+    change = records.groupBy("match_grp", "match_seq").agg(F.sum(signed).alias("change"))
+    each = roster_rows.select("match_grp", "match_seq").join(change, ["match_grp", "match_seq"], "left").fillna(0.0, ["change"])
+    case = F.col("match_seq") == 0
+    sets = each.groupBy("match_grp").agg(
+        F.count_if(~case).alias("controls"), F.sum(F.when(case, F.col("change"))).alias("case_change"),
+        F.avg(F.when(~case, F.col("change"))).alias("control_change"))
+    return sets.withColumn("net_change", F.col("case_change") - F.col("control_change"))
+
+
+def paid_change_study(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Did paid amounts of treated employees change otherwise than those of their matched controls?
+
+    Writes the changes of each set; returns them with a row (null ``match_grp``) of means over sets and their t statistic.
+    """
+    changes = paid_changes(study_roster(spark, table_dir), roster_records(spark, table_dir, ["paid_amt"]))
+    path = job_table(spark, table_dir, "paid_change_study/sets")
+    write_table(changes.withColumn("match_grp", F.col("match_grp").cast("int")), path)
+    sets = spark.read.parquet(path)
+    spread = F.stddev_samp("net_change")
+    overall = sets.agg(
+        F.count("*").alias("_sets"), F.sum("controls").alias("controls"), *[F.avg(c).alias(c) for c in ("case_change", "control_change", "net_change")],
+        F.when(spread > 0, F.avg("net_change") / (spread / F.sqrt(F.count("*")))).alias("t_stat")).where("_sets > 0").drop("_sets")
+    return sets.unionByName(overall, allowMissingColumns=True).select(
+        "match_grp", "controls", "case_change", "control_change", "net_change", "t_stat")
+
+
 def matched_cohort_claim_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Disability claim counts, approval rate and annual pay of treated members and
     their matched controls."""
@@ -241,6 +275,21 @@ SELECT CAST(match_grp AS INTEGER) AS match_grp, CAST(match_seq AS INTEGER) AS ma
 FROM ({ROSTER_RECORDS_SQL}) GROUP BY 1, 2, 3
 """
 
+PAID_CHANGES_SQL = f"""
+WITH ros AS ({_ROSTER}),
+c AS (SELECT match_grp, match_seq, sum(CASE period WHEN 'post' THEN 1 ELSE -1 END * coalesce(paid_amt, 0)) AS ch
+      FROM ({ROSTER_RECORDS_SQL}) GROUP BY ALL),
+m AS (SELECT match_grp, match_seq, coalesce(ch, 0) AS ch FROM ros LEFT JOIN c USING (match_grp, match_seq)),
+s AS (SELECT match_grp, count(*) FILTER (WHERE match_seq > 0) AS controls, sum(ch) FILTER (WHERE match_seq = 0) AS a,
+             avg(ch) FILTER (WHERE match_seq > 0) AS b FROM m GROUP BY match_grp)
+SELECT CAST(match_grp AS INTEGER) AS match_grp, CAST(controls AS BIGINT) AS controls, CAST(a AS DOUBLE) AS case_change,
+       CAST(b AS DOUBLE) AS control_change, CAST(a - b AS DOUBLE) AS net_change, CAST(NULL AS DOUBLE) AS t_stat FROM s
+UNION ALL
+SELECT NULL, CAST(sum(controls) AS BIGINT), avg(a), avg(b), avg(a - b),
+       CASE WHEN count(*) > 1 AND stddev_samp(a - b) > 0 THEN avg(a - b) / (stddev_samp(a - b) / sqrt(count(*))) END
+FROM s HAVING count(*) > 0
+"""
+
 COHORT_CLAIM_OUTCOMES_SQL = f"""
 WITH p AS ({_PAIRS}),
 ids AS (SELECT case_employee_id AS e FROM p UNION SELECT control_employee_id FROM p),

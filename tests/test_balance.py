@@ -6,12 +6,14 @@ import math
 import statistics
 from fractions import Fraction
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions import stats
 from cohortlab.operators import balance as bt
 from cohortlab.operators.ranking import exact_percentiles
+from cohortlab.plans import balance_reports as br
 
 
 def long_frame(spark, groups: dict[int, list[float]]):
@@ -119,3 +121,20 @@ def test_location_tests_signed_rank(spark):
     # Non-zero |gaps| 1, 2, 3, 3 have mid-ranks 1, 2, 3.5, 3.5; positives sum 8; n0 = 4.
     assert r["m"] == 1.0 and r["s"] == pytest.approx(8 - 4 * 5 / 4)
     assert r["n"] == 5 and r["p_t"] is not None
+
+
+def test_extremes_and_their_normal_line(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        long = br.cohort_long(spark, folder).toPandas().dropna(subset=["value"])
+        want = {}
+        for (group, variable), part in long.groupby(["treatment_group", "variable"]):
+            part, n = part.sort_values(["value", "member_id"]), len(part)
+            for i, (member, value) in enumerate(zip(part.member_id, part.value), 1):
+                z = statistics.NormalDist().inv_cdf((i - 0.375) / (n + 0.25))
+                row = (member, value, part.value.mean() + part.value.std() * z if n > 1 else None)
+                want |= {(group, variable, side, i): row for side, ends in (("low", i <= 5), ("high", i > n - 5)) if ends}
+        got = br.covariate_extremes(spark, folder).toPandas()
+        assert len(got) == len(want)
+        for r in got.itertuples():
+            member, value, fitted = want[r.treatment_group, r.variable, r.side, r.i]
+            assert (r.member_id, r.value) == (member, value) and (r.fitted == pytest.approx(fitted, abs=1e-6) if fitted is not None else pd.isna(r.fitted))

@@ -158,3 +158,15 @@ def test_learning_curve_matches_numpy_prefix_fits(spark, sf001):
         A = np.column_stack([np.ones(s), X])
         assert curve[s]["train_loss"] == pytest.approx(mean_loss(A, y, w), abs=1e-6)
         assert curve[s]["valid_loss"] == pytest.approx(mean_loss(Xv, valid.label.to_numpy(), w), abs=1e-6)
+
+
+def test_penalty_is_chosen_on_validation_rows(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        got = mj.logistic_penalty_selection(spark, folder).toPandas().sort_values("penalty").reset_index(drop=True)
+        assert got.penalty.tolist() == mj.PENALTIES and got.train_loss.is_monotonic_increasing
+        best = got[got.chosen]
+        assert len(best) == 1 and best.valid_loss.iloc[0] == got.valid_loss.min()
+        assert got.test_loss.notna().tolist() == got.chosen.tolist() == got.test_accuracy.notna().tolist()
+    train = mj.matrix_rows(spark, sf001, mj.LOGISTIC, ["train"])
+    fits = md.fit_logistic_many(train, None, {0: 1.0, 1: 30.0}, mj.MATRIX_WIDTHS[mj.LOGISTIC])
+    assert fits[1].weights == pytest.approx(md.fit_logistic(train, 30.0, mj.MATRIX_WIDTHS[mj.LOGISTIC]).weights, abs=1e-7)
