@@ -541,19 +541,17 @@ def award_pass(pairs: DataFrame, set_col: str, case_col: str, control_col: str,
 
 
 def resolve_shared_controls(pairs: DataFrame, set_col: str, case_col: str, control_col: str,
-                            arm_col: str, max_passes: int = 50) -> DataFrame:
+                            arm_col: str) -> DataFrame:
     """Repeats :func:`award_pass` until a pass removes nothing (the pair set only
-    shrinks, so this ends). Each pass is checkpointed; exceeding ``max_passes``
-    raises an error rather than returning a partial result.
+    shrinks, so this ends). Each pass is checkpointed.
     """
     checkpoint_dir(pairs.sparkSession)
     base = [set_col, case_col, control_col, arm_col, "distance"]
     cur = pairs.select(*base).checkpoint(eager=True)
     n = cur.count()
-    for _ in range(max_passes):
+    while True:
         nxt = award_pass(cur, set_col, case_col, control_col, arm_col).checkpoint(eager=True)
         m = nxt.count()
         if m == n:
             return nxt
         cur, n = nxt.select(*base), m
-    raise RuntimeError(f"record award did not settle within {max_passes} passes")

@@ -77,11 +77,10 @@ def record_arm_quota(spark: SparkSession, table_dir: str) -> DataFrame:
                     "rank", "surplus")
 
 
-def resolve_shared_controls(spark: SparkSession, table_dir: str, max_passes: int = 50
-                            ) -> DataFrame:
+def resolve_shared_controls(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pairs left after awarding contested control records until nothing changes."""
     res = mt.resolve_shared_controls(record_candidates(spark, table_dir), "match_grp",
-                                     "case_line_id", "control_line_id", "arm", max_passes)
+                                     "case_line_id", "control_line_id", "arm")
     return res.select("match_grp", "case_line_id", "control_line_id", "arm", "distance", "quota",
                       "rank", "surplus")
 
