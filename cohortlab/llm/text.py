@@ -130,9 +130,12 @@ def slices(batch: pa.RecordBatch, text_column: str, limit: int = SLICE_BYTES) ->
         yield batch.slice(begin)
 
 
-def map_texts(docs: DataFrame, columns: dict[str, str], work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_texts(docs: DataFrame, columns: dict[str, str], work: Callable[[pa.RecordBatch], dict], schema: str,
+              limit: int = SLICE_BYTES) -> DataFrame:
     """Runs ``work`` on slices of the named columns, cast to the given types; ``text`` must be one of them.
 
+    A slice has about ``limit`` bytes of text.
+
     ``work`` returns the output columns as arrays. Other columns of ``docs`` are not read.
     """
     ship_package(docs.sparkSession)
@@ -140,7 +143,7 @@ def map_texts(docs: DataFrame, columns: dict[str, str], work: Callable[[pa.Recor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", limit):
                 out = work(part)
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in map(out.get, names)], names)
 
