@@ -336,13 +336,13 @@ def distance_pairs(subjects: DataFrame, spec: DistanceSpec = GREEDY_SPEC,
     return pairs
 
 
-def _pair_rows(pairs: DataFrame) -> DataFrame:
+def _pair_rows(pairs: DataFrame, *more: str) -> DataFrame:
     return pairs.select(
         F.col("c_member_id").alias("case_id"), F.col("k_member_id").alias("control_id"),
         "distance", (F.col("c_age") - F.col("k_age")).cast("int").alias("age_gap"),
         (F.col("c_band_tenure_yrs") - F.col("k_band_tenure_yrs")).alias("band_gap"),
         "time_gap", F.col("c_sex_norm").alias("sex"), F.col("c_role").alias("role"),
-        F.col("c_department_id").alias("department_id"))
+        F.col("c_department_id").alias("department_id"), *more)
 
 
 def pair_distances(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -373,7 +373,7 @@ def greedy_matches(subjects: DataFrame, k: int = 2, spec: DistanceSpec = GREEDY_
     tied controls) are ordered by a seeded hash of their ID first, then by ID."""
     from cohortlab.operators.tables import priority
     check_control_supply(subjects, k)
-    edges = _pair_rows(distance_pairs(subjects, spec))
+    edges = _pair_rows(distance_pairs(subjects, spec)).select("case_id", "control_id", "distance")
     case_order = F.col("case_id")
     if case_seed is not None:
         case_order = F.concat(priority("case_id", case_seed),
@@ -389,7 +389,7 @@ def risk_set_greedy_match(spark: SparkSession, table_dir: str, k: int = 2) -> Da
     those enrolled strictly after it, with the enrolment gap of every match."""
     subjects = greedy_subjects(spark, table_dir)
     check_control_supply(subjects, k)
-    edges = _pair_rows(distance_pairs(subjects, later_control=True))
+    edges = _pair_rows(distance_pairs(subjects, later_control=True)).select("case_id", "control_id", "distance", "time_gap")
     chosen = mt.greedy_assign(edges, "case_id", "control_id", k, F.col("case_id"),
                               [F.col("distance"), F.col("control_id")])
     return chosen.select("case_id", "control_id", "round", "distance", "time_gap")
@@ -584,7 +584,9 @@ def greedy_match_study(spark: SparkSession, table_dir: str) -> DataFrame:
     subjects = greedy_subjects(spark, table_dir)
     GREEDY_SPEC.validate(subjects.columns)
     path = job_table(spark, table_dir, "greedy_match/matches")
-    write_table(greedy_matches(subjects), path)
+    cases, ctrls = _sides(subjects)
+    pairs = greedy_matches(subjects).join(cases, F.col("case_id") == F.col("c_member_id")).join(ctrls, F.col("control_id") == F.col("k_member_id"))
+    write_table(_pair_rows(pairs.withColumn("time_gap", F.datediff("k_enroll_dt", "c_enroll_dt")), "round"), path)
     matches = spark.read.parquet(path)
     write_table(match_detail(matches, subjects), job_table(spark, table_dir, "greedy_match/detail"))
     detail = spark.read.parquet(job_table(spark, table_dir, "greedy_match/detail"))

@@ -114,6 +114,21 @@ def run_greedy(spark, edges, k, blocks=None):
     return {(r["case_id"], r["control_id"], r["round"]) for r in res.collect()}
 
 
+def test_greedy_rounds_store_turns_instead_of_edges(spark, monkeypatch):
+    rng = random.Random(5)
+    edges = [(case, 1000 + control, rng.randint(0, 40) / 8) for case in range(30) for control in range(90)]
+    stored, store = [], mt.materialize
+    monkeypatch.setattr(mt, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    assert run_greedy(spark, edges, 2) == greedy_reference(edges, 2)
+    sizes = [df.count() for df in stored]
+    assert sizes[0] == len(edges) and max(sizes[1:]) <= 2 * 30
+
+
+def test_greedy_goes_on_when_all_listed_controls_are_taken(spark):
+    edges = [(case, 1000 + control, float(control)) for case in range(25) for control in range(60)]
+    assert run_greedy(spark, edges, 3) == greedy_reference(edges, 3)
+
+
 def test_greedy_golden_rounds(spark):
     got = run_greedy(spark, [(a, b, d) for a, b, d in plant_edges()], 2)
     round1 = {c: k for c, k, r in got if r == 1}
