@@ -124,3 +124,13 @@ def test_risk_set_controls(spark, sf001):
     assert drawn.sort_values(["case_id", "draw"]).equals(mm.risk_set_controls(spark, sf001).toPandas().sort_values(["case_id", "draw"]).set_axis(drawn.sort_values(["case_id", "draw"]).index))
     other = mm.risk_set_controls(spark, sf001, seed=2).toPandas()
     assert set(zip(other.case_id, other.control_id)) != set(zip(drawn.case_id, drawn.control_id))
+
+
+def test_three_arm_match_is_computed_once(spark, tmp_path, monkeypatch):
+    rows = [(f"DC{i}", i % 3, 1, 0, "M54", "14D", None) for i in range(10)]
+    spark.createDataFrame(rows, "claim_number string, arm int, age_band int, male int, diag3 string, benefit_period_cd string, "
+                                "occupation_cd string").write.parquet(str(tmp_path / "claims"))
+    monkeypatch.setattr(cs, "stratified_claims", lambda *_: spark.read.parquet(str(tmp_path / "claims")))
+    kept = cs.three_arm_matches(spark, "")
+    assert {r.claim_number for r in kept.collect()} == {f"DC{i}" for i in range(9)}
+    assert not kept.inputFiles()  # stored, not a plan over the claims that each use runs again
