@@ -77,6 +77,12 @@ def test_one_total_over_all_blocks_equals_exhaustive_search(spark, seed):
     assert got.distance.sum() == pytest.approx(exhaustive_overall(edges, 1.5))
 
 
+def test_parts_are_solved_in_many_tasks(spark):
+    edges = spark.range(60).selectExpr("'b' AS blk", "id AS _part", "id AS _case", "100 + id AS _ctrl", "1.5D AS _d")
+    tasks = mt._cost_curves(edges, ["blk"], (1, 2)).select("cases", F.spark_partition_id().alias("task")).toPandas()
+    assert len(tasks) == 60 and tasks.task.nunique() > 4
+
+
 def test_overall_total_of_no_edges_is_empty(spark):
     none = spark.createDataFrame([], "blk string, case_id long, control_id long, distance double")
     assert mt.optimal_match_overall(none, "case_id", "control_id", "distance", ["blk"], 2, 1.2).count() == 0
