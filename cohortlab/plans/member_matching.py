@@ -7,9 +7,10 @@ Cases are members with ``treatment_group`` 1 and controls those with 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -367,13 +368,16 @@ def check_control_supply(subjects: DataFrame, k: int) -> None:
 
 
 def greedy_matches(subjects: DataFrame, k: int = 2, spec: DistanceSpec = GREEDY_SPEC,
-                   case_seed: int | None = None, control_seed: int | None = None) -> DataFrame:
+                   case_seed: int | None = None, control_seed: int | None = None, later_control: bool = False) -> DataFrame:
     """Greedy k:1 matches: cases in ascending ID take their nearest untaken control,
     ties to the smaller control ID, one round at a time. With a seed, cases (or the
-    tied controls) are ordered by a seeded hash of their ID first, then by ID."""
+    tied controls) are ordered by a seeded hash of their ID first, then by ID.
+    With ``later_control`` only controls enrolled strictly after the case count."""
     from cohortlab.operators.tables import priority
+    spec.validate(subjects.columns)
     check_control_supply(subjects, k)
-    edges = _pair_rows(distance_pairs(subjects, spec)).select("case_id", "control_id", "distance")
+    if spec.transform:
+        subjects, spec = mt.transform_covariates(subjects, list(spec.variables), spec.transform), replace(spec, transform=None)
     case_order = F.col("case_id")
     if case_seed is not None:
         case_order = F.concat(priority("case_id", case_seed),
@@ -381,7 +385,24 @@ def greedy_matches(subjects: DataFrame, k: int = 2, spec: DistanceSpec = GREEDY_
     pref = [F.col("distance"), F.col("control_id")]
     if control_seed is not None:
         pref = [F.col("distance"), priority("control_id", control_seed), F.col("control_id")]
-    return mt.greedy_assign(edges, "case_id", "control_id", k, case_order, pref)
+
+    def from_pairs(some: DataFrame) -> DataFrame:
+        edges = _pair_rows(distance_pairs(some, spec, later_control)).select("case_id", "control_id", "distance")
+        return mt.greedy_assign(edges, "case_id", "control_id", k, case_order, pref)
+
+    if case_seed is not None or control_seed is not None or spec.limit is not None or spec.metric != "manhattan" or not (spec.exact and spec.calipers):
+        return from_pairs(subjects)
+
+    def compare(case: dict, near: dict) -> tuple:
+        gaps = [np.abs(case[v] - near[v]) for v in spec.variables]
+        fits = np.logical_and.reduce([g <= most for g, most in zip(gaps, spec.calipers)])
+        if later_control:
+            fits &= near["_day"] > case["_day"]
+        return fits, sum(w * g for w, g in zip(spec.weights, gaps))
+
+    days = ["_day"] if later_control else []
+    return mt.greedy_in_groups(subjects.withColumn("_day", F.unix_date("enroll_dt")), "member_id", "treatment_group", list(spec.exact),
+                               (spec.variables[0], spec.calipers[0]), [*spec.variables[1:], *days], compare, k, from_pairs)
 
 
 def risk_set_greedy_match(spark: SparkSession, table_dir: str, k: int = 2) -> DataFrame:
