@@ -99,13 +99,20 @@ def nearest_controls_without_replacement(spark: SparkSession, table_dir: str,
                                          k: int = 3) -> DataFrame:
     """Up to three controls per case, no control reused, assigned round by round:
     preferred location first, then distance, then control ID."""
-    pairs = caliper_pairs(caliper_members(spark, table_dir))
-    edges = pairs.select(F.col("c_member_id").alias("case_id"),
-                         F.col("k_member_id").alias("control_id"), "prefer", "distance")
-    chosen = mt.greedy_assign(
-        edges, "case_id", "control_id", k, case_order=F.col("case_id"),
-        preference=[-F.col("prefer"), F.col("distance"), F.col("control_id")])
-    return chosen.select("case_id", "control_id", "round", "distance")
+    caliper = 0.5
+
+    def compare(case: dict, near: dict) -> tuple:
+        gaps = [np.abs(case[t] - near[t]) for t in TENURES]
+        fits = (gaps[0] <= caliper) & (gaps[1] <= caliper)
+        return fits, sum(np.where(np.isnan(g), 0.0, g) for g in gaps), near["work_location"] != case["work_location"]
+
+    def from_pairs(members: DataFrame) -> DataFrame:
+        edges = caliper_pairs(members, caliper).select(F.col("c_member_id").alias("case_id"), F.col("k_member_id").alias("control_id"), "prefer", "distance")
+        return mt.greedy_assign(edges, "case_id", "control_id", k, case_order=F.col("case_id"),
+                                preference=[-F.col("prefer"), F.col("distance"), F.col("control_id")])
+
+    return mt.greedy_in_groups(caliper_members(spark, table_dir), "member_id", "treatment_group", ["role", "manager_hierarchy_5"],
+                               (TENURES[0], caliper), [*TENURES[1:], "work_location"], compare, k, from_pairs)
 
 
 def clean_overrides(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -68,3 +68,17 @@ def test_greedy_matches_on_ranks_without_pairs(subjects, monkeypatch):
         want = matched(mm.greedy_matches(subjects, 2, spec))
     monkeypatch.setattr(mm, "distance_pairs", no_pairs)
     assert want and matched(mm.greedy_matches(subjects, 2, spec)) == want
+
+
+def test_caliper_matches_without_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    tenure = lambda: rng.randrange(16) / 10
+    rows = [(i, int(rng.random() < 0.3), "r", rng.choice("mn"), rng.choice(["x", "y", None]), tenure(), tenure(), rng.choice([None, tenure()])) for i in range(500)]
+    members = spark.createDataFrame(rows, "member_id long, treatment_group int, role string, manager_hierarchy_5 string, work_location string, "
+                                          "role_tenure_yrs double, band_tenure_yrs double, dept_tenure_yrs double")
+    monkeypatch.setattr(mm, "caliper_members", lambda *_: members)
+    monkeypatch.setattr(mm, "caliper_pairs", no_pairs)
+    gap = lambda c, x, t: 0.0 if None in (c[t], x[t]) else abs(c[t] - x[t])
+    want = in_turn(members.collect(), 3, lambda c, x: (c.work_location != x.work_location, sum(gap(c, x, t) for t in mm.TENURES)),
+                   lambda c, x: c.manager_hierarchy_5 == x.manager_hierarchy_5 and all(gap(c, x, t) <= 0.5 for t in mm.TENURES[:2]))
+    assert matched(mm.nearest_controls_without_replacement(spark, "")) == want
