@@ -416,10 +416,7 @@ def risk_set_greedy_match(spark: SparkSession, table_dir: str, k: int = 2) -> Da
     """Greedy 2:1 risk-set matching: each case takes its nearest untaken control among
     those enrolled strictly after it, with the enrolment gap of every match."""
     subjects = greedy_subjects(spark, table_dir)
-    check_control_supply(subjects, k)
-    edges = _pair_rows(distance_pairs(subjects, later_control=True)).select("case_id", "control_id", "distance", "time_gap")
-    chosen = mt.greedy_assign(edges, "case_id", "control_id", k, F.col("case_id"),
-                              [F.col("distance"), F.col("control_id")])
+    chosen = match_detail(greedy_matches(subjects, k, later_control=True), subjects)
     return chosen.select("case_id", "control_id", "round", "distance", "time_gap")
 
 

@@ -70,6 +70,14 @@ def test_greedy_matches_on_ranks_without_pairs(subjects, monkeypatch):
     assert want and matched(mm.greedy_matches(subjects, 2, spec)) == want
 
 
+def test_later_controls_without_pairs(spark, subjects, monkeypatch):
+    monkeypatch.setattr(mm, "distance_pairs", no_pairs)
+    monkeypatch.setattr(mm, "greedy_subjects", lambda *_: subjects)
+    want = in_turn(subjects.collect(), 2, weighted, lambda c, x: near(c, x) and x.enroll_dt > c.enroll_dt)
+    got = mm.risk_set_greedy_match(spark, "")
+    assert matched(got) == want and got.where("time_gap <= 0").isEmpty()
+
+
 def test_caliper_matches_without_pairs(spark, monkeypatch):
     rng = random.Random(5)
     tenure = lambda: rng.randrange(16) / 10
