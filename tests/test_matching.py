@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import pandas as pd
 import pytest
@@ -239,3 +240,32 @@ def test_optimal_assignment_is_exact_for_fractional_distances():
             for owners in itertools.product((None, 0, 1), repeat=5)
             if sum(o is not None for o in owners) == 4 and all(1 <= owners.count(i) <= 3 for i in (0, 1)))
         assert ok and len(chosen) == 4 and abs(cost - least) < 1e-9
+
+
+def test_optimal_assignment_of_a_large_block_takes_seconds():
+    # Made-up subjects: age in years and tenure in hundredths, paired within calipers.
+    rng = random.Random(1)
+    cases, controls = ([(rng.randint(20, 65), rng.randint(0, 2000) / 100) for _ in range(n)] for n in (750, 6000))
+    arcs = [(i, j, 2.0 * abs(a - b) + abs(s - t)) for i, (a, s) in enumerate(cases) for j, (b, t) in enumerate(controls)
+            if abs(a - b) <= 3 and abs(s - t) <= 0.5]
+    start, steps = time.process_time(), []
+    _, chosen, cost = mt.min_cost_assignment(cases, controls, arcs, 1, 2, len(arcs), steps)
+    assert time.process_time() - start < 15
+    extra = [s for s in steps if s is not None]
+    assert len(steps) == len(chosen) and extra == sorted(extra)
+    first = mt.min_cost_assignment(cases, controls, arcs, 1, 2, len(steps) - len(extra))[2]
+    assert abs(first + sum(extra) - cost) < 1e-6
+
+
+def test_optimal_match_of_whole_blocks_and_of_their_linked_parts_cost_the_same(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None]), i, 1000 + (i * 7 + j * j) % 60, float(rng.randint(0, 9))) for i in range(30) for j in range(4)]
+    edges = spark.createDataFrame(rows, "blk string, case_id long, control_id long, distance double").dropDuplicates(["blk", "case_id", "control_id"])
+
+    def totals():
+        out = mt.optimal_match(edges, "case_id", "control_id", "distance", ["blk"], 1, 2, total_ratio=1.5)
+        return {(r.blk, r.feasible, r.cases, r.pairs, r.total_distance) for r in out.collect()}
+
+    whole = totals()
+    monkeypatch.setattr(mt, "WHOLE_BLOCK", 20)
+    assert totals() == whole and len(whole) == 3
