@@ -185,6 +185,18 @@ def test_line_dedup_keeps_lines_that_differ_in_a_number_or_short_word(spark):
     assert {r.doc_id for r in line_dedup.line_decisions(docs).where("keep").collect()} == set(range(11))
 
 
+def test_line_dedup_compares_only_lines_with_like_signatures(spark):
+    # Made-up lines of few different words, each with a near copy; any two others have some windows in common.
+    rng = np.random.default_rng(5)
+    words = [f"{a}{b}" for a in ("stone", "river", "cloud", "maple") for b in ("wood", "field", "bank", "side", "gate", "hill")]
+    lines = [" ".join(rng.choice(words, 30)) for _ in range(400)]
+    rows = [(2 * i + k, x) for i, line in enumerate(lines) for k, x in enumerate((line, f"{line} end"))]
+    signatures = line_dedup._signatures(spark.createDataFrame(rows, "key bigint, line string")).localCheckpoint()
+    pairs = {(r.b, r.a) for r in line_dedup._band_pairs(line_dedup._shared_bands(signatures).join(signatures, "key")).collect()}
+    copies = {(2 * i, 2 * i + 1) for i in range(400)}
+    assert len(pairs & copies) >= 0.99 * len(copies) and len(pairs - copies) <= 0.05 * len(copies)
+
+
 def test_line_dedup_of_repeated_rows(spark):
     rows = [(1, "a line of two texts"), *[(2, "only in the second\na line of two texts\nand its last one")] * 2]
     got = sorted(tuple(r) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
