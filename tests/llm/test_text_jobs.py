@@ -186,9 +186,9 @@ def test_line_dedup_keeps_lines_that_differ_in_a_number_or_short_word(spark):
 
 
 def test_line_dedup_compares_only_lines_with_like_signatures(spark):
-    # Made-up lines of few different words, each with a near copy; any two others have some windows in common.
+    # Made-up lines, each with a near copy; any two others have some windows in common.
     rng = np.random.default_rng(5)
-    words = [f"{a}{b}" for a in ("stone", "river", "cloud", "maple") for b in ("wood", "field", "bank", "side", "gate", "hill")]
+    words = [f"{a}{b}" for a in range(20) for b in ("stone", "river", "cloud", "maple", "field", "bank", "side", "gate", "hill", "wood")]
     lines = [" ".join(rng.choice(words, 30)) for _ in range(400)]
     rows = [(2 * i + k, x) for i, line in enumerate(lines) for k, x in enumerate((line, f"{line} end"))]
     signatures = line_dedup._signatures(spark.createDataFrame(rows, "key bigint, line string")).localCheckpoint()
