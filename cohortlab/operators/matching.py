exact_match_three_arms: rank each stratum after one shuffle

Symptom: Matching three arms shuffled the claims several times over, and its cost rose faster than the number of claims.
Evidence: On 300,000 claim snapshots it wrote 40 MB and read 54 MB of shuffle at 765 task seconds a GB. Every small stratum was cut into ranges with a running offset for each, so that the offsets were nearly as many as the claims.
Fix: Rows are shuffled and sorted once by stratum and arm, which serves both the ranking and the join with the quotas. Only strata of more than 100,000 rows are still cut into ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 480 -> 249 s, shuffle 0.42 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 137 -> 78 MB; at 6 GB of input CPU 1013 -> 448 s, shuffle 2.43 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 310 -> 268 MB; with hot keys, at 1 GB of input CPU 402 -> 237 s, shuffle 0.42 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 137 -> 78 MB.

@@ -6,9 +6,9 @@ Scale notes
 * Candidate pairs come from :func:`band_join`: an equi-join on the exact keys
   plus a bucket of one caliper variable, one side exploded to its neighbouring
   buckets, then the real conditions. No cross join is ever planned.
-* Per-stratum quotas ("keep the first q of each arm") use the bucketed row
-  positions of :mod:`cohortlab.operators.ranking`, so a stratum holding a
-  third of all rows is still ranked by many tasks.
+* Per-stratum quotas ("keep the first q of each arm") rank each arm of a stratum in one
+  task. Large strata use the bucketed row positions of :mod:`cohortlab.operators.ranking`,
+  so a stratum holding a third of all rows is still ranked by many tasks.
 * Greedy assignment is order dependent, but runs as rounds of proposals by all cases at
   once, which give exactly the sequential result. A round shuffles one short list for each case, not the edges.
   Where exact keys cut the subjects into groups that fit a task, no edges are made: tasks match whole groups.
@@ -126,6 +126,10 @@ def transform_covariates(df: DataFrame, cols: list[str], how: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- exact strata
 
+#: One task ranks a whole stratum of up to this many rows; larger ones are cut into ranges.
+WHOLE_STRATUM_ROWS = 100_000
+
+
 def exact_match(df: DataFrame, id_col: str, arm_col: str, keys: list[str],
                 arms: Sequence[int] = (0, 1), quota_arms: Sequence[int] | None = None
                 ) -> DataFrame:
@@ -133,23 +137,27 @@ def exact_match(df: DataFrame, id_col: str, arm_col: str, keys: list[str],
     the smallest ``id_col``; ``q`` is the smallest count among ``quota_arms``
     (default: all arms). Adds ``q`` and the per-arm counts ``n<arm>``.
 
-    Strata compare with nulls equal. The strata table has one row per stratum
-    and is joined back on the stratum key (AQE splits a skewed stratum).
+    Strata compare with nulls equal. Rows are shuffled and sorted once, by stratum and arm,
+    to be ranked and to meet their quota. Only strata of more than ``WHOLE_STRATUM_ROWS``
+    rows, few by definition, are ranked in ranges by many tasks.
     """
     quota_arms = list(quota_arms or arms)
-    sk = group_key(keys)
-    d = df.where(F.col(arm_col).isin(*arms)).withColumn("_sk", sk)
+    n = {a: F.col(f"n{a}") for a in arms}
+    d = df.where(F.col(arm_col).isin(*arms)).withColumn("_sk", group_key(keys))
     counts = d.groupBy("_sk").agg(*[F.count_if(F.col(arm_col) == a).alias(f"n{a}") for a in arms])
-    present = None
-    for a in arms:
-        cond = F.col(f"n{a}") > 0
-        present = cond if present is None else present & cond
-    q = F.least(*[F.col(f"n{a}") for a in quota_arms]) if len(quota_arms) > 1 else F.col(
-        f"n{quota_arms[0]}")
-    strata = counts.where(present).withColumn("q", q.cast("long"))
-    j = d.join(strata, "_sk", "inner")
-    ranked = row_positions(j, ["_sk", arm_col], [id_col], name="_pos")
-    return ranked.where(F.col("_pos") <= F.col("q")).drop("_pos", "_sk")
+    present = F.least(*n.values()) > 0 if len(n) > 1 else n[arms[0]] > 0
+    q = F.least(*[n[a] for a in quota_arms]) if len(quota_arms) > 1 else n[quota_arms[0]]
+    strata = counts.withColumn("q", F.when(present, q).otherwise(0).cast("long"))
+
+    large = strata.where(sum(n.values()) > WHOLE_STRATUM_ROWS)
+    quotas = strata.where("q > 0").withColumn(arm_col, F.explode(F.array(*map(F.lit, arms)).cast(
+        T.ArrayType(df.schema[arm_col].dataType))))
+    in_order = Window.partitionBy("_sk", arm_col).orderBy(F.col(id_col).asc_nulls_first())
+    whole = d.join(F.broadcast(large), "_sk", "left_anti").withColumn(
+        "_pos", F.row_number().over(in_order)).join(quotas, ["_sk", arm_col])
+    in_ranges = row_positions(d.join(F.broadcast(large.where("q > 0")), "_sk"), ["_sk", arm_col], [id_col], name="_pos")
+    return whole.unionByName(in_ranges).where(F.col("_pos") <= F.col("q")).select(
+        *df.columns, *[f"n{a}" for a in arms], "q")
 
 
 def arm_counts(df: DataFrame, arm_col: str, keys: list[str], arms: Sequence[int]) -> DataFrame:

@@ -182,6 +182,31 @@ def test_exact_match_keeps_smallest_ids_per_arm(spark):
     assert ("only0", 0) not in by
 
 
+@pytest.mark.parametrize("whole_rows", [100_000, 5])
+def test_exact_match_ranks_small_and_large_strata_alike(spark, monkeypatch, whole_rows):
+    monkeypatch.setattr(mt, "WHOLE_STRATUM_ROWS", whole_rows)
+    rnd = random.Random(3)
+    rows = [(f"c{i:03}", rnd.choice([0, 0, 0, 1, 2, None]), rnd.choice(["a", "b", None]), rnd.choice([1, 2, None])) for i in range(150)]
+    rows += [(f"d{i}", i % 3, "small", 1) for i in range(4)] + [(f"e{i}", i % 2, "no arm 2", 1) for i in range(20)]
+    rows += [("f", 0, "repeated", 1), ("f", 0, "repeated", 1), (None, 0, "repeated", 1), ("g", 1, "repeated", 1), ("h", 2, "repeated", 1)]
+    want = []
+    for stratum in {r[2:] for r in rows}:
+        arms = [sorted((r[0] for r in rows if r[2:] == stratum and r[1] == arm), key=lambda x: x or "") for arm in range(3)]
+        q = min(map(len, arms))
+        want += [(i, arm, *stratum, *map(len, arms), q) for arm, ids in enumerate(arms) for i in ids[:q]]
+    kept = mt.exact_match(spark.createDataFrame(rows, "id string, arm int, k string, l int"), "id", "arm", ["k", "l"], [0, 1, 2])
+    assert kept.columns == ["id", "arm", "k", "l", "n0", "n1", "n2", "q"]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
+
+
+def test_exact_match_cuts_only_large_strata_into_ranges(spark):
+    df = spark.range(600).selectExpr("id", "CAST(id % 2 AS INT) AS arm", "id % 25 AS key")
+    kept = mt.exact_match(df, "id", "arm", ["key"])
+    assert len(kept.collect()) == 600
+    ran = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "percentile_approx" not in ran
+
+
 def test_greedy_match_never_reuses_controls(spark, sf001):
     from cohortlab.plans import member_matching as mm
     m = mm.greedy_match(spark, sf001).toPandas()
