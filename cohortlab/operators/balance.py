@@ -285,7 +285,7 @@ def exact_rank_sum_test(long: DataFrame, keys: list[str], group_col: str, small_
     ok = sizes.where((F.col("_n") <= max_n) & (F.col("_ns") > 0) & (F.col("_ns") < F.col("_n")))
     sel = _join_keys(vals, ok.select(*keys), keys, small_right=False)
     counts = value_counts(sel, keys, "value", {"_cs": F.count_if(g == small_label)})
-    ranks = with_midranks(counts, keys, "value").select(*keys, "midrank", "_c", "_cs")
+    ranks = with_midranks(counts, keys, "value", cuts=[]).select(*keys, "midrank", "_c", "_cs")
     key_fields = [ranks.schema[k] for k in keys]
     schema = T.StructType(key_fields + [
         T.StructField("n", T.LongType()), T.StructField("w", T.DoubleType()),

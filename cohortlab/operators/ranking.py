@@ -112,7 +112,8 @@ def prefix_sums(
 
     ``order`` must be unique within each group (ties would make the total
     depend on row order). Ascending order puts nulls first, descending last.
-    Pass ``cuts`` to reuse boundaries computed once from a cheap scan.
+    Pass ``cuts`` to reuse boundaries computed once from a cheap scan, or an empty
+    list where every group is small: each is then added up in one piece.
     """
     d1 = _ranges(df.withColumn("_g", group_key(by)), order[0], descending, cuts, n_buckets)
     if descending:
@@ -122,6 +123,8 @@ def prefix_sums(
     w = (Window.partitionBy("_g", "_b").orderBy(*ordering)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d2 = d1.select("*", *[F.sum(c).over(w).alias(f"_w_{c}") for c in cols])
+    if cuts is not None and not cuts:
+        return d2.select(*df.columns, *[F.col(f"_w_{c}").alias(f"{prefix}{c}") for c in cols])
     tot = d1.groupBy("_g", "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     wo = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     off = tot.select(

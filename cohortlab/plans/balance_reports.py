@@ -20,9 +20,9 @@ TENURES = ["role_tenure_yrs", "band_tenure_yrs", "dept_tenure_yrs"]
 def cohort_long(spark: SparkSession, table_dir: str, extra: list[str] | None = None
                 ) -> DataFrame:
     """Matched members' tenures as (member_id, treatment_group, extra..., variable, value)."""
-    c = matched_cohort(spark, table_dir)
     ids = ["member_id", "treatment_group", *(extra or [])]
-    return materialize(to_long(c.select(*ids, *TENURES), ids, TENURES))
+    c = matched_cohort(spark, table_dir, columns=[*ids, *TENURES])
+    return materialize(to_long(c, ids, TENURES))
 
 
 def univariate_profile(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -135,10 +135,13 @@ def apply_overrides(pairs: DataFrame, members: DataFrame, overrides: DataFrame)
         F.col("case_employee_id").alias("c_employee_id"),
         F.col("control_employee_id").alias("k_employee_id")).distinct()
     cases, ctrls = _sides(members)
+    # Only members named by an inclusion are paired again to find the pairs already present.
+    present = pairs.select("c_employee_id", "k_employee_id")
+    for side in present.columns:
+        present = present.join(inc.select(side), side, "left_semi")
     added = (inc.join(cases, "c_employee_id").join(ctrls, "k_employee_id")
                 .join(excluded, "k_employee_id", "left_anti")
-                .join(kept.select("c_employee_id", "k_employee_id"),
-                      ["c_employee_id", "k_employee_id"], "left_anti"))
+                .join(present, ["c_employee_id", "k_employee_id"], "left_anti"))
     added = _pair_measures(added).withColumn("source", F.lit("include"))
     return kept.unionByName(added.select(*kept.columns))
 
@@ -151,16 +154,17 @@ def override_matches(spark: SparkSession, table_dir: str) -> DataFrame:
                         F.col("k_employee_id").alias("control_employee_id"), "source")
 
 
-def caliper_match_pairs(spark: SparkSession, table_dir: str, k: int = 3) -> DataFrame:
+def caliper_match_pairs(spark: SparkSession, table_dir: str, k: int = 3,
+                        columns: list[str] | None = None) -> DataFrame:
     """Each case's ``k`` best controls after overrides, reuse allowed: preferred
     location first, then distance, then control employee ID. Carries both sides'
-    member columns."""
+    member columns, or only ``columns``."""
     members = caliper_members(spark, table_dir)
     pairs = apply_overrides(caliper_pairs(members), members, clean_overrides(spark, table_dir))
     w = Window.partitionBy("c_employee_id").orderBy(
         F.col("prefer").desc(), F.col("distance").asc(), F.col("k_employee_id").asc())
-    return materialize(
-        pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k))
+    best = pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return materialize(best.select(*(columns or best.columns)))
 
 
 def caliper_match_study(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -183,17 +187,18 @@ def caliper_match_study(spark: SparkSession, table_dir: str) -> DataFrame:
     return stored
 
 
-def matched_cohort(spark: SparkSession, table_dir: str, pairs: DataFrame | None = None
-                   ) -> DataFrame:
-    """Members rows of everyone in the 1:3 caliper match, once each."""
+def matched_cohort(spark: SparkSession, table_dir: str, pairs: DataFrame | None = None,
+                   columns: list[str] | None = None) -> DataFrame:
+    """Members rows of everyone in the 1:3 caliper match, once each; all columns or only ``columns``."""
     if pairs is None:
-        pairs = caliper_match_pairs(spark, table_dir).select(
+        pairs = caliper_match_pairs(spark, table_dir, columns=["c_employee_id", "k_employee_id"]).select(
             F.col("c_employee_id").alias("case_employee_id"),
             F.col("k_employee_id").alias("control_employee_id"))
     ids = pairs.select(F.col("case_employee_id").alias("employee_id")).unionByName(
         pairs.select(F.col("control_employee_id").alias("employee_id"))).distinct()
     members = read_table(spark, table_dir, "members")
-    return materialize(members.join(ids, "employee_id", "left_semi"))
+    cohort = members.join(ids, "employee_id", "left_semi")
+    return materialize(cohort.select(*(columns or cohort.columns)))
 
 
 def audit(spark: SparkSession, table_dir: str, pairs: DataFrame) -> DataFrame:

@@ -41,6 +41,15 @@ def test_exact_rank_sum_worked_example(spark):
     assert r["p_one"] == pytest.approx(7 / 126) and r["p_two"] == pytest.approx(14 / 126)
 
 
+def test_exact_rank_sum_ranks_each_small_group_in_one_piece(spark):
+    rows = [(k, i % 2, float(v)) for k in ("a", "b", None) for i, v in enumerate([3, 3, 1, 2, 5, 2])]
+    rows += [("one side", 1, 1.0), ("one side", 1, 2.0), ("a", 1, None)] + [("too many", i % 2, float(i)) for i in range(31)]
+    df = spark.createDataFrame(rows, "stratum string, treatment_group int, value double")
+    tested = bt.exact_rank_sum_test(df, ["stratum"], "treatment_group", 1)
+    assert {(r["stratum"], r["n"], r["w"]) for r in tested.collect()} == {("a", 6, 9.5), ("b", 6, 9.5), (None, 6, 9.5)}
+    assert "percentile_approx" not in tested._jdf.queryExecution().toString()
+
+
 def test_chi_square_and_fisher_worked_example(spark):
     cells = spark.createDataFrame([(10, 20, 30, 40)], "a long, b long, c long, d long")
     r = bt.chi_square(cells, []).first()

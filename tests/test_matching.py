@@ -207,6 +207,23 @@ def test_exact_match_cuts_only_large_strata_into_ranges(spark):
     assert "percentile_approx" not in ran
 
 
+def test_overrides_pair_only_named_members_again(spark):
+    from cohortlab.plans import member_matching as mm
+    rows = [(i, f"e{i}", "r", "m", "l", float(i % 2), 1.0, 1.0, int(i < 2)) for i in range(6)]
+    members = spark.createDataFrame(rows, "member_id long, employee_id string, role string, manager_hierarchy_5 string, work_location string, "
+                                    "role_tenure_yrs double, band_tenure_yrs double, dept_tenure_yrs double, treatment_group int")
+    wanted = [("e0", "e2", "include"), ("e0", "e3", "include"), ("e0", "e3", "include"), ("e1", "e4", "include"), (None, "e2", "include"),
+              ("e1", None, "include"), ("e0", "e5", "include"), (None, "e5", "exclude"), ("e9", "e2", "include")]
+    overrides = spark.createDataFrame(wanted, "case_employee_id string, control_employee_id string, action string")
+    pairs = mm.apply_overrides(mm.caliper_pairs(members), members, overrides)
+    assert sorted((r["c_employee_id"], r["k_employee_id"], r["source"]) for r in pairs.collect()) == [
+        ("e0", "e2", "caliper"), ("e0", "e3", "include"), ("e0", "e4", "caliper"), ("e1", "e3", "caliper"), ("e1", "e4", "include")]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    pairing = [line.index("Join") for line in plan if "Join Inner" in line and "_bk" in line]
+    named = [line.index("Join") for line in plan if "Join LeftSemi" in line]
+    assert len(pairing) == len(named) == 2 and min(named) > max(pairing)
+
+
 def test_greedy_match_never_reuses_controls(spark, sf001):
     from cohortlab.plans import member_matching as mm
     m = mm.greedy_match(spark, sf001).toPandas()
