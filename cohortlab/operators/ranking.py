cutpoint_labels: sort each score's items once to find their median

Symptom: Labelling the cutpoints shuffled several times as much as it read.
Evidence: On 2.4 million score rows it wrote 124 MB and read 167 MB of shuffle at 747 task seconds a GB. The percentiles of thousands of small groups were found by counting values, cutting every group into ranges and joining offsets and positions back, each step with a shuffle of all rows.
Fix: With many groups, exact percentiles now shuffle and sort the values once, by group. Only groups of more than 100,000 values are still cut into ranges. No table that grows with the number of groups is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 684 -> 361 s, shuffle 1.20 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2627 -> 1093 s, shuffle 6.76 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 1208 -> 705 MB; with hot keys, at 1 GB of input CPU 780 -> 330 s, shuffle 1.20 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -197,6 +197,39 @@ def _fraction(q: float | Fraction) -> Fraction:
     return q if isinstance(q, Fraction) else Fraction(str(q))
 
 
+def _target_positions(qs: dict[str, float | Fraction]) -> dict[str, tuple[Column, Column]]:
+    """The two positions whose values are averaged for each fraction, in a group of ``_n`` sorted values."""
+    out = {}
+    for name, q in qs.items():
+        num, den = _fraction(q).as_integer_ratio()
+        j = F.expr(f"(_n * {num}) div {den}")
+        whole = (F.col("_n") * F.lit(num)) % F.lit(den) == 0
+        out[name] = (F.when(whole, j).otherwise(j + 1), j + 1)
+    return out
+
+
+#: One task sorts a whole group of up to this many values; larger ones are cut into ranges.
+WHOLE_GROUP_ROWS = 100_000
+
+
+def _percentiles_of_many_groups(df: DataFrame, by: list[str], value: str, qs: dict[str, float | Fraction],
+                                cuts: list[float] | None) -> DataFrame:
+    """Percentiles of any number of groups: values are shuffled and sorted once, by group.
+
+    Only groups of more than ``WHOLE_GROUP_ROWS`` values, few by definition, are cut into ranges.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(group_key(by).alias("_g"), value)
+    keys = [F.col("_g")[f"k{i}"].alias(b) for i, b in enumerate(by)]
+    sizes = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+    large = F.broadcast(sizes.where(F.col("_n") > WHOLE_GROUP_ROWS).select("_g"))
+    in_order = Window.partitionBy("_g").orderBy(value)
+    placed = rows.join(large, "_g", "left_anti").withColumn("_pos", F.row_number().over(in_order)).join(sizes, "_g")
+    at = lambda position: F.sum(F.when(F.col("_pos") == position, F.col(value).cast("double")))
+    whole = placed.groupBy("_g").agg(*[((at(p1) + at(p2)) / 2.0).alias(name) for name, (p1, p2) in _target_positions(qs).items()])
+    in_ranges = exact_percentiles(rows.join(large, "_g", "left_semi").select(*keys, value), by, value, qs, cuts=cuts)
+    return whole.select(*keys, *qs).unionByName(in_ranges)
+
+
 def exact_percentiles(
     df: DataFrame,
     by: list[str],
@@ -214,26 +247,18 @@ def exact_percentiles(
     group has no values). ``bounded_groups`` says the groups are a small fixed
     set of labels, so the lookup table of target positions may be broadcast.
     """
+    if not bounded_groups:
+        return _percentiles_of_many_groups(df, by, value, qs, cuts)
     counts = value_counts(df, by, value)
     ps = prefix_sums(counts, by, [value], ["_c"], cuts=cuts)
     ps = ps.withColumn("_hi", F.col("cum__c")).withColumn("_lo", F.col("cum__c") - F.col("_c") + 1)
     n = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
-    specs = []
-    for name, q in qs.items():
-        f = _fraction(q)
-        num, den = f.numerator, f.denominator
-        prod = F.col("_n") * F.lit(num)
-        j = F.expr(f"(_n * {num}) div {den}")
-        whole = (prod % F.lit(den)) == 0
-        p1 = F.when(whole, j).otherwise(j + 1)
-        p2 = j + 1
-        specs.append(F.struct(F.lit(name).alias("q"), p1.alias("p1"), p2.alias("p2")))
+    specs = [F.struct(F.lit(name).alias("q"), p1.alias("p1"), p2.alias("p2"))
+             for name, (p1, p2) in _target_positions(qs).items()]
     targets = (n.select(*by, F.explode(F.array(*specs)).alias("_t"))
                 .select(*by, F.col("_t.q").alias("_q"),
                         F.explode(F.array(F.col("_t.p1"), F.col("_t.p2"))).alias("_pos")))
-    targets = targets.withColumn("_tg", group_key(by))
-    if bounded_groups:
-        targets = F.broadcast(targets)
+    targets = F.broadcast(targets.withColumn("_tg", group_key(by)))
     psg = ps.withColumn("_g", group_key(by))
     joined = psg.join(
         targets.select("_tg", "_q", "_pos"),

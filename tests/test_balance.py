@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions import stats
 from cohortlab.operators import balance as bt
+from cohortlab.operators import ranking
 from cohortlab.operators.ranking import exact_percentiles
 from cohortlab.plans import balance_reports as br
 
@@ -50,6 +51,19 @@ def test_exact_rank_sum_ranks_each_small_group_in_one_piece(spark):
     assert "percentile_approx" not in tested._jdf.queryExecution().toString()
 
 
+@pytest.mark.parametrize("whole_rows", [100_000, 4])
+def test_percentiles_of_many_groups_sort_each_once(spark, monkeypatch, whole_rows):
+    monkeypatch.setattr(ranking, "WHOLE_GROUP_ROWS", whole_rows)
+    groups = {0.25: [4, 1, 1, 9], 0.5: [7, 7, 7, 8, 2, 2, 30], None: [5, None, 6], 0.0: [1, 2, 3, 4, 5, 10], 0.75: [3], 1.0: [None]}
+    rows = [(-0.0 if k == 0.0 and i % 2 else k, "x", v) for k, values in groups.items() for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "score double, name string, value long")
+    found = exact_percentiles(df, ["score", "name"], "value", {"q1": Fraction(1, 4), "med": 0.5}, bounded_groups=False)
+    assert {r["score"]: (r["name"], r["q1"], r["med"]) for r in found.collect()} == {
+        0.25: ("x", 1.0, 2.5), 0.5: ("x", 2.0, 7.0), None: ("x", 5.0, 5.5), 0.0: ("x", 2.0, 3.5), 0.75: ("x", 3.0, 3.0)}
+    ran = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ("percentile_approx" in ran) == (whole_rows == 4)
+
+
 def test_chi_square_and_fisher_worked_example(spark):
     cells = spark.createDataFrame([(10, 20, 30, 40)], "a long, b long, c long, d long")
     r = bt.chi_square(cells, []).first()
